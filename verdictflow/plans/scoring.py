@@ -29,7 +29,7 @@ from verdictflow.operators.scoring import (
 )
 from verdictflow.plans.context import Tables
 from verdictflow.plans.results import results_table
-from verdictflow.session import job_dir
+from verdictflow.session import job_dir, ship_package
 from verdictflow.sources import sinks
 
 LENGTH_BANDS = ((0, 199, "0-199"), (200, 999, "200-999"), (1000, 4999, "1000-4999"), (5000, None, "5000+"))
@@ -324,6 +324,7 @@ def bootstrap_metric_intervals(spark: SparkSession, base: str, resamples: int =
     _, long = _long(spark, base, keep=["profile_id"])
     if long is None:
         return spark.createDataFrame([], "Model STRING, f1 DOUBLE, f1_low DOUBLE, f1_high DOUBLE")
+    ship_package(spark)
     pairs = _valid_pairs(long)
     n_profiles = pairs.select(F.count_distinct("profile_id")).scalar()
     y, p = F.col("y_true"), F.col("y_pred")

@@ -16,6 +16,7 @@ SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     **PARSE_CONF,
 }
 
@@ -62,3 +63,32 @@ def job_dir(spark: SparkSession, name: str) -> str:
         return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+
+
+_SHIPPED_KEY = "verdictflow.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, whatever their working directory.
+
+    Jobs that run Python on executors (pandas UDFs, applyInPandas) pickle
+    functions by reference to this package; the package is zipped once per
+    application and shipped with addPyFile.
+    """
+    sc = spark.sparkContext
+    if sc.getLocalProperty(_SHIPPED_KEY) == "1" or spark.conf.get(_SHIPPED_KEY, "0") == "1":
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    folder = tempfile.mkdtemp(prefix="verdictflow-code-")
+    archive = os.path.join(folder, "verdictflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _dirs, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(dirpath, f)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, "1")
