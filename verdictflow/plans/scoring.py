@@ -216,6 +216,7 @@ def build_results_table(spark: SparkSession, base: str, out_dir: str | None = No
     once per run. The CSV export goes to a timestamped folder with arrays as
     JSON text. Returns the stored table.
     """
+    run_time = run_time or datetime.now()
     out_dir = out_dir or job_dir(spark, "results")
     stored = f"{out_dir.rstrip('/')}/results_table"
     results(spark, base).write.mode("overwrite").parquet(stored)
@@ -231,6 +232,7 @@ def score_model_replies(spark: SparkSession, base: str, out_dir: str | None = No
     The results table is written durably first and scoring reads it back, so
     the metrics and any export of the results see the same verdicts.
     """
+    run_time = run_time or datetime.now()
     out_dir = out_dir or job_dir(spark, "scoring")
     table = build_results_table(spark, base, out_dir, run_time)
     t = Tables(spark, base)
@@ -243,6 +245,7 @@ def score_model_replies(spark: SparkSession, base: str, out_dir: str | None = No
 def write_metrics(spark: SparkSession, base: str, out_dir: str | None = None,
                   run_time: datetime | None = None) -> DataFrame:
     """Write the metrics to a timestamped folder as one headered CSV and read it back."""
+    run_time = run_time or datetime.now()
     out_dir = out_dir or job_dir(spark, "metrics")
     folder = sinks.timestamped_folder(out_dir, sinks.METRICS_TEMPLATE, run_time)
     sinks.write_metrics_csv(compare_models(spark, base), folder)
@@ -252,6 +255,7 @@ def write_metrics(spark: SparkSession, base: str, out_dir: str | None = None,
 def write_results(spark: SparkSession, base: str, out_dir: str | None = None,
                   run_time: datetime | None = None) -> DataFrame:
     """Export the wide results as headered CSV (in parallel) and read the folder back."""
+    run_time = run_time or datetime.now()
     out_dir = out_dir or job_dir(spark, "export")
     folder = sinks.timestamped_folder(out_dir, sinks.RESULTS_TEMPLATE, run_time)
     schema = sinks.write_results_csv(results(spark, base), folder)
