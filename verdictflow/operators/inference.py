@@ -74,6 +74,8 @@ def batch_generate(df: DataFrame, spec: ModelSpec, factory, payload_col: str = "
     from verdictflow.session import ship_package
 
     ship_package(spark)
+    if partitions is None and df.isStreaming:
+        partitions = spark.sparkContext.defaultParallelism
     n = partitions or max(df.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     spread = df.repartition(n)
     schema = StructType([*spread.schema.fields, StructField(out_col, StringType(), True)])
