@@ -22,10 +22,14 @@ SESSION_CONF = {
 
 
 def make_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "verdictflow",
-                 extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with adaptive execution on, UTC time and strict verdict parsing."""
+                 extra: dict[str, str] | None = None, driver_memory: str = "8g") -> SparkSession:
+    """A session with adaptive execution on, UTC time and strict verdict parsing.
+
+    In local mode the driver JVM is the only executor, so its heap is sized here.
+    """
     b = SparkSession.builder.master(master).appName(app)
-    conf = {**SESSION_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions), **(extra or {})}
+    conf = {**SESSION_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions),
+            "spark.driver.memory": driver_memory, **(extra or {})}
     for k, v in conf.items():
         b = b.config(k, v)
     spark = b.getOrCreate()
