@@ -75,47 +75,25 @@ def parse_verdict(c) -> Column:
 
 
 def with_parsed_verdict(df: DataFrame, raw_col: str, out_col: str) -> DataFrame:
-    """Add `out_col`: parse_verdict(raw_col), staged so each candidate is parsed once.
+    """Add `out_col`: parse_verdict(raw_col), staged so each candidate is parsed once."""
+    return with_parsed_verdicts(df, [(raw_col, out_col)])
 
-    The same logic as parse_verdict(), split over projections the optimizer
-    keeps apart (their outputs are used more than once), so the whole reply
-    is parsed once and the brace span only when the whole reply is not JSON.
+
+def with_parsed_verdicts(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Add one parsed-verdict column per (raw column, output column) pair.
+
+    The same logic as parse_verdict(), split over projections that the
+    optimizer keeps apart (their outputs are used more than once), so the
+    whole reply is parsed once and the brace span only when the whole reply
+    is not JSON. All pairs share the same projections.
     """
-    def t(name: str) -> str:
-        return f"__{out_col}_{name}"
-
-    raw = F.col(raw_col)
-    stripped = strip_ws(raw)
-    whole_digest = F.md5(stripped)
-    a = df.withColumns({
-        t("wh"): whole_digest,
-        t("wj"): F.try_parse_json(F.concat(F.lit("["), stripped, F.lit(',"'), whole_digest, F.lit('"]'))),
-    })
-    whole_ok = F.coalesce(F.try_variant_get(F.col(t("wj")), "$[1]", "string") == F.col(t("wh")), F.lit(False))
-    start = F.instr(raw, "{")
-    end = F.char_length(raw) - F.instr(F.reverse(raw), "}") + 1
-    span = F.when((start > 0) & (end > start), F.substring(raw, start, end - start + 1))
-    b = a.withColumns({
-        t("wok"): whole_ok,
-        t("wv"): F.try_variant_get(F.col(t("wj")), "$[0]", "variant"),
-        t("cand"): F.when(~whole_ok & raw.isNotNull(), span),
-    })
-    cand = F.col(t("cand"))
-    cand_digest = F.md5(cand)
-    c = b.withColumns({
-        t("sh"): cand_digest,
-        t("sj"): F.try_parse_json(F.concat(F.lit("["), cand, F.lit(',"'), cand_digest, F.lit('"]'))),
-    })
-    span_ok = F.coalesce(F.try_variant_get(F.col(t("sj")), "$[1]", "string") == F.col(t("sh")), F.lit(False))
-    d = c.withColumns({t("sok"): span_ok, t("sv"): F.try_variant_get(F.col(t("sj")), "$[0]", "variant")})
-    wv, sv = F.col(t("wv")), F.col(t("sv"))
-    verdict = (
-        F.when(raw.isNull(), F.lit(None))
-        .when(F.col(t("wok")), F.when(_is_object(wv), wv))
-        .when(F.col(t("sok")) & _is_object(sv), sv)
-    )
-    temps = [t(n) for n in ("wh", "wj", "wok", "wv", "cand", "sh", "sj", "sok", "sv")]
-    return d.withColumn(out_col, verdict).drop(*temps)
+    from verdictflow.functions import sql
+
+    stages = [sql.parse_stages(raw, out) for raw, out in pairs]
+    for k in range(len(stages[0]) if stages else 0):
+        df = df.withColumns({name: F.expr(text) for st in stages for name, text in st[k].items()})
+    temps = [f"__{out}_{n}" for _, out in pairs for n in sql.PARSE_TEMPS]
+    return df.drop(*temps)
 
 
 def _scalar_text(v: Column) -> Column:
@@ -131,11 +109,19 @@ def _scalar_text(v: Column) -> Column:
 
 def verdict_field_text(verdict, key: str) -> Column:
     """quality or reasoning: the value if a string, the JSON text of another scalar, else null."""
+    if isinstance(verdict, str):
+        from verdictflow.functions import sql
+
+        return F.expr(sql.field_text(sql.ident(verdict), key))
     return _scalar_text(F.try_variant_get(_col(verdict), f"$.{key}", "variant"))
 
 
 def verdict_field_list(verdict, key: str) -> Column:
     """tags or improvement_points: the array (elements as text), else an empty array."""
+    if isinstance(verdict, str):
+        from verdictflow.functions import sql
+
+        return F.expr(sql.field_list(sql.ident(verdict), key))
     arr = F.try_variant_get(_col(verdict), f"$.{key}", "array<variant>")
     as_text = F.transform(arr, _scalar_text)
     return F.coalesce(as_text, F.array().cast("array<string>"))

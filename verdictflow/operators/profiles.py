@@ -9,19 +9,31 @@ from verdictflow.config import TAGS
 from verdictflow.functions.text import encode_label, is_blank
 
 
+def shuffle_width(spark) -> int:
+    """The configured number of shuffle partitions (the job's chosen parallelism)."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def current_profiles(profiles: DataFrame, with_versions: bool = False) -> DataFrame:
     """One row per profile_id: the version with the latest updated_at.
 
     Rows equal in (profile_id, updated_at) are copies, so the pick is well
-    defined. One grouped aggregate with map-side partial aggregation: repeated
-    rows and older versions collapse before the shuffle on profile_id.
+    defined. Profiles are hash-partitioned on profile_id into the configured
+    shuffle width before the aggregate. The texts are small in bytes but
+    costly per row downstream (regular expressions, JSON, prompts), so the
+    partition count is fixed explicitly rather than left to adaptive
+    coalescing by bytes, which would squeeze the text work into a few tasks.
+    Joins on profile_id downstream reuse this partitioning. No profile_id
+    is hot in this table (versions per profile are few), so nothing is
+    lost by skipping map-side pre-aggregation.
     With `with_versions`, n_versions counts the distinct updated_at values.
     """
     cols = profiles.columns
     aggs = [F.max_by(F.struct(*cols), F.col("updated_at")).alias("_row")]
     if with_versions:
         aggs.append(F.count_distinct("updated_at").alias("n_versions"))
-    out = profiles.groupBy("profile_id").agg(*aggs)
+    spread = profiles.repartition(shuffle_width(profiles.sparkSession), "profile_id")
+    out = spread.groupBy("profile_id").agg(*aggs)
     extra = ["n_versions"] if with_versions else []
     return out.select(*[F.col("_row")[c].alias(c) for c in cols], *extra)
 

@@ -59,23 +59,25 @@ def results_long(results: DataFrame, models: list[str], tags: list[str] | None =
     a generator on the existing rows, no join and no shuffle. `extra` maps an
     output name to a function of (model index, model name) giving a column.
     """
+    from verdictflow.functions import sql
+
     cols = set(results.columns)
     tags = [t for t in (tags or TAGS) if t in cols]
     indexed = [(i, m) for i, m in enumerate(models) if f"{m}_quality" in cols and f"{m}_tags" in cols]
     if not indexed:
         return None
-    y_overall = encode_label(F.col("Human_flag"))
+    y_overall = sql.encode(sql.ident("Human_flag"))
     structs = []
     for i, m in indexed:
-        q = F.col(f"`{m}_quality`")
-        tg = F.col(f"`{m}_tags`")
-        fields = [F.lit(m).alias("Model"), y_overall.alias("y_overall"),
-                  encode_label(q).alias("p_overall")]
+        fields = [f"'Model', {sql.lit(m)}", f"'y_overall', {y_overall}",
+                  f"'p_overall', {sql.encode(sql.ident(m + '_quality'))}"]
         for t in tags:
-            fields += [truth(F.col(t)).alias(f"y_{t}"), predicted(tg, t, aliases).alias(f"p_{t}")]
+            fields += [f"'y_{t}', CAST(coalesce({sql.ident(t)}, 0) AS INT)",
+                       f"'p_{t}', {sql.predicted(sql.ident(m + '_tags'), t, aliases)}"]
+        struct = F.expr(f"named_struct({', '.join(fields)})")
         for name, fn in (extra or {}).items():
-            fields.append(fn(i, m).alias(name))
-        structs.append(F.struct(*fields))
+            struct = struct.withField(name, fn(i, m))
+        structs.append(struct)
     return results.select(*keep, F.inline(F.array(*structs)))
 
 
@@ -89,26 +91,21 @@ def confusion_counts(long: DataFrame, group_cols: list[str] = ("Model",)) -> Dat
     tags = tags_of(long)
     aggs = []
     names = list(tags) + [OVERALL]
+    cells = {"TP": (1, 1), "FP": (0, 1), "FN": (1, 0), "TN": (0, 0)}
     for t in names:
-        y, p = F.col(f"y_{t}"), F.col(f"p_{t}")
-        ok = y.isin(0, 1) & p.isin(0, 1)
-        aggs += [
-            F.count_if(ok & (y == 1) & (p == 1)).alias(f"{t}__TP"),
-            F.count_if(ok & (y == 0) & (p == 1)).alias(f"{t}__FP"),
-            F.count_if(ok & (y == 1) & (p == 0)).alias(f"{t}__FN"),
-            F.count_if(ok & (y == 0) & (p == 0)).alias(f"{t}__TN"),
-        ]
+        y, p = f"`y_{t}`", f"`p_{t}`"
+        for k, (yv, pv) in cells.items():
+            aggs.append(F.expr(f"count_if({y} = {yv} AND {p} = {pv})").alias(f"{t}__{k}"))
     wide = long.groupBy(*group_cols).agg(*aggs)
-    rows = F.array(*[
-        F.struct(
-            F.lit(t).alias("Tag"), F.lit(i).alias("_tag_order"),
-            *[F.col(f"{t}__{k}").alias(k) for k in ("TP", "FP", "FN", "TN")],
-        )
-        for i, t in enumerate(names)
-    ])
+    parts = ", ".join(
+        "named_struct('Tag', '{t}', {cells})".format(
+            t=t, cells=", ".join(f"'{k}', `{t}__{k}`" for k in cells))
+        for t in names
+    )
+    rows = F.expr(f"array({parts})")
     out = wide.select(*group_cols, F.inline(rows))
     n = F.col("TP") + F.col("FP") + F.col("FN") + F.col("TN")
-    return out.filter((F.col("Tag") != OVERALL) | (n > 0)).drop("_tag_order")
+    return out.filter((F.col("Tag") != OVERALL) | (n > 0))
 
 
 def _ratio(num: Column, den: Column) -> Column:

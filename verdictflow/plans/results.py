@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from verdictflow.config import ModelSpec, enabled_models
 from verdictflow.functions.replies import (
     final_channel,
-    with_parsed_verdict,
+    with_parsed_verdicts,
     verdict_field_list,
     verdict_field_text,
 )
@@ -61,8 +61,7 @@ def attach_verdicts(profiles: DataFrame, replies: DataFrame, specs: list[ModelSp
         for c in ("generated_at", "reply_id", *extra):
             extra_cols.append(F.col(f"_latest{i}.{c}").alias(f"_{c}{i}"))
     staged = joined.select(*profiles.columns, *raw_cols, *extra_cols)
-    for i in range(len(models)):
-        staged = with_parsed_verdict(staged, f"_raw{i}", f"_v{i}")
+    staged = with_parsed_verdicts(staged, [(f"_raw{i}", f"_v{i}") for i in range(len(models))])
     out = [F.col(f"`{c}`") for c in profiles.columns]
     for i, m in enumerate(models):
         v = f"_v{i}"
