@@ -118,3 +118,54 @@ def predicted(tags: str, tag: str, aliases: dict[str, str] | None = None) -> str
         pairs = ", ".join(f"{lit(k)}, {lit(v)}" for k, v in sorted(aliases.items()))
         tags = f"transform({tags}, x -> coalesce(element_at(map({pairs}), x), x))"
     return f"CAST(coalesce(array_contains({tags}, {lit(tag)}), false) AS INT)"
+
+
+# Python's str.isspace() characters as a DuckDB string expression, for oracle SQL.
+DUCKDB_WS = "(" + " || ".join(f"chr({ord(c)})" for c in WHITESPACE) + ")"
+
+
+def duckdb_encode(x: str) -> str:
+    """encode() in DuckDB SQL."""
+    return (f"(CASE lower(trim(CAST({x} AS VARCHAR), {DUCKDB_WS})) "
+            f"WHEN 'bad' THEN 1 WHEN 'good' THEN 0 ELSE -1 END)")
+
+
+# Current version of each profile, in DuckDB SQL (ties are identical copies).
+DUCKDB_CURRENT = (
+    "(SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY profile_id ORDER BY updated_at DESC) AS _rn FROM profiles) WHERE _rn = 1)"
+)
+
+
+def duckdb_metrics(long_sql: str, tags: list[str], group: list[str] = ("Model",)) -> str:
+    """DuckDB SQL scoring a relation with columns group..., y_overall, p_overall, y_<tag>, p_<tag>.
+
+    Per group and tag: TP/FP/FN/TN over rows with both codes in {0, 1};
+    Support is TP + FN for a tag and the counted rows for 'overall', which
+    is left out when nothing is counted; ratios are 0 for a zero denominator.
+    """
+    g = ", ".join(group)
+    parts = []
+    for t in [*tags, "overall"]:
+        y, p = f"y_{t}", f"p_{t}"
+        parts.append(
+            f"SELECT {g}, '{t}' AS Tag, "
+            f"count(*) FILTER (WHERE {y} = 1 AND {p} = 1) AS TP, count(*) FILTER (WHERE {y} = 0 AND {p} = 1) AS FP, "
+            f"count(*) FILTER (WHERE {y} = 1 AND {p} = 0) AS FN, count(*) FILTER (WHERE {y} = 0 AND {p} = 0) AS TN "
+            f"FROM long GROUP BY {g}"
+        )
+    counts = " UNION ALL ".join(parts)
+    return f"""
+WITH long AS ({long_sql}),
+counts AS ({counts}),
+pr AS (SELECT *,
+  CASE WHEN TP + FP > 0 THEN TP / (TP + FP) ELSE 0.0 END AS Precision,
+  CASE WHEN TP + FN > 0 THEN TP / (TP + FN) ELSE 0.0 END AS Recall
+  FROM counts WHERE Tag <> 'overall' OR TP + FP + FN + TN > 0)
+SELECT {g}, Tag, Precision, Recall,
+  CASE WHEN Precision + Recall > 0 THEN 2.0 * (Precision * Recall) / (Precision + Recall) ELSE 0.0 END AS F1_Score,
+  CASE WHEN Tag = 'overall' THEN TP + FP + FN + TN ELSE TP + FN END AS Support,
+  TP, FP, FN,
+  CASE WHEN TP + TN + FP + FN > 0 THEN (TP + TN) / (TP + TN + FP + FN) ELSE 0.0 END AS Accuracy
+FROM pr
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from verdictflow.config import ModelSpec, family_column, load_model_specs
 from verdictflow.functions import prompts as P
+from verdictflow.functions.sql import DUCKDB_CURRENT
 from verdictflow.operators.inference import StandInBackend, batch_generate as generate, prompt_payload
 from verdictflow.operators.profiles import current_profiles
 from verdictflow.operators.replies import with_verdict
@@ -225,3 +226,43 @@ def retry_unparsed_replies(spark: SparkSession, base: str, backend=None, max_rou
         todo.join(done, ["profile_id", "model_name"], "left_anti").write.mode("overwrite").parquet(nxt)
         pending = nxt
     return spark.read.parquet(store)
+
+
+# Reference SQL (DuckDB, tables as views) for the jobs above, used by the tests.
+
+def _duckdb_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+_DUCKDB_MODELS = """
+(SELECT name AS model_name,
+   CASE WHEN coalesce(is_harmony, false) THEN 'harmony' WHEN coalesce(is_instruct, false) THEN 'instruct'
+        ELSE 'plain' END AS family
+ FROM model_specs WHERE coalesce(enabled, true))
+"""
+
+PLAIN_PROMPTS_SQL = f"""
+SELECT c.profile_id, m.model_name,
+  {_duckdb_text(P.INSTRUCTIONS + chr(10) + chr(10) + P.USER_PREFIX)} || coalesce(c.about_me, '')
+    || {_duckdb_text(P.PLAIN_SUFFIX)} AS prompt
+FROM {DUCKDB_CURRENT} c CROSS JOIN {_DUCKDB_MODELS} m WHERE m.family = 'plain'
+"""
+
+CHAT_MESSAGES_SQL = f"""
+SELECT c.profile_id, m.model_name,
+  [{{'role': 'system', 'content': {_duckdb_text(P.INSTRUCTIONS)}}},
+   {{'role': 'user', 'content': {_duckdb_text(P.USER_PREFIX)} || coalesce(c.about_me, '')}}] AS messages
+FROM {DUCKDB_CURRENT} c CROSS JOIN {_DUCKDB_MODELS} m WHERE m.family <> 'plain'
+"""
+
+RESOLVE_MODEL_SPECS_SQL = """
+SELECT name, coalesce(enabled, true) AS enabled,
+  CASE WHEN coalesce(is_harmony, false) THEN 'harmony' WHEN coalesce(is_instruct, false) THEN 'instruct'
+       ELSE 'plain' END AS family,
+  CASE WHEN batch_size > 0 THEN batch_size WHEN coalesce(is_harmony, false) THEN 1 ELSE 10 END AS batch_size,
+  CASE WHEN max_new_tokens > 0 THEN max_new_tokens ELSE 2000 END AS max_new_tokens,
+  CASE WHEN coalesce(enabled, true) THEN
+    CAST(sum(CASE WHEN coalesce(enabled, true) THEN 1 ELSE 0 END) OVER (ORDER BY rn ROWS UNBOUNDED PRECEDING) AS INT)
+  END AS run_order
+FROM (SELECT *, row_number() OVER () AS rn FROM model_specs)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdictflow.functions import text as text_fns
+from verdictflow.functions.sql import DUCKDB_CURRENT, DUCKDB_WS, duckdb_encode
 from verdictflow.functions.text import char_length
 from verdictflow.operators import profiles as ops
 from verdictflow.plans.context import Tables
@@ -86,3 +87,70 @@ def prompt_size_by_model(spark: SparkSession, base: str) -> DataFrame:
     return sizes.select(F.explode(names).alias("model_name"), "n_prompts",
                         F.coalesce("text_chars", F.lit(0)).cast("bigint").alias("text_chars"),
                         "max_text_chars")
+
+
+# Reference SQL (DuckDB, tables as views) for the jobs above, used by the tests.
+
+CURRENT_PROFILES_SQL = f"""
+SELECT c.profile_id, c.about_me, c.Human_flag, c.updated_at, v.n_versions
+FROM {DUCKDB_CURRENT} c
+JOIN (SELECT profile_id, count(DISTINCT updated_at) AS n_versions FROM profiles GROUP BY profile_id) v
+  USING (profile_id)
+"""
+
+DATASET_SUMMARY_SQL = """
+SELECT (SELECT count(*) FROM profiles) AS n_rows,
+       (SELECT count(DISTINCT profile_id) FROM profiles) AS n_current,
+       ['profile_id', 'about_me', 'Human_flag', 'personal_information', 'sensitive_information',
+        'inappropriate_information', 'poor_grammar', 'locale', 'submitted_at', 'updated_at'] AS columns
+"""
+
+ENCODE_LABEL_SQL = f"""
+SELECT Human_flag, {duckdb_encode("Human_flag")} AS code, count(*) AS n_rows
+FROM profiles GROUP BY Human_flag
+"""
+
+NORMALIZE_TEXT_SQL = """
+SELECT profile_id, updated_at, coalesce(about_me, '') AS text FROM profiles
+"""
+
+TAG_TRUTH_SQL = f"""
+SELECT profile_id, Tag, truth FROM (
+  SELECT profile_id, 'personal_information' AS Tag, coalesce(personal_information, 0) AS truth FROM {DUCKDB_CURRENT}
+  UNION ALL SELECT profile_id, 'sensitive_information', coalesce(sensitive_information, 0) FROM {DUCKDB_CURRENT}
+  UNION ALL SELECT profile_id, 'inappropriate_information', coalesce(inappropriate_information, 0) FROM {DUCKDB_CURRENT}
+  UNION ALL SELECT profile_id, 'poor_grammar', coalesce(poor_grammar, 0) FROM {DUCKDB_CURRENT})
+"""
+
+LABEL_QUALITY_AUDIT_SQL = f"""
+WITH c AS (SELECT *, {duckdb_encode("Human_flag")} AS code FROM {DUCKDB_CURRENT})
+SELECT count(*) AS n_profiles,
+  count(*) FILTER (WHERE code = -1) AS n_unusable_flag,
+  count(*) FILTER (WHERE personal_information IS NULL OR sensitive_information IS NULL
+                   OR inappropriate_information IS NULL OR poor_grammar IS NULL) AS n_null_tag,
+  count(*) FILTER (WHERE personal_information NOT IN (0, 1) OR sensitive_information NOT IN (0, 1)
+                   OR inappropriate_information NOT IN (0, 1) OR poor_grammar NOT IN (0, 1)) AS n_bad_tag_value,
+  count(*) FILTER (WHERE code = 0 AND (personal_information = 1 OR sensitive_information = 1
+                   OR inappropriate_information = 1 OR poor_grammar = 1)) AS n_good_with_tag,
+  count(*) FILTER (WHERE code = 1 AND NOT coalesce(personal_information = 1 OR sensitive_information = 1
+                   OR inappropriate_information = 1 OR poor_grammar = 1, false)) AS n_bad_without_tag
+FROM c
+"""
+
+VALIDATE_PROFILES_SQL = f"""
+SELECT DISTINCT profile_id, updated_at,
+  CASE WHEN about_me IS NULL OR length(trim(about_me, {DUCKDB_WS})) = 0 THEN 'no_text'
+       WHEN {duckdb_encode("Human_flag")} = -1 THEN 'bad_label'
+       WHEN personal_information NOT IN (0, 1) OR sensitive_information NOT IN (0, 1)
+         OR inappropriate_information NOT IN (0, 1) OR poor_grammar NOT IN (0, 1) THEN 'bad_tag'
+  END AS reason
+FROM profiles
+"""
+
+PROMPT_SIZE_BY_MODEL_SQL = f"""
+SELECT m.name AS model_name, s.n_prompts, s.text_chars, s.max_text_chars
+FROM model_specs m,
+  (SELECT count(*) AS n_prompts, coalesce(sum(length(coalesce(about_me, ''))), 0) AS text_chars,
+          max(length(coalesce(about_me, ''))) AS max_text_chars FROM {DUCKDB_CURRENT}) s
+WHERE coalesce(m.enabled, true)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdictflow.config import TAGS
+from verdictflow.functions.sql import DUCKDB_CURRENT, duckdb_encode, duckdb_metrics
 from verdictflow.functions.text import encode_label
 from verdictflow.operators import screening as ops
 from verdictflow.operators.profiles import current_profiles
@@ -173,3 +174,99 @@ def score_rule_screen_documents(spark: SparkSession, base: str) -> DataFrame:
         {t: truth(F.col(t)) for t in scored_tags}, {t: hits[t].cast("int") for t in scored_tags},
     )
     return compare(long)
+
+
+# Reference SQL (DuckDB, tables as views) for the jobs above, used by the tests.
+
+_DUCKDB_HITS = f"""
+WITH cur AS {DUCKDB_CURRENT},
+r AS (SELECT rule_id, tag, item, pattern, exempt, CASE WHEN ignore_case THEN '(?i)' ELSE '' END AS f
+      FROM screen_rules),
+masked AS (SELECT c.profile_id, r.rule_id, r.tag, r.item, r.f || r.pattern AS rx,
+  CASE WHEN r.exempt IS NULL THEN coalesce(c.about_me, '')
+       ELSE regexp_replace(coalesce(c.about_me, ''), r.f || r.exempt, ' ', 'g') END AS m
+  FROM cur c CROSS JOIN r),
+hits AS (SELECT *, regexp_matches(m, rx) AS hit FROM masked)
+"""
+
+
+def _flag_sql(tag: str) -> str:
+    return _DUCKDB_HITS + f"""
+SELECT profile_id, bool_or(hit) AS hit,
+  coalesce(list(item ORDER BY rule_id) FILTER (WHERE hit), []) AS items
+FROM hits WHERE tag = '{tag}' GROUP BY profile_id
+"""
+
+
+FLAG_PERSONAL_SQL = _flag_sql("personal_information")
+FLAG_SENSITIVE_SQL = _flag_sql("sensitive_information")
+FLAG_INAPPROPRIATE_SQL = _flag_sql("inappropriate_information")
+FLAG_GRAMMAR_SQL = _flag_sql("poor_grammar")
+
+RUBRIC_AUDIT_SQL = _DUCKDB_HITS + """
+SELECT profile_id, rule_id, tag, item, hit, CASE WHEN hit THEN regexp_extract(m, rx, 0) END AS excerpt FROM hits
+"""
+
+_DUCKDB_SCREEN = _DUCKDB_HITS + """,
+flags AS (SELECT profile_id,
+  bool_or(hit) FILTER (WHERE tag = 'personal_information') AS personal_information,
+  bool_or(hit) FILTER (WHERE tag = 'sensitive_information') AS sensitive_information,
+  bool_or(hit) FILTER (WHERE tag = 'inappropriate_information') AS inappropriate_information,
+  bool_or(hit) FILTER (WHERE tag = 'poor_grammar') AS poor_grammar
+  FROM hits GROUP BY profile_id),
+screen AS (SELECT *,
+  CASE WHEN personal_information OR sensitive_information OR inappropriate_information OR poor_grammar
+       THEN 'bad' ELSE 'good' END AS quality,
+  list_filter([CASE WHEN personal_information THEN 'personal_information' END,
+               CASE WHEN sensitive_information THEN 'sensitive_information' END,
+               CASE WHEN inappropriate_information THEN 'inappropriate_information' END,
+               CASE WHEN poor_grammar THEN 'poor_grammar' END], lambda x: x IS NOT NULL) AS tags
+  FROM flags)
+"""
+
+RULE_SCREEN_PROFILES_SQL = _DUCKDB_SCREEN + """
+SELECT profile_id, personal_information, sensitive_information, inappropriate_information, poor_grammar,
+  quality, tags FROM screen
+"""
+
+RUBRIC_ITEM_HIT_RATES_SQL = _DUCKDB_HITS + """
+SELECT h.rule_id, any_value(h.tag) AS tag, any_value(h.item) AS item,
+  count(*) FILTER (WHERE h.hit) AS n_hits,
+  count(*) FILTER (WHERE h.hit AND CASE h.tag WHEN 'personal_information' THEN c.personal_information
+                                             WHEN 'sensitive_information' THEN c.sensitive_information
+                                             WHEN 'inappropriate_information' THEN c.inappropriate_information
+                                             WHEN 'poor_grammar' THEN c.poor_grammar END = 1) AS n_hits_tagged,
+  (count(*) FILTER (WHERE h.hit)) / (SELECT count(*) FROM cur) AS hit_rate
+FROM hits h JOIN cur c USING (profile_id) GROUP BY h.rule_id
+"""
+
+RUBRIC_PROMPT_CATALOG_SQL = """
+SELECT r.tag, r.item, count(*) AS n_rules,
+  coalesce((SELECT list(a.alias ORDER BY a.alias) FROM tag_aliases a WHERE a.tag = r.tag), []) AS aliases
+FROM screen_rules r GROUP BY r.tag, r.item
+"""
+
+SCORE_RULE_SCREEN_SQL = duckdb_metrics(_DUCKDB_SCREEN.replace("WITH cur AS", "SELECT * FROM (WITH cur AS", 1) + f"""
+SELECT 'rules' AS Model, {duckdb_encode("c.Human_flag")} AS y_overall,
+  CASE s.quality WHEN 'bad' THEN 1 ELSE 0 END AS p_overall,
+  coalesce(c.personal_information, 0) AS y_personal_information,
+  CAST(s.personal_information AS INT) AS p_personal_information,
+  coalesce(c.sensitive_information, 0) AS y_sensitive_information,
+  CAST(s.sensitive_information AS INT) AS p_sensitive_information,
+  coalesce(c.inappropriate_information, 0) AS y_inappropriate_information,
+  CAST(s.inappropriate_information AS INT) AS p_inappropriate_information,
+  coalesce(c.poor_grammar, 0) AS y_poor_grammar, CAST(s.poor_grammar AS INT) AS p_poor_grammar
+FROM screen s JOIN cur c USING (profile_id))""", list(TAGS))
+
+SCORE_RULE_SCREEN_DOCUMENTS_SQL = duckdb_metrics(f"""
+SELECT 'rules' AS Model,
+  CASE WHEN l.quality = 0 OR l.toxic = 1 THEN 1 ELSE 0 END AS y_overall,
+  CASE WHEN regexp_matches(coalesce(d.text, ''), '{DOCUMENT_PATTERNS["personal_information"]}')
+         OR regexp_matches(coalesce(d.text, ''), '{DOCUMENT_PATTERNS["inappropriate_information"]}')
+         OR regexp_matches(coalesce(d.text, ''), '{DOCUMENT_PATTERNS["poor_grammar"]}') THEN 1 ELSE 0 END AS p_overall,
+  coalesce(l.toxic, 0) AS y_inappropriate_information,
+  CAST(regexp_matches(coalesce(d.text, ''), '{DOCUMENT_PATTERNS["inappropriate_information"]}') AS INT)
+    AS p_inappropriate_information,
+  coalesce(1 - l.quality, 0) AS y_poor_grammar,
+  CAST(regexp_matches(coalesce(d.text, ''), '{DOCUMENT_PATTERNS["poor_grammar"]}') AS INT) AS p_poor_grammar
+FROM documents d JOIN labels l USING (doc_id)""", ["inappropriate_information", "poor_grammar"])
