@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute
 from verdictflow.plans import scoring
@@ -31,3 +32,144 @@ def test_compare_models_matches_oracle(spark, sf, aliases):
     got = _key(job(spark, sf).toPandas())
     assert list(got.columns) == list(want.columns)
     pd.testing.assert_frame_equal(got, want, check_dtype=False)
+
+
+# Golden rows: eight profiles, model m1 with the verdicts below, model m2 never parsed.
+GOLDEN = [
+    (1, "good", 0, 0, 0, 0, "good", []),
+    (2, "bad", 1, 0, 0, 0, "bad", ["personal_information"]),
+    (3, " BAD ", 0, 1, 0, 0, "good", []),
+    (4, "bad", 0, 0, 0, 1, "bad", ["grammar"]),
+    (5, "Good", 0, 0, 0, None, "bad", ["poor_grammar"]),
+    (6, None, 0, 0, 0, 0, "bad", ["poor_grammar"]),
+    (7, "bad", 1, 0, 0, 1, None, []),
+    (8, "1", 0, 0, 0, 0, "good", []),
+]
+GOLDEN_SCHEMA = ("profile_id BIGINT, Human_flag STRING, personal_information INT, sensitive_information INT, "
+                 "inappropriate_information INT, poor_grammar INT, m1_quality STRING, m1_tags ARRAY<STRING>, "
+                 "m2_quality STRING, m2_tags ARRAY<STRING>")
+# (Model, Tag): TP, FP, FN, TN
+GOLDEN_COUNTS = {
+    ("m1", "personal_information"): (1, 0, 1, 6), ("m1", "sensitive_information"): (0, 0, 1, 7),
+    ("m1", "inappropriate_information"): (0, 0, 0, 8), ("m1", "poor_grammar"): (0, 2, 2, 4),
+    ("m1", "overall"): (2, 1, 1, 1),
+    ("m2", "personal_information"): (0, 0, 2, 6), ("m2", "sensitive_information"): (0, 0, 1, 7),
+    ("m2", "inappropriate_information"): (0, 0, 0, 8), ("m2", "poor_grammar"): (0, 0, 2, 6),
+}
+
+
+def _golden(spark):
+    return spark.createDataFrame([(*r, None, []) for r in GOLDEN], GOLDEN_SCHEMA)
+
+
+def test_golden_metrics(spark):
+    from verdictflow.operators.scoring import compare, confusion_counts, results_long
+
+    long = results_long(_golden(spark), ["m1", "m2"])
+    counts = {(r.Model, r.Tag): (r.TP, r.FP, r.FN, r.TN) for r in confusion_counts(long).collect()}
+    assert counts == GOLDEN_COUNTS
+    m = {(r.Model, r.Tag): r for r in compare(long).collect()}
+    o = m[("m1", "overall")]
+    assert (o.Support, o.Precision, o.Recall) == (5, 2 / 3, 2 / 3)
+    assert o.F1_Score == pytest.approx(2 / 3) and o.Accuracy == pytest.approx(3 / 5)
+    p = m[("m1", "personal_information")]
+    assert (p.Support, p.Precision, p.Recall, p.Accuracy) == (2, 1.0, 0.5, 7 / 8)
+    assert p.F1_Score == pytest.approx(2 / 3)
+    assert m[("m1", "inappropriate_information")].Accuracy == 1.0
+    assert m[("m1", "inappropriate_information")].Precision == 0.0
+
+
+def test_golden_aliases_and_missing_columns(spark):
+    from verdictflow.operators.scoring import confusion_counts, results_long
+
+    aliases = {"grammar": "poor_grammar", "personal_info": "personal_information"}
+    long = results_long(_golden(spark), ["m1"], aliases=aliases)
+    counts = {(r.Model, r.Tag): (r.TP, r.FP, r.FN, r.TN) for r in confusion_counts(long).collect()}
+    assert counts[("m1", "poor_grammar")] == (1, 2, 1, 4)
+    narrow = _golden(spark).drop("sensitive_information", "m2_tags")
+    tags = {(r.Model, r.Tag) for r in confusion_counts(results_long(narrow, ["m1", "m2"])).collect()}
+    assert ("m1", "sensitive_information") not in tags and not any(m == "m2" for m, _ in tags)
+    two = _golden(spark).withColumn("personal_information", F.when(F.col("profile_id") == 2, 2)
+                                    .otherwise(F.col("personal_information")))
+    c = {(r.Model, r.Tag): (r.TP, r.FP, r.FN, r.TN) for r in confusion_counts(results_long(two, ["m1"])).collect()}
+    assert c[("m1", "personal_information")] == (0, 0, 1, 6)
+
+
+def test_report_formatting(spark):
+    from verdictflow.operators.scoring import format_ratio
+
+    ratios = sorted({a / b for b in range(1, 201) for a in range(0, b + 1)})
+    df = spark.createDataFrame([(x,) for x in ratios], "x DOUBLE")
+    got = [r[0] for r in df.orderBy("x").select(format_ratio(F.col("x"))).collect()]
+    assert got == ["{:.2f}".format(x) for x in ratios]
+
+
+def _oracle(sf):
+    p, r, s, amap = _tables(sf)
+    res = brute.results(p, r, s)
+    return res, [m["name"] for m in brute.enabled(s)]
+
+
+def test_pairs_predictions_and_rankings_match_oracle(spark, sf):
+    res, models = _oracle(sf)
+    pairs, preds, per_profile = set(), set(), {}
+    for _, row in res.iterrows():
+        for m in models:
+            y, p = brute.encode(row["Human_flag"]), brute.encode(row[f"{m}_quality"])
+            for t in brute.TAGS:
+                preds.add((row.profile_id, m, t, 1 if t in row[f"{m}_tags"] else 0))
+            if y != -1 and p != -1:
+                pairs.add((row.profile_id, m, y, p))
+                w, n = per_profile.get(row.profile_id, (0, 0))
+                per_profile[row.profile_id] = (w + (y != p), n + 1)
+    got_pairs = {tuple(r) for r in scoring.valid_label_pairs(spark, sf).collect()}
+    assert got_pairs == pairs
+    got_preds = {tuple(r) for r in scoring.tag_predicted(spark, sf).collect()}
+    assert got_preds == preds
+    ranked = sorted(((-w, pid, w, n) for pid, (w, n) in per_profile.items() if w >= 1))[:100]
+    want = [(i + 1, pid, w, n) for i, (_, pid, w, n) in enumerate(ranked)]
+    assert [tuple(r) for r in scoring.hardest_profiles(spark, sf).orderBy("rank").collect()] == want
+
+
+def test_disagreements_match_oracle(spark, sf):
+    res, models = _oracle(sf)
+    want = {}
+    for _, row in res.iterrows():
+        codes = {m: brute.encode(row[f"{m}_quality"]) for m in models}
+        bad = sorted(m for m, c in codes.items() if c == 1)
+        good = [m for m, c in codes.items() if c == 0]
+        if bad and good:
+            want[row.profile_id] = (len(bad), len(good), bad)
+    got = {r.profile_id: (r.n_bad, r.n_good, list(r.bad_models))
+           for r in scoring.model_disagreements(spark, sf).collect()}
+    assert got == want
+
+
+def test_sliced_metrics_match_oracle(spark, sf):
+    res, models = _oracle(sf)
+    for (col, job) in (("locale", scoring.metrics_by_locale), ("band", scoring.metrics_by_length_band)):
+        if col == "band":
+            n = res.about_me.fillna("").str.len()
+            res["band"] = pd.cut(n, [-1, 199, 999, 4999, 10**9], labels=["0-199", "200-999", "1000-4999", "5000+"]
+                                 ).astype(str)
+        want = []
+        for key, part in res.groupby(res[col].fillna("<null>"), dropna=False):
+            w = brute.compare(part.reset_index(drop=True), models)
+            w[col] = None if key == "<null>" else key
+            want.append(w)
+        want = pd.concat(want).sort_values([col, "Model", "Tag"]).reset_index(drop=True)
+        got = job(spark, sf).toPandas()
+        got[col] = got[col].where(got[col].notna(), None)
+        got = got.sort_values([col, "Model", "Tag"]).reset_index(drop=True)
+        pd.testing.assert_frame_equal(got[want.columns], want, check_dtype=False)
+
+
+def test_report_job_and_filters(spark, sf):
+    full = {(r.Model, r.Tag): r for r in scoring.compare_models(spark, sf).collect()}
+    per_tag = {(r.Model, r.Tag) for r in scoring.per_tag_metrics(spark, sf).collect()}
+    overall = {(r.Model, r.Tag) for r in scoring.overall_metrics(spark, sf).collect()}
+    assert per_tag | overall == set(full) and not per_tag & overall
+    rep = scoring.metrics_report(spark, sf)
+    assert rep.columns == ["Tag", "Precision", "Recall", "F1_Score", "Support", "TP", "FP", "FN", "Accuracy", "Model"]
+    for r in rep.collect():
+        assert r.Precision == "{:.2f}".format(full[(r.Model, r.Tag)].Precision)
