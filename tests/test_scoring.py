@@ -173,3 +173,26 @@ def test_report_job_and_filters(spark, sf):
     assert rep.columns == ["Tag", "Precision", "Recall", "F1_Score", "Support", "TP", "FP", "FN", "Accuracy", "Model"]
     for r in rep.collect():
         assert r.Precision == "{:.2f}".format(full[(r.Model, r.Tag)].Precision)
+
+
+def test_overall_kappa_matches_oracle(spark, sf):
+    res, models = _oracle(sf)
+    want = {}
+    for m in models:
+        cells = {(1, 1): 0, (0, 1): 0, (1, 0): 0, (0, 0): 0}
+        for hf, q in zip(res["Human_flag"], res[f"{m}_quality"]):
+            y, p = brute.encode(hf), brute.encode(q)
+            if y != -1 and p != -1:
+                cells[(y, p)] += 1
+        n = sum(cells.values())
+        if not n:
+            continue
+        tp, fp, fn, tn = cells[(1, 1)], cells[(0, 1)], cells[(1, 0)], cells[(0, 0)]
+        po = (tp + tn) / n
+        pe = ((tp + fp) * (tp + fn) + (fn + tn) * (fp + tn)) / (n * n)
+        want[m] = (n, po, (po - pe) / (1 - pe) if pe < 1 else 0.0)
+    got = {r.Model: (r.n_pairs, r.Accuracy, r.kappa) for r in scoring.overall_kappa(spark, sf).collect()}
+    assert set(got) == set(want)
+    for m in want:
+        assert got[m][0] == want[m][0]
+        assert got[m][1] == pytest.approx(want[m][1]) and got[m][2] == pytest.approx(want[m][2])

@@ -193,6 +193,31 @@ def hardest_profiles(spark: SparkSession, base: str, top: int = 100) -> DataFram
     return best.select(F.row_number().over(w).cast("int").alias("rank"), "profile_id", "n_wrong", "n_scored")
 
 
+def overall_kappa(spark: SparkSession, base: str) -> DataFrame:
+    """Cohen's kappa of each enabled model's good/bad verdict against the human verdict.
+
+    Accuracy flatters a screen when one class dominates; kappa discounts the
+    agreement expected by chance from each side's class rates. Counted over
+    the valid pairs (both verdicts encode to 0 or 1); 0 when chance
+    agreement is total.
+    """
+    _, long = _long(spark, base, keep=["profile_id"])
+    if long is None:
+        return spark.createDataFrame([], "Model STRING, n_pairs BIGINT, Accuracy DOUBLE, kappa DOUBLE")
+    y, p = F.col("y_true"), F.col("y_pred")
+    c = _valid_pairs(long).groupBy("Model").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.count_if((y == 1) & (p == 1)).alias("tp"), F.count_if((y == 0) & (p == 1)).alias("fp"),
+        F.count_if((y == 1) & (p == 0)).alias("fn"), F.count_if((y == 0) & (p == 0)).alias("tn"),
+    )
+    n = F.col("n_pairs").cast("double")
+    po = (F.col("tp") + F.col("tn")) / n
+    pe = ((F.col("tp") + F.col("fp")) * (F.col("tp") + F.col("fn"))
+          + (F.col("fn") + F.col("tn")) * (F.col("fp") + F.col("tn"))) / (n * n)
+    kappa = F.when(pe < 1.0, (po - pe) / (F.lit(1.0) - pe)).otherwise(F.lit(0.0))
+    return c.select("Model", "n_pairs", po.alias("Accuracy"), kappa.alias("kappa"))
+
+
 def metrics_report(spark: SparkSession, base: str) -> DataFrame:
     """The metrics as a report: Tag first, ratios as two-decimal text, Model last."""
     m = compare_models(spark, base)
@@ -340,3 +365,4 @@ def bootstrap_metric_intervals(spark: SparkSession, base: str, resamples: int =
         lambda key, pdf: _bootstrap_group(key, pdf, resamples, seed, level),
         "Model STRING, f1 DOUBLE, f1_low DOUBLE, f1_high DOUBLE",
     )
+
