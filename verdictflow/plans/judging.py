@@ -22,7 +22,7 @@ from verdictflow.operators.replies import with_verdict
 from verdictflow.operators.scoring import compare, empty_metrics, results_long
 from verdictflow.plans.context import Tables
 from verdictflow.plans.results import attach_verdicts
-from verdictflow.session import job_dir
+from verdictflow.session import job_dir, run_folder
 from verdictflow.sources import sinks, tables
 
 
@@ -155,7 +155,7 @@ def judge_and_score_profiles(spark: SparkSession, base: str, backend=None, out_d
     wide results, score them against the human labels and export the metrics."""
     run_time = run_time or datetime.now()
     t = Tables(spark, base)
-    out_dir = out_dir or job_dir(spark, "judge-and-score")
+    out_dir = run_folder(spark, "judge-and-score", out_dir)
     judged = judge(spark, current_profiles(t.profiles), t.enabled, backend or default_backend(), out_dir)
     stored = f"{out_dir.rstrip('/')}/results_table"
     judged.write.mode("overwrite").parquet(stored)
@@ -204,7 +204,7 @@ def retry_unparsed_replies(spark: SparkSession, base: str, backend=None, max_rou
     """
     t = Tables(spark, base)
     backend = backend or default_backend()
-    out_dir = out_dir or job_dir(spark, "retry")
+    out_dir = run_folder(spark, "retry", out_dir)
     store = f"{out_dir.rstrip('/')}/retries"
     pending = f"{out_dir.rstrip('/')}/pending_0"
     cur = current_profiles(t.profiles.select("profile_id", "about_me", "updated_at"))

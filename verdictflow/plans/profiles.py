@@ -10,7 +10,7 @@ from verdictflow.functions.sql import DUCKDB_CURRENT, DUCKDB_WS, duckdb_encode
 from verdictflow.functions.text import char_length
 from verdictflow.operators import profiles as ops
 from verdictflow.plans.context import Tables
-from verdictflow.session import job_dir
+from verdictflow.session import job_dir, run_folder
 
 
 def current_profiles(spark: SparkSession, base: str) -> DataFrame:
@@ -58,7 +58,7 @@ def validate_profiles(spark: SparkSession, base: str, out_dir: str | None = None
     returns (profile_id, updated_at, reason) for every distinct row.
     """
     checked = ops.validate_profiles(Tables(spark, base).profiles)
-    out_dir = out_dir or job_dir(spark, "validated")
+    out_dir = run_folder(spark, "validated", out_dir)
     stored = f"{out_dir.rstrip('/')}/checked"
     checked.write.mode("overwrite").parquet(stored)
     table = spark.read.parquet(stored)

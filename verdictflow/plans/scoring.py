@@ -29,7 +29,7 @@ from verdictflow.operators.scoring import (
 )
 from verdictflow.plans.context import Tables
 from verdictflow.plans.results import results_table
-from verdictflow.session import job_dir, ship_package
+from verdictflow.session import job_dir, run_folder, ship_package
 from verdictflow.sources import sinks
 
 LENGTH_BANDS = ((0, 199, "0-199"), (200, 999, "200-999"), (1000, 4999, "1000-4999"), (5000, None, "5000+"))
@@ -242,7 +242,7 @@ def build_results_table(spark: SparkSession, base: str, out_dir: str | None = No
     JSON text. Returns the stored table.
     """
     run_time = run_time or datetime.now()
-    out_dir = out_dir or job_dir(spark, "results")
+    out_dir = run_folder(spark, "results", out_dir)
     stored = f"{out_dir.rstrip('/')}/results_table"
     results(spark, base).write.mode("overwrite").parquet(stored)
     table = spark.read.parquet(stored)
@@ -258,7 +258,7 @@ def score_model_replies(spark: SparkSession, base: str, out_dir: str | None = No
     the metrics and any export of the results see the same verdicts.
     """
     run_time = run_time or datetime.now()
-    out_dir = out_dir or job_dir(spark, "scoring")
+    out_dir = run_folder(spark, "scoring", out_dir)
     table = build_results_table(spark, base, out_dir, run_time)
     t = Tables(spark, base)
     long = results_long(table, t.enabled_names)
@@ -271,7 +271,7 @@ def write_metrics(spark: SparkSession, base: str, out_dir: str | None = None,
                   run_time: datetime | None = None) -> DataFrame:
     """Write the metrics to a timestamped folder as one headered CSV and read it back."""
     run_time = run_time or datetime.now()
-    out_dir = out_dir or job_dir(spark, "metrics")
+    out_dir = run_folder(spark, "metrics", out_dir)
     folder = sinks.timestamped_folder(out_dir, sinks.METRICS_TEMPLATE, run_time)
     sinks.write_metrics_csv(compare_models(spark, base), folder)
     return sinks.read_metrics_csv(spark, folder)
@@ -281,7 +281,7 @@ def write_results(spark: SparkSession, base: str, out_dir: str | None = None,
                   run_time: datetime | None = None) -> DataFrame:
     """Export the wide results as headered CSV (in parallel) and read the folder back."""
     run_time = run_time or datetime.now()
-    out_dir = out_dir or job_dir(spark, "export")
+    out_dir = run_folder(spark, "export", out_dir)
     folder = sinks.timestamped_folder(out_dir, sinks.RESULTS_TEMPLATE, run_time)
     schema = sinks.write_results_csv(results(spark, base), folder)
     return sinks.read_results_csv(spark, folder, schema)

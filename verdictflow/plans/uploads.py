@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from verdictflow.config import TAGS
 from verdictflow.plans.context import Tables
-from verdictflow.session import job_dir
+from verdictflow.session import job_dir, run_folder
 from verdictflow.sources import uploads as U
 
 
@@ -16,15 +16,15 @@ def read_profiles(spark: SparkSession, base: str) -> DataFrame:
     return U.read_profiles(Tables(spark, base).csv_uploads)
 
 
-def load_profile_uploads(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+def load_profile_uploads(spark: SparkSession, base: str, out_dir: str | None = None,
+                         store: str | None = None) -> DataFrame:
     """Parse uploaded files into typed profile rows, quarantining malformed records.
 
     Quarantined records (file, record number, reason) go to their own table;
-    fit records are written into the profiles store partitioned by upload,
-    replacing that upload's earlier rows, so loading a file twice does not
-    duplicate it. Returns the fit records.
+    fit records are appended to the profiles store (partitioned by upload),
+    which may live outside this run's folder. Returns the fit records.
     """
-    out_dir = (out_dir or job_dir(spark, "uploads")).rstrip("/")
+    out_dir = run_folder(spark, "uploads", out_dir).rstrip("/")
     checked = U.checked_records(Tables(spark, base).csv_uploads)
     stored = f"{out_dir}/checked_records"
     checked.write.mode("overwrite").parquet(stored)
@@ -32,6 +32,5 @@ def load_profile_uploads(spark: SparkSession, base: str, out_dir: str | None = N
     table.filter(F.col("reason").isNotNull()).select("upload_id", "file_name", "row_no", "reason") \
         .write.mode("overwrite").parquet(f"{out_dir}/upload_quarantine")
     fit = table.filter(F.col("reason").isNull()).select("upload_id", "row_no", "about_me", "Human_flag", *TAGS)
-    fit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("upload_id") \
-        .parquet(f"{out_dir}/profiles_store")
+    fit.write.mode("append").partitionBy("upload_id").parquet(store or f"{out_dir}/profiles_store")
     return fit

@@ -56,6 +56,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def run_folder(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
+    """A fresh folder for one run of a job: under `out_dir` when given, else under the
+    shared checkpoint folder. Jobs write only inside folders made this way, so
+    nothing that existed before the run is ever replaced."""
+    if out_dir is None:
+        return job_dir(spark, name)
+    import uuid
+
+    if "://" in out_dir:
+        return f"{out_dir.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    os.makedirs(out_dir, exist_ok=True)
+    return tempfile.mkdtemp(prefix=f"{name}-", dir=out_dir)
+
+
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job under the shared checkpoint folder."""
     base = checkpoint_dir(spark)
@@ -70,6 +84,8 @@ def job_dir(spark: SparkSession, name: str) -> str:
 
 
 _SHIPPED_KEY = "verdictflow.shipped"
+# Set to true when the package is installed on the executors; nothing is shipped then.
+_INSTALLED_KEY = "verdictflow.installedOnExecutors"
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -80,7 +96,7 @@ def ship_package(spark: SparkSession) -> None:
     application and shipped with addPyFile.
     """
     sc = spark.sparkContext
-    if sc.getLocalProperty(_SHIPPED_KEY) == "1" or spark.conf.get(_SHIPPED_KEY, "0") == "1":
+    if spark.conf.get(_SHIPPED_KEY, "0") == "1" or spark.conf.get(_INSTALLED_KEY, "false") == "true":
         return
     import zipfile
 

@@ -1,14 +1,17 @@
 """Helpers shared by the streaming jobs: sources, runs to completion, batch-keyed writes.
 
-Every stream keeps its progress in a checkpoint folder and writes each
-micro-batch's output into a partition named by the batch id, replacing it
-if the batch is delivered again after a restart. Together with the
-checkpoint this gives exactly-once results with plain Parquet folders.
+Every stream keeps its progress in a checkpoint folder. Each micro-batch's
+output goes to a new attempt folder under its batch id, and a commit record
+is appended once the data is written. Readers take, per batch id, the last
+committed attempt only, so a batch delivered again after a restart replaces
+the earlier attempt logically, without anything being deleted. Together with
+the checkpoint this gives exactly-once results with plain Parquet folders.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from verdictflow.sources import tables
 
@@ -35,6 +38,47 @@ def run_to_end(writer, checkpoint: str) -> None:
         raise err
 
 
+def _commits_path(folder: str) -> str:
+    return f"{folder.rstrip('/')}__commits"
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to folder/batch_id=<id>, replacing an earlier delivery."""
-    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch_id={batch_id}")
+    """Write one micro-batch's rows to a new attempt folder, then record the commit."""
+    import uuid
+    from datetime import datetime, timezone
+
+    attempt = "a" + uuid.uuid4().hex
+    df.write.parquet(f"{folder.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
+    spark = df.sparkSession
+    record = spark.createDataFrame([(batch_id, attempt, datetime.now(timezone.utc))],
+                                   "batch_id BIGINT, attempt STRING, committed_at TIMESTAMP")
+    record.write.mode("append").parquet(_commits_path(folder))
+
+
+def commits(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The last committed attempt per batch id, or None before the first commit."""
+    try:
+        c = spark.read.parquet(_commits_path(folder))
+    except Exception:
+        return None
+    return c.groupBy("batch_id").agg(F.max_by("attempt", "committed_at").alias("attempt"))
+
+
+def committed(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Rows of the committed attempts of every batch, with their batch_id; None if none."""
+    c = commits(spark, folder)
+    if c is None:
+        return None
+    data = spark.read.option("basePath", folder).parquet(folder)
+    # One commit row per micro-batch; adaptive execution broadcasts it while it is small.
+    return data.join(c, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
+def last_batch(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
+    """The greatest committed batch id (below `before`, if given)."""
+    c = commits(spark, folder)
+    if c is None:
+        return None
+    if before is not None:
+        c = c.filter(F.col("batch_id") < before)
+    return c.select(F.max("batch_id")).first()[0]

@@ -14,7 +14,7 @@ from verdictflow.plans.context import Tables
 from verdictflow.plans.results import attach_verdicts
 from verdictflow.operators.profiles import current_profiles
 from verdictflow.session import job_dir
-from verdictflow.streaming.common import run_to_end, stream_table, write_batch
+from verdictflow.streaming.common import committed, last_batch, run_to_end, stream_table, write_batch
 
 # Replies reach the log up to three weeks after generation; the watermark
 # waits longer than that, so no late reply is dropped from its hour.
@@ -51,7 +51,9 @@ def stream_hourly_reply_counts(spark: SparkSession, base: str, out_dir: str | No
 
 
 def hourly_counts_result(spark: SparkSession, updates: str) -> DataFrame:
-    u = spark.read.parquet(updates)
+    u = committed(spark, updates)
+    if u is None:
+        return spark.createDataFrame([], "window_start TIMESTAMP, model_name STRING, n_replies BIGINT")
     return u.groupBy("window_start", "model_name").agg(
         F.max_by("n_replies", "batch_id").cast("bigint").alias("n_replies"))
 
@@ -83,20 +85,15 @@ def stream_score_replies(spark: SparkSession, base: str, out_dir: str | None = N
         write_batch(live_metrics(spark, t, latest_dir), metrics_dir, batch_id)
 
     run_to_end(state.writeStream.outputMode("update").foreachBatch(sink), _folder(out_dir, "checkpoint"))
-    try:
-        snapshots = spark.read.parquet(metrics_dir)
-    except Exception:
+    last = last_batch(spark, metrics_dir)
+    if last is None:
         return live_metrics(spark, t, latest_dir)
-    last = snapshots.select(F.max("batch_id")).scalar()
-    return snapshots.filter(F.col("batch_id") == last).drop("batch_id")
+    return committed(spark, metrics_dir).filter(F.col("batch_id") == last).drop("batch_id")
 
 
 def live_metrics(spark: SparkSession, t: Tables, latest_dir: str) -> DataFrame:
     """Metrics of the newest stored reply per pair against the current profiles."""
-    try:
-        stored = spark.read.parquet(latest_dir)
-    except Exception:
-        stored = None
+    stored = committed(spark, latest_dir)
     cur = current_profiles(t.profiles)
     if stored is None:
         replies = spark.createDataFrame([], "profile_id BIGINT, model_name STRING, raw_output STRING, "
@@ -112,28 +109,28 @@ def live_metrics(spark: SparkSession, t: Tables, latest_dir: str) -> DataFrame:
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str, harmony: list[str]) -> None:
     """Upsert one batch of replies into the verdict table kept under out_dir.
 
-    Replies already seen (by reply_id) in earlier batches are ignored, so a
-    re-delivered batch changes nothing. The new replies are reduced per
-    (profile, model) and merged with the previous version of the table: the
-    newest reply wins and n_replies adds the new distinct replies. Each
-    batch writes a new version and then a commit record; readers use the
-    latest committed version, so a stop between the two is harmless.
+    Replies already seen (by reply_id) in earlier committed batches are
+    ignored, so a re-delivered batch changes nothing. The new replies are
+    reduced per (profile, model) and merged with the previous committed
+    version of the table: the newest reply wins and n_replies adds the new
+    distinct replies. Each batch writes a new version; its commit record is
+    written last, so a stop in between leaves the previous version current.
     """
-    seen_dir, table_dir, commits = (_folder(out_dir, n) for n in ("seen", "verdicts", "commits"))
+    seen_dir, table_dir = _folder(out_dir, "seen"), _folder(out_dir, "verdicts")
     b = batch.select("reply_id", "profile_id", "model_name", "generated_at", "raw_output").dropDuplicates(["reply_id"])
-    prev_id = last_commit(spark, commits, before=batch_id)
+    prev_id = last_batch(spark, table_dir, before=batch_id)
     if prev_id is not None:
-        seen = spark.read.parquet(seen_dir).filter(F.col("batch_id") <= prev_id).select("reply_id")
+        seen = committed(spark, seen_dir).filter(F.col("batch_id") <= prev_id).select("reply_id")
         b = b.join(seen, "reply_id", "left_anti")
     write_batch(b.select("reply_id", "profile_id", "model_name"), seen_dir, batch_id)
-    fresh = b.withColumn("raw_output", F.when(F.col("model_name").isin(harmony) if harmony else F.lit(False),
-                                              _cut("raw_output")).otherwise(F.col("raw_output")))
+    cut = F.col("model_name").isin(harmony) if harmony else F.lit(False)
+    fresh = b.withColumn("raw_output", F.when(cut, _cut("raw_output")).otherwise(F.col("raw_output")))
     upd = fresh.groupBy("profile_id", "model_name").agg(
         F.max(_latest_struct()).alias("r_new"), F.count(F.lit(1)).alias("n_new"))
     if prev_id is None:
         merged = upd.select("profile_id", "model_name", F.col("r_new").alias("r"), F.col("n_new").alias("n_replies"))
     else:
-        prev = spark.read.parquet(f"{table_dir}/batch_id={prev_id}")
+        prev = committed(spark, table_dir).filter(F.col("batch_id") == prev_id).drop("batch_id")
         j = prev.join(upd, ["profile_id", "model_name"], "full_outer")
         merged = j.select(
             "profile_id", "model_name",
@@ -142,7 +139,6 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: s
             (F.coalesce("n_replies", F.lit(0)) + F.coalesce("n_new", F.lit(0))).alias("n_replies"),
         )
     write_batch(merged, table_dir, batch_id)
-    write_batch(spark.createDataFrame([(batch_id,)], "committed BIGINT"), commits, batch_id)
 
 
 def _cut(col: str):
@@ -151,27 +147,18 @@ def _cut(col: str):
     return final_channel(col)
 
 
-def last_commit(spark: SparkSession, commits: str, before: int | None = None) -> int | None:
-    try:
-        c = spark.read.parquet(commits)
-    except Exception:
-        return None
-    if before is not None:
-        c = c.filter(F.col("batch_id") < before)
-    return c.select(F.max("batch_id")).first()[0]
-
-
 def verdict_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest committed version of the verdict table, with parsed verdict fields."""
     from verdictflow.functions.replies import verdict_field_list, verdict_field_text
 
     enable_verdict_parsing(spark)
-    last = last_commit(spark, _folder(out_dir, "commits"))
+    table_dir = _folder(out_dir, "verdicts")
+    last = last_batch(spark, table_dir)
     if last is None:
         return spark.createDataFrame([], "profile_id BIGINT, model_name STRING, reply_id BIGINT, "
                                          "generated_at TIMESTAMP, parsed BOOLEAN, quality STRING, "
                                          "tags ARRAY<STRING>, n_replies BIGINT")
-    v = spark.read.parquet(f"{_folder(out_dir, 'verdicts')}/batch_id={last}")
+    v = committed(spark, table_dir).filter(F.col("batch_id") == last)
     flat = v.select("profile_id", "model_name", "r.reply_id", "r.generated_at", "r.raw_output", "n_replies")
     parsed = with_verdict(flat, [])  # harmony replies were cut when merged
     return parsed.select(
