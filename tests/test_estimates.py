@@ -56,7 +56,7 @@ def test_bootstrap_intervals(spark, sf):
 
 
 def test_text_screener_quality(spark, sf, tmp_path):
-    trained = screener.train_text_screener(spark, sf, out_dir=str(tmp_path / "m")).collect()
+    trained = screener.train_text_screener(spark, sf, model_dir=str(tmp_path / "m")).collect()
     assert {r.Tag for r in trained} == {"personal_information", "sensitive_information",
                                         "inappropriate_information", "poor_grammar"}
     applied = {r.Tag: r for r in screener.apply_text_screener(spark, sf, model_dir=str(tmp_path / "m")).collect()}

@@ -39,8 +39,12 @@ def current_profiles(profiles: DataFrame, with_versions: bool = False) -> DataFr
 
 
 def distinct_versions(profiles: DataFrame) -> DataFrame:
-    """Collapse repeated rows: one row per (profile_id, updated_at)."""
-    return profiles.dropDuplicates(["profile_id", "updated_at"])
+    """Collapse repeated rows: one row per (profile_id, updated_at).
+
+    Rows equal in (profile_id, updated_at) are whole copies, so a plain
+    distinct (a hash aggregate on the row) keeps exactly one of each.
+    """
+    return profiles.distinct()
 
 
 def tag_present(profiles: DataFrame) -> list[str]:

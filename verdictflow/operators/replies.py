@@ -22,9 +22,19 @@ from verdictflow.functions.replies import (
 from verdictflow.functions.text import encode_label
 
 
-def distinct_replies(replies: DataFrame) -> DataFrame:
-    """One row per reply_id; rows equal in reply_id are copies of one log entry."""
-    return replies.dropDuplicates(["reply_id"])
+def distinct_replies(replies: DataFrame, *cols: str) -> DataFrame:
+    """One row per reply_id, with the columns `cols` (reply_id included).
+
+    Rows equal in reply_id are whole copies of one log entry, so a distinct
+    over the needed columns is the same as keeping one row per reply_id. It
+    plans as a hash aggregate on the columns themselves, deduplicating inside
+    each map task before the shuffle, rather than a sort-based aggregate
+    carrying text in its buffers.
+    """
+    cols = cols or tuple(replies.columns)
+    if "reply_id" not in cols:
+        cols = ("reply_id", *cols)
+    return replies.select(*cols).distinct()
 
 
 def _latest_key(*payload: str):
@@ -63,7 +73,7 @@ def verdict_columns(replies: DataFrame, harmony_models: list[str]) -> DataFrame:
     parsed tells whether a verdict object was found; quality and reasoning are
     text, tags and improvement_points arrays (empty when absent or unparsed).
     """
-    base = distinct_replies(replies).select("reply_id", "model_name", "raw_output")
+    base = distinct_replies(replies, "reply_id", "model_name", "raw_output")
     v = with_verdict(base, harmony_models)
     return v.select(
         "reply_id", "model_name", "raw_output",
@@ -77,7 +87,7 @@ def verdict_columns(replies: DataFrame, harmony_models: list[str]) -> DataFrame:
 
 def extract_json(replies: DataFrame, harmony_models: list[str]) -> DataFrame:
     """One row per distinct reply: whether a verdict object was recovered and its sorted keys."""
-    base = distinct_replies(replies).select("reply_id", "model_name", "raw_output")
+    base = distinct_replies(replies, "reply_id", "model_name", "raw_output")
     v = with_verdict(base, harmony_models)
     return v.select(
         "reply_id",
@@ -90,14 +100,14 @@ def final_channel_replies(replies: DataFrame, harmony_models: list[str]) -> Data
     """Harmony replies cut to their final channel, one row per distinct reply."""
     from verdictflow.functions.replies import final_channel
 
-    base = distinct_replies(replies.filter(F.col("model_name").isin(harmony_models)))
+    base = distinct_replies(replies.filter(F.col("model_name").isin(harmony_models)),
+                            "reply_id", "model_name", "raw_output")
     return base.select("reply_id", "model_name", final_channel("raw_output").alias("final"))
 
 
 def parse_failure_rates(replies: DataFrame, harmony_models: list[str]) -> DataFrame:
     """Per model: replies, null or empty ones, unparsed ones, parsed ones lacking quality."""
-    v = with_verdict(distinct_replies(replies).select("reply_id", "model_name", "raw_output"),
-                     harmony_models)
+    v = with_verdict(distinct_replies(replies, "reply_id", "model_name", "raw_output"), harmony_models)
     parsed = F.col("_verdict").isNotNull()
     quality = verdict_field_text("_verdict", "quality")
     raw = F.col("raw_output")
@@ -153,7 +163,7 @@ def duplicate_reply_audit(replies: DataFrame) -> DataFrame:
 def late_reply_audit(replies: DataFrame, late_after_s: int = 3600) -> DataFrame:
     """Per model: distinct replies, how many reached the log over an hour late, the largest lag."""
     lag_us = F.unix_micros("logged_at") - F.unix_micros("generated_at")
-    d = distinct_replies(replies.select("reply_id", "model_name", "generated_at", "logged_at"))
+    d = distinct_replies(replies, "reply_id", "model_name", "generated_at", "logged_at")
     return d.groupBy("model_name").agg(
         F.count(F.lit(1)).alias("n_replies"),
         F.count_if(lag_us > late_after_s * 1_000_000).alias("n_late"),
@@ -163,8 +173,8 @@ def late_reply_audit(replies: DataFrame, late_after_s: int = 3600) -> DataFrame:
 
 def run_throughput(replies: DataFrame) -> DataFrame:
     """Per (run, model): volume, retries, time span, generated tokens and mean latency."""
-    d = distinct_replies(replies.select(
-        "reply_id", "run_id", "model_name", "attempt", "generated_at", "new_tokens", "latency_ms"))
+    d = distinct_replies(replies, "reply_id", "run_id", "model_name", "attempt", "generated_at",
+                         "new_tokens", "latency_ms")
     return d.groupBy("run_id", "model_name").agg(
         F.count(F.lit(1)).alias("n_replies"),
         F.count_if(F.col("attempt") > 1).alias("n_retries"),
@@ -181,7 +191,7 @@ def canary_drift(replies: DataFrame, harmony_models: list[str], share: float = 0
     Canary profiles hold more than `share` of all distinct replies. The total
     is a scalar subquery evaluated inside the plan, not a driver round trip.
     """
-    d = distinct_replies(replies.select("reply_id", "run_id", "model_name", "profile_id", "raw_output"))
+    d = distinct_replies(replies, "reply_id", "run_id", "model_name", "profile_id", "raw_output")
     total = d.select(F.count(F.lit(1))).scalar()
     canaries = (
         d.groupBy("profile_id").agg(F.count(F.lit(1)).alias("_n"))

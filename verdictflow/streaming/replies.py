@@ -117,7 +117,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: s
     written last, so a stop in between leaves the previous version current.
     """
     seen_dir, table_dir = _folder(out_dir, "seen"), _folder(out_dir, "verdicts")
-    b = batch.select("reply_id", "profile_id", "model_name", "generated_at", "raw_output").dropDuplicates(["reply_id"])
+    # Rows equal in reply_id are whole copies: a distinct keeps one of each.
+    b = batch.select("reply_id", "profile_id", "model_name", "generated_at", "raw_output").distinct()
     prev_id = last_batch(spark, table_dir, before=batch_id)
     if prev_id is not None:
         seen = committed(spark, seen_dir).filter(F.col("batch_id") <= prev_id).select("reply_id")
