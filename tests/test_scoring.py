@@ -196,3 +196,30 @@ def test_overall_kappa_matches_oracle(spark, sf):
     for m in want:
         assert got[m][0] == want[m][0]
         assert got[m][1] == pytest.approx(want[m][1]) and got[m][2] == pytest.approx(want[m][2])
+
+
+def test_metrics_by_run_matches_oracle(spark, sf):
+    p, r, s, _ = _tables(sf)
+    cur = brute.current_profiles(p).set_index("profile_id")
+    models = brute.enabled(s)
+    r = r.drop_duplicates("reply_id").sort_values(["profile_id", "model_name", "run_id", "generated_at", "reply_id"])
+    newest = r.groupby(["profile_id", "model_name", "run_id"], as_index=False).tail(1)
+    want = []
+    for m in models:
+        mine = newest[(newest.model_name == m["name"]) & newest.profile_id.isin(cur.index)]
+        for run, part in mine.groupby("run_id"):
+            rows = cur.loc[part.profile_id].reset_index()
+            qs, ts = [], []
+            for raw in part.raw_output:
+                raw = None if raw is None or (isinstance(raw, float) and pd.isna(raw)) else raw
+                text = brute.final_channel(raw) if m["harmony"] else raw
+                q, _, t, _ = brute.verdict_fields(brute.parse_verdict(text))
+                qs.append(q)
+                ts.append(t)
+            rows[f"{m['name']}_quality"], rows[f"{m['name']}_tags"] = qs, ts
+            w = brute.compare(rows, [m["name"]])
+            w["run_id"] = run
+            want.append(w)
+    want = pd.concat(want).sort_values(["run_id", "Model", "Tag"]).reset_index(drop=True)
+    got = scoring.metrics_by_run(spark, sf).toPandas().sort_values(["run_id", "Model", "Tag"]).reset_index(drop=True)
+    pd.testing.assert_frame_equal(got[want.columns], want, check_dtype=False)

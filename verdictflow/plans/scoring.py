@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verdictflow.config import TAGS
+from verdictflow.functions.replies import verdict_field_list, verdict_field_text
 from verdictflow.functions.text import char_length, encode_label
 from verdictflow.operators.scoring import (
     METRIC_COLUMNS,
@@ -218,6 +219,50 @@ def overall_kappa(spark: SparkSession, base: str) -> DataFrame:
     return c.select("Model", "n_pairs", po.alias("Accuracy"), kappa.alias("kappa"))
 
 
+def metrics_by_run(spark: SparkSession, base: str) -> DataFrame:
+    """compare_models per judging run: each enabled model scored on the profiles it judged in a run.
+
+    Within a run a profile may have several attempts; the newest counts. Only
+    current profiles judged in the run are counted, so runs of different
+    sizes are comparable; a drop in one run points at that run's prompt,
+    weights or settings.
+    """
+    from verdictflow.functions import sql
+    from verdictflow.operators.profiles import current_profiles
+
+    t = Tables(spark, base)
+    names = t.enabled_names
+    if not names:
+        return empty_metrics(spark, [("run_id", "STRING")])
+    newest = (
+        t.replies.filter(F.col("model_name").isin(names))
+        .groupBy("profile_id", "model_name", "run_id")
+        .agg(F.max(F.struct("generated_at", "reply_id", "raw_output")).alias("_r"))
+        .select("profile_id", "model_name", "run_id", F.col("_r.raw_output").alias("raw_output"))
+    )
+    harmony = [m for m in t.harmony if m in names]
+    cut = F.when(F.col("model_name").isin(harmony), F.expr(sql.final_channel("raw_output"))) \
+        if harmony else None
+    if cut is not None:
+        newest = newest.withColumn("raw_output", cut.otherwise(F.col("raw_output")))
+    from verdictflow.functions.replies import with_parsed_verdicts
+
+    parsed = with_parsed_verdicts(newest, [("raw_output", "_v")])
+    verdicts = parsed.select("profile_id", "model_name", "run_id",
+                             verdict_field_text("_v", "quality").alias("quality"),
+                             verdict_field_list("_v", "tags").alias("tags"))
+    cur = current_profiles(t.profiles)
+    joined = verdicts.join(cur, "profile_id", "inner")
+    tags = [x for x in TAGS if x in cur.columns]
+    long = joined.select(
+        "run_id", F.col("model_name").alias("Model"),
+        F.expr(sql.encode("Human_flag")).alias("y_overall"), F.expr(sql.encode("quality")).alias("p_overall"),
+        *[F.expr(f"CAST(coalesce({sql.ident(x)}, 0) AS INT)").alias(f"y_{x}") for x in tags],
+        *[F.expr(sql.predicted("tags", x)).alias(f"p_{x}") for x in tags],
+    )
+    return compare(long, ["run_id", "Model"]).select("Model", "Tag", *METRIC_COLUMNS, "run_id")
+
+
 def metrics_report(spark: SparkSession, base: str) -> DataFrame:
     """The metrics as a report: Tag first, ratios as two-decimal text, Model last."""
     m = compare_models(spark, base)
