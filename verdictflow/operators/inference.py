@@ -185,8 +185,14 @@ class TransformersBackend:
             raise RuntimeError("the transformers backend needs the transformers package") from e
         options = {"device_map": spec.device_map or "auto", "torch_dtype": spec.torch_dtype or "auto",
                    **self.pipeline_options}
-        if spec.quantization and spec.quantization != "none":
-            options.setdefault("model_kwargs", {})["quantization"] = spec.quantization
+        quant = (spec.quantization or "none").lower()
+        if quant in ("4bit", "8bit"):
+            from transformers import BitsAndBytesConfig
+
+            cfg = BitsAndBytesConfig(load_in_4bit=quant == "4bit", load_in_8bit=quant == "8bit")
+            options.setdefault("model_kwargs", {})["quantization_config"] = cfg
+        elif quant != "none":
+            raise ValueError(f"model {spec.name}: quantization {spec.quantization!r} is not supported")
         pipe = pipeline("text-generation", model=spec.model_id, token=os.environ.get(self.token_env), **options)
         tok = pipe.tokenizer
         if tok.pad_token_id is None:

@@ -9,6 +9,7 @@ from verdictflow.config import TAGS
 from verdictflow.functions.sql import DUCKDB_CURRENT, duckdb_encode, duckdb_metrics
 from verdictflow.functions.text import encode_label
 from verdictflow.operators import screening as ops
+from verdictflow.operators.partitioning import spread_for_cpu
 from verdictflow.operators.profiles import current_profiles
 from verdictflow.operators.scoring import compare, empty_metrics, long_frame, results_long, truth
 from verdictflow.plans.context import Tables
@@ -159,7 +160,7 @@ def documents_as_profiles(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def score_rule_screen_documents(spark: SparkSession, base: str) -> DataFrame:
     """Screen labelled documents with three fixed patterns and score them as model 'rules'."""
-    docs = tables.read_table(spark, base, "documents")
+    docs = spread_for_cpu(tables.read_table(spark, base, "documents").select("doc_id", "text"))
     labels = tables.read_table(spark, base, "labels")
     prof = documents_as_profiles(docs, labels)
     text = F.coalesce(F.col("about_me"), F.lit(""))
