@@ -43,12 +43,14 @@ def test_results_independent_of_partition_count(spark, sf):
 class CountingBackend(StandInBackend):
     """The stand-in model, counting every prompt it is asked about in an accumulator.
 
-    Its cache key is per deserialized instance, so every task builds its own
-    generator around the accumulator copy that task reports back.
+    Its cache key is new on every lookup (one per task), so every task builds
+    its own generator around the accumulator copy that task reports back.
     """
 
     def key(self):
-        return ("counting", id(self))
+        import uuid
+
+        return ("counting", uuid.uuid4().hex)
 
     def __init__(self, accumulator):
         super().__init__(fail_every=0)

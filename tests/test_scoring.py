@@ -223,3 +223,18 @@ def test_metrics_by_run_matches_oracle(spark, sf):
     want = pd.concat(want).sort_values(["run_id", "Model", "Tag"]).reset_index(drop=True)
     got = scoring.metrics_by_run(spark, sf).toPandas().sort_values(["run_id", "Model", "Tag"]).reset_index(drop=True)
     pd.testing.assert_frame_equal(got[want.columns], want, check_dtype=False)
+
+
+def test_tag_confusion_matches_oracle(spark, sf):
+    res, models = _oracle(sf)
+    want = {}
+    for _, row in res.iterrows():
+        human = [t for t in brute.TAGS if row[t] == 1]
+        for m in models:
+            given = sorted(set("(none)" if x is None else x for x in row[f"{m}_tags"])) or ["(none)"]
+            for h in human:
+                for g in given:
+                    key = (m, h, g)
+                    want[key] = want.get(key, 0) + 1
+    got = {(r.Model, r.human_tag, r.predicted_tag): r.n_profiles for r in scoring.tag_confusion(spark, sf).collect()}
+    assert got == want

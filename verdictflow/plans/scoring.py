@@ -263,6 +263,40 @@ def metrics_by_run(spark: SparkSession, base: str) -> DataFrame:
     return compare(long, ["run_id", "Model"]).select("Model", "Tag", *METRIC_COLUMNS, "run_id")
 
 
+NO_TAG = "(none)"
+
+
+def tag_confusion(spark: SparkSession, base: str) -> DataFrame:
+    """Per enabled model: for profiles a human flagged with a tag, which tag names the model gave.
+
+    One row per (Model, human_tag, predicted_tag) with the number of current
+    profiles; predicted_tag is any name the model emitted (long names, short
+    aliases, unknown names) or '(none)' when it gave no tag. Exposes name
+    mismatches between prompts and the scorer, and which issues a model
+    confuses. Pairs come from one row's bounded lists (four human tags times
+    the model's tags), never from pairing rows.
+    """
+    from verdictflow.functions import sql
+
+    t = Tables(spark, base)
+    res = results_table(t.profiles, t.replies, t.specs)
+    models = [m for m in t.enabled_names if f"{m}_tags" in res.columns]
+    tags = [x for x in TAGS if x in res.columns]
+    if not models or not tags:
+        return spark.createDataFrame([], "Model STRING, human_tag STRING, predicted_tag STRING, n_profiles BIGINT")
+    per_model = F.expr("array(" + ", ".join(
+        f"named_struct('Model', {sql.lit(m)}, 'tags', {sql.ident(m + '_tags')})" for m in models) + ")")
+    human = F.expr("filter(array(" + ", ".join(
+        f"CASE WHEN {sql.ident(x)} = 1 THEN {sql.lit(x)} END" for x in tags) + "), x -> x IS NOT NULL)")
+    rows = res.select(human.alias("_human"), F.inline(per_model))
+    pairs = rows.select("Model", F.explode("_human").alias("human_tag"),
+                        F.explode_outer(F.array_distinct("tags")).alias("predicted_tag"))
+    return (
+        pairs.withColumn("predicted_tag", F.coalesce("predicted_tag", F.lit(NO_TAG)))
+        .groupBy("Model", "human_tag", "predicted_tag").agg(F.count(F.lit(1)).alias("n_profiles"))
+    )
+
+
 def metrics_report(spark: SparkSession, base: str) -> DataFrame:
     """The metrics as a report: Tag first, ratios as two-decimal text, Model last."""
     m = compare_models(spark, base)
