@@ -66,3 +66,50 @@ def test_stream_screen_one_row_per_version_and_restart(spark, sf, tmp_path):
     assert got.count() == versions.count() == got.select("profile_id", "updated_at").distinct().count()
     again = sp.stream_rule_screen_profiles(spark, sf, out_dir=out)
     assert again.count() == got.count()
+
+
+def _split_log(sf, folder, parts):
+    """Copy the small tables and split the reply log, in arrival order, into `parts` files."""
+    import os
+    import shutil
+
+    import pandas as pd
+
+    os.makedirs(folder, exist_ok=True)
+    for name in ("profiles", "model_specs", "tag_aliases", "screen_rules"):
+        shutil.copy(os.path.join(sf, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    log = pd.read_parquet(os.path.join(sf, "model_replies.parquet")).sort_values("logged_at")
+    os.makedirs(os.path.join(folder, "model_replies.parquet"), exist_ok=True)
+    size = -(-len(log) // parts)
+    return [log.iloc[i * size:(i + 1) * size] for i in range(parts)]
+
+
+def _add_files(folder, chunks, start):
+    import os
+
+    for i, chunk in enumerate(chunks, start=start):
+        chunk.to_parquet(os.path.join(folder, "model_replies.parquet", f"part-{i:03d}.parquet"), index=False)
+
+
+def test_many_batches_with_a_restart_equal_batch(spark, sf, tmp_path):
+    base = str(tmp_path / "tables")
+    chunks = _split_log(sf, base, 5)
+    out_score, out_hourly, out_merge = (str(tmp_path / n) for n in ("score", "hourly", "merge"))
+    _add_files(base, chunks[:2], 0)
+    sr.stream_score_replies(spark, base, out_dir=out_score, max_files=1)
+    sr.stream_hourly_reply_counts(spark, base, out_dir=out_hourly, max_files=1)
+    sr.merge_replies_into_verdicts(spark, base, out_dir=out_merge, max_files=1)
+    # The streams stop; more of the log arrives; the same streams start again from their checkpoints.
+    _add_files(base, chunks[2:], 2)
+    live = sr.stream_score_replies(spark, base, out_dir=out_score, max_files=1)
+    hourly = sr.stream_hourly_reply_counts(spark, base, out_dir=out_hourly, max_files=1)
+    merged = sr.merge_replies_into_verdicts(spark, base, out_dir=out_merge, max_files=1)
+    assert _rows(live) == _rows(scoring.compare_models(spark, sf))
+    r = Tables(spark, sf).replies.dropDuplicates(["reply_id"])
+    want = r.groupBy(F.window("generated_at", "1 hour").start.alias("window_start"), "model_name").agg(
+        F.count(F.lit(1)).alias("n_replies"))
+    assert _rows(hourly) == _rows(want, hourly.columns)
+    once = str(tmp_path / "once")
+    t = Tables(spark, sf)
+    sr.merge_batch(spark, t.replies, 0, once, t.harmony)
+    assert _rows(merged) == _rows(sr.verdict_table(spark, once))

@@ -30,12 +30,14 @@ def new_versions(profiles: DataFrame) -> DataFrame:
     return profiles.dropDuplicates(["profile_id", "updated_at"])
 
 
-def stream_rule_screen_profiles(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+def stream_rule_screen_profiles(spark: SparkSession, base: str, out_dir: str | None = None,
+                                max_files: int | None = None) -> DataFrame:
     """Screen profile versions as they arrive with the rule lexicon; append verdicts to a sink."""
     out_dir = out_dir or job_dir(spark, "stream-screen")
     t = Tables(spark, base)
     rules = S.load_rules(t.screen_rules)
-    versions = new_versions(stream_table(spark, base, "profiles").select("profile_id", "updated_at", "about_me"))
+    versions = new_versions(stream_table(spark, base, "profiles", max_files=max_files)
+                            .select("profile_id", "updated_at", "about_me"))
     screened = S.rule_screen(versions, rules, keep=["profile_id", "updated_at"])
     sink = _folder(out_dir, "screened")
     run_to_end(screened.writeStream.format("parquet").option("path", sink).outputMode("append"),

@@ -32,7 +32,8 @@ def hourly_reply_counts(replies: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_replies"))
 
 
-def stream_hourly_reply_counts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+def stream_hourly_reply_counts(spark: SparkSession, base: str, out_dir: str | None = None,
+                               max_files: int | None = None) -> DataFrame:
     """Count replies per model per hour of generation on the reply stream, late rows included.
 
     Each micro-batch writes the windows it updated; a window's current count
@@ -40,7 +41,7 @@ def stream_hourly_reply_counts(spark: SparkSession, base: str, out_dir: str | No
     """
     out_dir = out_dir or job_dir(spark, "hourly-counts")
     updates = _folder(out_dir, "updates")
-    counts = hourly_reply_counts(stream_table(spark, base, "model_replies"))
+    counts = hourly_reply_counts(stream_table(spark, base, "model_replies", max_files=max_files))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select(F.col("w.start").alias("window_start"), "model_name", "n_replies"),
@@ -62,7 +63,8 @@ def _latest_struct():
     return F.struct(F.col("generated_at"), F.col("reply_id"), F.col("raw_output"))
 
 
-def stream_score_replies(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+def stream_score_replies(spark: SparkSession, base: str, out_dir: str | None = None,
+                         max_files: int | None = None) -> DataFrame:
     """Keep per-model metrics current while replies stream in.
 
     A streaming aggregate keeps the newest reply per (profile, model) in
@@ -77,7 +79,8 @@ def stream_score_replies(spark: SparkSession, base: str, out_dir: str | None = N
     latest_dir, metrics_dir = _folder(out_dir, "latest"), _folder(out_dir, "metrics")
     t = Tables(spark, base)
     enabled = t.enabled_names
-    src = stream_table(spark, base, "model_replies").filter(F.col("model_name").isin(enabled))
+    src = stream_table(spark, base, "model_replies", max_files=max_files).filter(
+        F.col("model_name").isin(enabled))
     state = src.groupBy("profile_id", "model_name").agg(F.max(_latest_struct()).alias("r"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
