@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from verdictflow.sources import sinks

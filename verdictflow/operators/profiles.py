@@ -18,21 +18,24 @@ def current_profiles(profiles: DataFrame, with_versions: bool = False) -> DataFr
     """One row per profile_id: the version with the latest updated_at.
 
     Rows equal in (profile_id, updated_at) are copies, so the pick is well
-    defined. Profiles are hash-partitioned on profile_id into the configured
-    shuffle width before the aggregate. The texts are small in bytes but
-    costly per row downstream (regular expressions, JSON, prompts), so the
-    partition count is fixed explicitly rather than left to adaptive
-    coalescing by bytes, which would squeeze the text work into a few tasks.
-    Joins on profile_id downstream reuse this partitioning. No profile_id
-    is hot in this table (versions per profile are few), so nothing is
-    lost by skipping map-side pre-aggregation.
+    defined. Profiles are hash-partitioned on profile_id before the
+    aggregate, into a count set from the input's size (about 32 MB of text
+    per task, at least one task per core, at most the configured shuffle
+    width). The texts are small in bytes but costly per row downstream
+    (regular expressions, JSON, prompts), so the count is fixed explicitly
+    rather than left to adaptive coalescing by bytes, which would squeeze the
+    text work into a few tasks. No profile_id is hot in this table (versions
+    per profile are few), so nothing is lost by skipping map-side
+    pre-aggregation.
     With `with_versions`, n_versions counts the distinct updated_at values.
     """
     cols = profiles.columns
     aggs = [F.max_by(F.struct(*cols), F.col("updated_at")).alias("_row")]
     if with_versions:
         aggs.append(F.count_distinct("updated_at").alias("n_versions"))
-    spread = profiles.repartition(shuffle_width(profiles.sparkSession), "profile_id")
+    from verdictflow.operators.partitioning import text_partitions
+
+    spread = profiles.repartition(text_partitions(profiles), "profile_id")
     out = spread.groupBy("profile_id").agg(*aggs)
     extra = ["n_versions"] if with_versions else []
     return out.select(*[F.col("_row")[c].alias(c) for c in cols], *extra)

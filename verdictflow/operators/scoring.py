@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdictflow.config import TAGS
-from verdictflow.functions.text import encode_label
 
 OVERALL = "overall"
 METRIC_COLUMNS = ("Precision", "Recall", "F1_Score", "Support", "TP", "FP", "FN", "Accuracy")

@@ -10,7 +10,7 @@ from verdictflow.functions.sql import DUCKDB_CURRENT, DUCKDB_WS, duckdb_encode
 from verdictflow.functions.text import char_length
 from verdictflow.operators import profiles as ops
 from verdictflow.plans.context import Tables
-from verdictflow.session import job_dir, run_folder
+from verdictflow.session import run_folder
 
 
 def current_profiles(spark: SparkSession, base: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from verdictflow.config import TAGS
 from verdictflow.functions.replies import verdict_field_list, verdict_field_text
-from verdictflow.functions.text import char_length, encode_label
+from verdictflow.functions.text import char_length
 from verdictflow.operators.scoring import (
     METRIC_COLUMNS,
     OVERALL,
@@ -30,7 +30,7 @@ from verdictflow.operators.scoring import (
 )
 from verdictflow.plans.context import Tables
 from verdictflow.plans.results import results_table
-from verdictflow.session import job_dir, run_folder, ship_package
+from verdictflow.session import run_folder, ship_package
 from verdictflow.sources import sinks
 
 LENGTH_BANDS = ((0, 199, "0-199"), (200, 999, "200-999"), (1000, 4999, "1000-4999"), (5000, None, "5000+"))

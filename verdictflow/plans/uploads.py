@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from verdictflow.config import TAGS
 from verdictflow.plans.context import Tables
-from verdictflow.session import job_dir, run_folder
+from verdictflow.session import run_folder
 from verdictflow.sources import uploads as U
 
 
