@@ -238,3 +238,48 @@ def test_tag_confusion_matches_oracle(spark, sf):
                     want[key] = want.get(key, 0) + 1
     got = {(r.Model, r.human_tag, r.predicted_tag): r.n_profiles for r in scoring.tag_confusion(spark, sf).collect()}
     assert got == want
+
+
+def test_results_table_matches_oracle(spark, sf):
+    res, models = _oracle(sf)
+    want = {row.profile_id: row for _, row in res.iterrows()}
+    got = scoring.results(spark, sf).collect()
+    assert len(got) == len(want)
+    for r in got:
+        w = want[r.profile_id]
+        assert r.about_me == (None if pd.isna(w.about_me) else w.about_me)
+        for m in models:
+            assert r[f"{m}_raw_output"] == w[f"{m}_raw_output"], (r.profile_id, m)
+            assert r[f"{m}_quality"] == w[f"{m}_quality"] and r[f"{m}_reasoning"] == w[f"{m}_reasoning"]
+            assert list(r[f"{m}_tags"]) == w[f"{m}_tags"]
+            assert list(r[f"{m}_improvement_points"]) == w[f"{m}_improvement_points"]
+
+
+def test_write_results_round_trip_matches_oracle(spark, sf, tmp_path):
+    import json
+
+    res, models = _oracle(sf)
+    want = {row.profile_id: row for _, row in res.iterrows()}
+    back = scoring.write_results(spark, sf, out_dir=str(tmp_path / "w")).collect()
+    assert len(back) == len(want)
+    for r in back:
+        w = want[r.profile_id]
+        assert (r.about_me or "") == (w.about_me if isinstance(w.about_me, str) else "")
+        for m in models:
+            assert json.loads(r[f"{m}_tags"]) == w[f"{m}_tags"]
+            assert json.loads(r[f"{m}_improvement_points"]) == w[f"{m}_improvement_points"]
+
+
+def test_rule_vs_model_agreement_matches_oracle(spark, sf):
+    from tests.compare import duck
+    from verdictflow.plans import screening
+
+    res, models = _oracle(sf)
+    flags = duck(sf).sql(screening.RULE_SCREEN_PROFILES_SQL).fetchdf().set_index("profile_id")
+    swapped = res.copy()
+    for t in brute.TAGS:
+        swapped[t] = [int(bool(flags.loc[pid, t])) for pid in res.profile_id]
+    swapped["Human_flag"] = [flags.loc[pid, "quality"] for pid in res.profile_id]
+    want = _key(brute.compare(swapped, models))
+    got = _key(screening.rule_vs_model_agreement(spark, sf).toPandas())
+    pd.testing.assert_frame_equal(got, want, check_dtype=False)
