@@ -112,3 +112,36 @@ def test_many_batches_with_a_restart_equal_batch(spark, sf, tmp_path):
     t = Tables(spark, sf)
     sr.merge_batch(spark, t.replies, 0, once, t.harmony)
     assert _rows(merged) == _rows(sr.verdict_table(spark, once))
+
+
+def test_profile_stream_dedups_across_batches_and_restart(spark, sf, tmp_path):
+    import os
+    import shutil
+
+    import pandas as pd
+
+    base = str(tmp_path / "tables")
+    os.makedirs(os.path.join(base, "profiles.parquet"))
+    for name in ("model_specs", "tag_aliases", "screen_rules"):
+        shutil.copy(os.path.join(sf, f"{name}.parquet"), os.path.join(base, f"{name}.parquet"))
+    p = pd.read_parquet(os.path.join(sf, "profiles.parquet")).sort_values("updated_at")
+    # Every file also repeats some rows of the previous one, so copies arrive in later batches.
+    chunks = [p.iloc[i:i + 120] for i in range(0, len(p), 100)]
+
+    def add(start, stop):
+        for i in range(start, stop):
+            chunks[i].to_parquet(os.path.join(base, "profiles.parquet", f"part-{i:03d}.parquet"), index=False)
+
+    out = str(tmp_path / "screen")
+    add(0, 2)
+    sp.stream_rule_screen_profiles(spark, base, out_dir=out, max_files=1)
+    add(2, len(chunks))
+    got = sp.stream_rule_screen_profiles(spark, base, out_dir=out, max_files=1)
+    versions = p[["profile_id", "updated_at"]].drop_duplicates()
+    assert got.count() == len(versions)
+    assert got.select("profile_id", "updated_at").distinct().count() == len(versions)
+    from verdictflow.operators import screening as S
+
+    rules = S.load_rules(Tables(spark, sf).screen_rules)
+    want = S.rule_screen(Tables(spark, sf).profiles.distinct(), rules, keep=["profile_id", "updated_at"])
+    assert _rows(got) == _rows(want, got.columns)
