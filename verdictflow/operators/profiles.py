@@ -9,11 +9,6 @@ from verdictflow.config import TAGS
 from verdictflow.functions.text import encode_label, is_blank
 
 
-def shuffle_width(spark) -> int:
-    """The configured number of shuffle partitions (the job's chosen parallelism)."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def current_profiles(profiles: DataFrame, with_versions: bool = False) -> DataFrame:
     """One row per profile_id: the version with the latest updated_at.
 

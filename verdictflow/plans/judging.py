@@ -8,6 +8,7 @@ asks a model again.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -125,13 +126,14 @@ def judge(spark: SparkSession, profiles: DataFrame, specs: list[ModelSpec], back
     never changes. Replies are stored under out_dir/replies/model_name=<m>.
     """
     folder = f"{out_dir.rstrip('/')}/replies"
-    for s in specs:
-        generate_replies(profiles, s, backend).write.mode("overwrite").parquet(f"{folder}/model_name={s.name}")
+    for spec in specs:
+        generate_replies(profiles, spec, backend).write.parquet(f"{folder}/model_name={spec.name}")
     if not specs:
         return profiles
     stored = spark.read.parquet(folder)
-    return attach_verdicts(profiles, _as_log(stored), [ModelSpec(**{**s.__dict__, "enabled": True}) for s in specs]) \
-        .drop(*[f"_{c}{i}" for i in range(len(specs)) for c in ("generated_at", "reply_id")])
+    judged = attach_verdicts(profiles, _as_log(stored), [replace(spec, enabled=True) for spec in specs])
+    hidden = [f"_{c}{i}" for i in range(len(specs)) for c in ("generated_at", "reply_id")]
+    return judged.drop(*hidden)
 
 
 def judge_one_model(spark: SparkSession, base: str, model: str | None = None, backend=None) -> DataFrame:

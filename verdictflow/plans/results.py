@@ -24,7 +24,6 @@ from verdictflow.functions.replies import (
 )
 from verdictflow.operators.profiles import current_profiles
 
-VERDICT_SUFFIXES = ("raw_output", "quality", "reasoning", "tags", "improvement_points")
 
 
 def latest_by_profile(replies: DataFrame, models: list[str], extra: tuple[str, ...] = ()) -> DataFrame:
@@ -89,7 +88,3 @@ def results_table(profiles: DataFrame, replies: DataFrame, specs: list[ModelSpec
     if not keep_reply_meta:
         out = out.drop(*[c for c in out.columns if c.startswith("_generated_at") or c.startswith("_reply_id")])
     return out
-
-
-def verdict_column_names(model: str) -> list[str]:
-    return [f"{model}_{s}" for s in VERDICT_SUFFIXES]
