@@ -283,3 +283,34 @@ def test_rule_vs_model_agreement_matches_oracle(spark, sf):
     want = _key(brute.compare(swapped, models))
     got = _key(screening.rule_vs_model_agreement(spark, sf).toPandas())
     pd.testing.assert_frame_equal(got, want, check_dtype=False)
+
+
+def test_weekly_overall_metrics_matches_oracle(spark, sf):
+    import datetime as dt
+
+    p, r, s, _ = _tables(sf)
+    res = brute.results(p, r, s)
+    latest = brute.latest_replies(r).set_index(["profile_id", "model_name"])
+    cells = {}
+    for _, row in res.iterrows():
+        for m in (x["name"] for x in brute.enabled(s)):
+            if (row.profile_id, m) not in latest.index:
+                continue
+            y, q = brute.encode(row["Human_flag"]), brute.encode(row[f"{m}_quality"])
+            if y == -1 or q == -1:
+                continue
+            ts = pd.Timestamp(latest.loc[(row.profile_id, m), "generated_at"]).tz_convert("UTC").tz_localize(None)
+            day = ts.normalize()
+            week = (day - dt.timedelta(days=day.weekday())).to_pydatetime()
+            c = cells.setdefault((week, m), [0, 0, 0, 0])
+            c[{(1, 1): 0, (0, 1): 1, (1, 0): 2, (0, 0): 3}[(y, q)]] += 1
+    want = {}
+    for key, (tp, fp, fn, tn) in cells.items():
+        pr, rc, f1, acc = brute.metrics(tp, fp, fn, tn)
+        want[key] = (pr, rc, f1, tp + fp + fn + tn, tp, fp, fn, acc)
+    got = {(r.week_start, r.Model): (r.Precision, r.Recall, r.F1_Score, r.Support, r.TP, r.FP, r.FN, r.Accuracy)
+           for r in scoring.weekly_overall_metrics(spark, sf).collect()}
+    assert set(got) == set(want)
+    for k in want:
+        assert got[k][3:7] == want[k][3:7]
+        assert got[k][:3] == pytest.approx(want[k][:3]) and got[k][7] == pytest.approx(want[k][7])
