@@ -37,6 +37,8 @@ LENGTH_BANDS = ((0, 199, "0-199"), (200, 999, "200-999"), (1000, 4999, "1000-499
 
 
 def results(spark: SparkSession, base: str, keep_reply_meta: bool = False) -> DataFrame:
+    """The wide results table (current profiles with each enabled model's newest verdict),
+    without storing or exporting it."""
     t = Tables(spark, base)
     return results_table(t.profiles, t.replies, t.specs, keep_reply_meta=keep_reply_meta)
 
