@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from verdictflow.plans import replies, scoring, screener
+from verdictflow.plans import replies, scoring, screener, screening
 from verdictflow.plans.context import Tables
 
 
@@ -60,6 +60,13 @@ def test_text_screener_quality(spark, sf, tmp_path):
     assert {r.Tag for r in trained} == {"personal_information", "sensitive_information",
                                         "inappropriate_information", "poor_grammar"}
     applied = {r.Tag: r for r in screener.apply_text_screener(spark, sf, model_dir=str(tmp_path / "m")).collect()}
+    split = {r.Tag: r for r in screener.screener_vs_rules(spark, sf, model_dir=str(tmp_path / "m")).collect()}
+    n_current = scoring.results(spark, sf).count()
+    rule_rows = {r.profile_id: r for r in screening.rule_screen_profiles(spark, sf).collect()}
+    for tag, r in split.items():
+        assert r.n_both + r.n_rules_only + r.n_screener_only + r.n_neither == n_current
+        assert r.n_both + r.n_rules_only == sum(1 for x in rule_rows.values() if x[tag])
+        assert r.agreement == pytest.approx((r.n_both + r.n_neither) / n_current)
     assert applied["overall"].F1_Score >= 0.6
     cur = scoring.results(spark, sf)
     for tag, r in applied.items():
