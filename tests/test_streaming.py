@@ -145,3 +145,15 @@ def test_profile_stream_dedups_across_batches_and_restart(spark, sf, tmp_path):
     rules = S.load_rules(Tables(spark, sf).screen_rules)
     want = S.rule_screen(Tables(spark, sf).profiles.distinct(), rules, keep=["profile_id", "updated_at"])
     assert _rows(got) == _rows(want, got.columns)
+
+
+def test_stream_judge_one_row_per_version_and_model(spark, sf, tmp_path):
+    out = str(tmp_path / "judge")
+    got = sp.stream_judge_profiles(spark, sf, out_dir=out)
+    t = Tables(spark, sf)
+    versions = t.profiles.select("profile_id", "updated_at").distinct().count()
+    assert got.count() == versions * len(t.enabled)
+    assert got.select("profile_id", "updated_at", "model_name").distinct().count() == got.count()
+    assert sp.stream_judge_profiles(spark, sf, out_dir=out).count() == got.count()
+    for m in t.harmony:
+        assert got.filter((F.col("model_name") == m) & F.col("raw_output").contains("assistantfinal")).count() == 0

@@ -88,12 +88,13 @@ def resolve_model_specs(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def generate_replies(current: DataFrame, spec: ModelSpec, backend, attempt: int = 1) -> DataFrame:
-    """(profile_id, model_name, raw_output) for every row of `current`, from one model."""
-    payload = prompt_payload(current.select("profile_id", "about_me"), spec,
+def generate_replies(current: DataFrame, spec: ModelSpec, backend, attempt: int = 1,
+                     keep: list[str] = ()) -> DataFrame:
+    """(profile_id, *keep, model_name, raw_output) for every row of `current`, from one model."""
+    payload = prompt_payload(current.select("profile_id", *keep, "about_me"), spec,
                              rendered=not getattr(backend, "wants_messages", False))
-    out = generate(payload.select("profile_id", "prompt"), spec, backend, attempt=attempt)
-    return out.select("profile_id", F.lit(spec.name).alias("model_name"), "raw_output")
+    out = generate(payload.select("profile_id", *keep, "prompt"), spec, backend, attempt=attempt)
+    return out.select("profile_id", *keep, F.lit(spec.name).alias("model_name"), "raw_output")
 
 
 def batch_generate(spark: SparkSession, base: str, backend=None) -> DataFrame:

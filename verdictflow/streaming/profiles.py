@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from verdictflow.functions.replies import enable_verdict_parsing, verdict_field_list, verdict_field_text
 from verdictflow.operators import screening as S
-from verdictflow.operators.inference import prompt_payload
-from verdictflow.operators.inference import batch_generate as generate
 from verdictflow.operators.replies import with_verdict
 from verdictflow.plans.context import Tables
 from verdictflow.session import job_dir
@@ -45,30 +43,57 @@ def stream_rule_screen_profiles(spark: SparkSession, base: str, out_dir: str | N
     return spark.read.parquet(sink)
 
 
-def stream_judge_profiles(spark: SparkSession, base: str, backend=None, out_dir: str | None = None) -> DataFrame:
-    """Judge arriving profile versions with every enabled model; append raw replies and verdicts."""
-    from verdictflow.plans.judging import default_backend
+def stream_judge_profiles(spark: SparkSession, base: str, backend=None, out_dir: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
+    """Judge arriving profile versions with every enabled model; append raw replies and verdicts.
+
+    Versions are de-duplicated once, in checkpointed state. Each micro-batch
+    is then judged model by model and written per model as a committed
+    attempt, so a batch delivered again after a restart replaces its earlier
+    output instead of adding to it, and a model's replies are never asked for
+    twice within a batch.
+    """
+    from verdictflow.plans.judging import default_backend, generate_replies
+    from verdictflow.streaming.common import committed, write_batch
 
     enable_verdict_parsing(spark)
     out_dir = out_dir or job_dir(spark, "stream-judge")
     t = Tables(spark, base)
     backend = backend or default_backend()
-    versions = new_versions(stream_table(spark, base, "profiles").select("profile_id", "updated_at", "about_me"))
-    parts = []
-    for spec in t.enabled:
-        payload = prompt_payload(versions, spec, rendered=not getattr(backend, "wants_messages", False))
-        out = generate(payload.select("profile_id", "updated_at", "prompt"), spec, backend,
-                       partitions=spark.sparkContext.defaultParallelism)
-        parts.append(out.select("profile_id", "updated_at", F.lit(spec.name).alias("model_name"), "raw_output"))
-    sink = _folder(out_dir, "judged")
+    specs = t.enabled
+    harmony = t.harmony
+    versions = new_versions(stream_table(spark, base, "profiles", max_files=max_files)
+                            .select("profile_id", "updated_at", "about_me"))
+    judged_dir = _folder(out_dir, "judged")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for spec in specs:
+                replies = generate_replies(batch.select("profile_id", "about_me", "updated_at"), spec, backend,
+                                           keep=["updated_at"])
+                write_batch(_verdict_rows(replies, harmony), _folder(judged_dir, spec.name), batch_id)
+        finally:
+            batch.unpersist()
+
+    run_to_end(versions.writeStream.foreachBatch(sink), _folder(out_dir, "checkpoint"))
+    parts = [committed(spark, _folder(judged_dir, spec.name)) for spec in specs]
+    parts = [p.drop("batch_id") for p in parts if p is not None]
     if not parts:
-        return spark.createDataFrame([], "profile_id BIGINT, updated_at TIMESTAMP, model_name STRING, "
-                                         "raw_output STRING, quality STRING, tags ARRAY<STRING>")
-    judged = parts[0]
+        return spark.createDataFrame([], JUDGED_SCHEMA)
+    out = parts[0]
     for p in parts[1:]:
-        judged = judged.unionByName(p)
-    v = with_verdict(judged, t.harmony)
-    out = v.select(
+        out = out.unionByName(p)
+    return out
+
+
+JUDGED_SCHEMA = ("profile_id BIGINT, updated_at TIMESTAMP, model_name STRING, raw_output STRING, parsed BOOLEAN, "
+                 "quality STRING, reasoning STRING, tags ARRAY<STRING>, improvement_points ARRAY<STRING>")
+
+
+def _verdict_rows(replies: DataFrame, harmony: list[str]) -> DataFrame:
+    v = with_verdict(replies, harmony)
+    return v.select(
         "profile_id", "updated_at", "model_name", "raw_output",
         F.col("_verdict").isNotNull().alias("parsed"),
         verdict_field_text("_verdict", "quality").alias("quality"),
@@ -76,6 +101,3 @@ def stream_judge_profiles(spark: SparkSession, base: str, backend=None, out_dir:
         verdict_field_list("_verdict", "tags").alias("tags"),
         verdict_field_list("_verdict", "improvement_points").alias("improvement_points"),
     )
-    run_to_end(out.writeStream.format("parquet").option("path", sink).outputMode("append"),
-               _folder(out_dir, "checkpoint"))
-    return spark.read.parquet(sink)
