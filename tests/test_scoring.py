@@ -314,3 +314,17 @@ def test_weekly_overall_metrics_matches_oracle(spark, sf):
     for k in want:
         assert got[k][3:7] == want[k][3:7]
         assert got[k][:3] == pytest.approx(want[k][:3]) and got[k][7] == pytest.approx(want[k][7])
+
+
+def test_stale_verdicts_match_oracle(spark, sf):
+    p, r, s, _ = _tables(sf)
+    cur = brute.current_profiles(p).set_index("profile_id")
+    latest = brute.latest_replies(r)
+    names = {m["name"] for m in brute.enabled(s)}
+    want = set()
+    for _, row in latest.iterrows():
+        if row.model_name in names and row.profile_id in cur.index:
+            if row.generated_at < cur.loc[row.profile_id, "updated_at"]:
+                want.add((row.profile_id, row.model_name))
+    got = {(x.profile_id, x.model_name) for x in scoring.stale_verdicts(spark, sf).collect()}
+    assert got == want

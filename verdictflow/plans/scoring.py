@@ -299,6 +299,26 @@ def tag_confusion(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def stale_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Per enabled model, current profiles whose newest reply predates the profile's last update.
+
+    Such a verdict judged older text; a results table mixing them with fresh
+    verdicts scores models on text they never saw. One row per stale
+    (profile, model), with both times, for re-judging.
+    """
+    t = Tables(spark, base)
+    res = results_table(t.profiles, t.replies, t.specs, keep_reply_meta=True)
+    names = t.enabled_names
+    if not names:
+        return spark.createDataFrame([], "profile_id BIGINT, model_name STRING, updated_at TIMESTAMP, "
+                                         "generated_at TIMESTAMP")
+    pairs = F.array(*[F.struct(F.lit(m).alias("model_name"), F.col(f"_generated_at{i}").alias("generated_at"))
+                      for i, m in enumerate(names)])
+    rows = res.select("profile_id", "updated_at", F.inline(pairs))
+    return rows.filter(F.col("generated_at") < F.col("updated_at")).select(
+        "profile_id", "model_name", "updated_at", "generated_at")
+
+
 def metrics_report(spark: SparkSession, base: str) -> DataFrame:
     """The metrics as a report: Tag first, ratios as two-decimal text, Model last."""
     m = compare_models(spark, base)
