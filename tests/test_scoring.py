@@ -328,3 +328,31 @@ def test_stale_verdicts_match_oracle(spark, sf):
                 want.add((row.profile_id, row.model_name))
     got = {(x.profile_id, x.model_name) for x in scoring.stale_verdicts(spark, sf).collect()}
     assert got == want
+
+
+def test_tag_usage_drift_matches_oracle(spark, sf):
+    import datetime as dt
+
+    p, r, s, _ = _tables(sf)
+    models = {m["name"]: m["harmony"] for m in brute.enabled(s)}
+    cells = {}
+    for _, row in r.drop_duplicates("reply_id").iterrows():
+        if row.model_name not in models:
+            continue
+        raw = None if row.raw_output is None or (isinstance(row.raw_output, float) and pd.isna(row.raw_output)) \
+            else row.raw_output
+        text = brute.final_channel(raw) if models[row.model_name] else raw
+        v = brute.parse_verdict(text)
+        if v is None:
+            continue
+        tags = brute.verdict_fields(v)[2]
+        day = pd.Timestamp(row.generated_at).tz_convert("UTC").tz_localize(None).normalize()
+        week = (day - dt.timedelta(days=day.weekday())).to_pydatetime()
+        c = cells.setdefault((week, row.model_name), [0, {t: 0 for t in brute.TAGS}])
+        c[0] += 1
+        for t in brute.TAGS:
+            c[1][t] += t in tags
+    want = {(w, m, t): (n, k[t]) for (w, m), (n, k) in cells.items() for t in brute.TAGS}
+    got = {(x.week_start, x.model_name, x.Tag): (x.n_parsed, x.n_tagged)
+           for x in scoring.tag_usage_drift(spark, sf).collect()}
+    assert got == want

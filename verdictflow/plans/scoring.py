@@ -319,6 +319,37 @@ def stale_verdicts(spark: SparkSession, base: str) -> DataFrame:
         "profile_id", "model_name", "updated_at", "generated_at")
 
 
+def tag_usage_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per enabled model and ISO week of generation, the share of its parsed replies naming each tag.
+
+    Counts distinct replies (harmony replies cut first); a tag counts when the
+    verdict's tags hold its long name exactly. A shift in a model's tag habits
+    between weeks shows up here before it shows up in the scores. One
+    aggregate per (model, week) carries every tag's count.
+    """
+    from verdictflow.operators.replies import distinct_replies, with_verdict
+
+    t = Tables(spark, base)
+    names = t.enabled_names
+    if not names:
+        return spark.createDataFrame([], "week_start TIMESTAMP, model_name STRING, Tag STRING, "
+                                         "n_parsed BIGINT, n_tagged BIGINT, share DOUBLE")
+    log = t.replies.filter(F.col("model_name").isin(names))
+    # generated_at travels with each distinct reply, so no join back to the log is needed.
+    v = with_verdict(distinct_replies(log, "reply_id", "model_name", "raw_output", "generated_at"), t.harmony)
+    rows = v.filter(F.col("_verdict").isNotNull()).select(
+        "model_name", week_start(F.col("generated_at")).alias("week_start"),
+        verdict_field_list("_verdict", "tags").alias("tags"))
+    counts = rows.groupBy("week_start", "model_name").agg(
+        F.count(F.lit(1)).alias("n_parsed"),
+        *[F.count_if(F.array_contains("tags", tag)).alias(f"{tag}__n") for tag in TAGS],
+    )
+    per_tag = F.array(*[F.struct(F.lit(tag).alias("Tag"), F.col(f"{tag}__n").alias("n_tagged")) for tag in TAGS])
+    out = counts.select("week_start", "model_name", "n_parsed", F.inline(per_tag))
+    return out.select("week_start", "model_name", "Tag", "n_parsed", "n_tagged",
+                      (F.col("n_tagged") / F.col("n_parsed")).alias("share"))
+
+
 def metrics_report(spark: SparkSession, base: str) -> DataFrame:
     """The metrics as a report: Tag first, ratios as two-decimal text, Model last."""
     m = compare_models(spark, base)
