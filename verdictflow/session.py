@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -59,28 +60,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
     """A fresh folder for one run of a job: under `out_dir` when given, else under the
     shared checkpoint folder. Jobs write only inside folders made this way, so
-    nothing that existed before the run is ever replaced."""
-    if out_dir is None:
-        return job_dir(spark, name)
-    import uuid
-
-    if "://" in out_dir:
-        return f"{out_dir.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(out_dir, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=out_dir)
+    nothing that existed before the run is ever replaced. Spark's writers create
+    the folder, so it may lie in any store that they can reach."""
+    return f"{(out_dir or checkpoint_dir(spark)).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job under the shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        import uuid
-
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    return run_folder(spark, name)
 
 
 _SHIPPED_KEY = "verdictflow.shipped"
