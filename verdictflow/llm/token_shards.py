@@ -157,7 +157,7 @@ def write_shards(documents: DataFrame, out_dir: str, ranks_file: str, length: in
     def slot(numbers: pa.Array) -> pa.Array:
         return pa.array(permute(numbers.to_numpy(zero_copy_only=False), total, key))
 
-    placed = (sequences.join(before, "task").withColumn("slot", slot(F.col("before") + F.col("number")))
+    placed = (sequences.join(F.broadcast(before), "task").withColumn("slot", slot(F.col("before") + F.col("number")))
               .withColumn("shard", F.expr(f"int(slot div {shard_sequences})")))
     shards = max(1, -(-total // shard_sequences))
     (placed.select("shard", "slot", F.col("tokens").cast("string").alias("value"))
