@@ -62,9 +62,10 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def matches(groups: DataFrame, near: str, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Verified links (a, b) between the members of colliding `groups` (grp, id, sig).
+    """Verified links (a, b) between the members of colliding `groups` (grp, id, n, sig).
 
-    All pairs of a group are never made. Its smallest members serve as leaders. Of
+    All pairs of a group are never made. Its members with the most copies n serve as
+    leaders, for variants are closer to what they were made from than to each other. Of
     the pairs (a: leader, b: member) for which `near`, a condition on the
     signatures x and y, holds, `verify` keeps the true ones, and members that
     match a leader are settled. The rest go on with more leaders, so a group of
@@ -73,20 +74,20 @@ def matches(groups: DataFrame, near: str, verify: Callable[[DataFrame], DataFram
     """
     found, leaders = None, 1
     while True:
-        order = Window.partitionBy("grp").orderBy("id")
-        lead = (groups.withColumn("n", F.row_number().over(order)).where(F.col("n") <= leaders)
+        order = Window.partitionBy("grp").orderBy(F.desc("n"), "id")
+        lead = (groups.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= leaders)
                 .select("grp", F.col("id").alias("a"), F.col("sig").alias("x")))
-        pairs = (groups.join(lead, "grp").withColumnRenamed("sig", "y").where(f"a < id and {near}")
+        pairs = (groups.join(lead, "grp").withColumnRenamed("sig", "y").where(f"a <> id and {near}")
                  .select("a", F.col("id").alias("b")).distinct())
         good = stored(verify(pairs).select("a", "b"), "matches")
         found = good if found is None else found.union(good)
         rest = (groups.join(good.select(F.col("b").alias("id")).distinct(), "id", "left_anti")
                 .join(lead.select("grp", F.col("a").alias("id")), ["grp", "id"], "left_anti"))
-        crowded = rest.groupBy("grp").agg(F.count("*").alias("n")).where("n > 1").select("grp")
-        groups = stored(rest.join(crowded, "grp", "left_semi").select("grp", "id", "sig"), "groups")
+        crowded = rest.groupBy("grp").agg(F.count("*").alias("left")).where("left > 1").select("grp")
+        groups = stored(rest.join(crowded, "grp", "left_semi").select("grp", "id", "n", "sig"), "groups")
         if groups.isEmpty():
             return found
-        leaders *= 16
+        leaders *= 4
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable: Column, rows: int) -> DataFrame:

@@ -99,11 +99,11 @@ def repeated_paragraphs(documents: DataFrame, min_words: int = MIN_WORDS, simila
     bands = bands_for(similarity, recall)
     found = stored(paragraphs_of(named, min_words, bands), "paragraphs")
     place = F.struct("doc_id", "paragraph")
-    distinct = stored(found.groupBy("id").agg(F.min(place).alias("first"), F.first("keys").alias("keys")), "distinct-paragraphs")
+    distinct = stored(found.groupBy("id").agg(F.min(place).alias("first"), F.first("keys").alias("keys"), F.count("*").alias("n")), "distinct-paragraphs")
 
-    banded = distinct.select("id", F.explode("keys").alias("grp"))
+    banded = distinct.select("id", "n", F.explode("keys").alias("grp"))
     crowded = banded.groupBy("grp").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("grp")
-    groups = stored(banded.join(crowded, "grp").select("grp", "id", F.lit(0).alias("sig")), "colliding-paragraphs")
+    groups = stored(banded.join(crowded, "grp").select("grp", "id", "n", F.lit(0).alias("sig")), "colliding-paragraphs")
     sets = stored(_shingle_sets(named, distinct.join(groups.select("id").distinct(), "id").select("id", "first.*")), "shingle-sets")
 
     def verify(pairs: DataFrame) -> DataFrame:
