@@ -124,7 +124,7 @@ def backoff_scores(documents: DataFrame, ranks_file: str) -> DataFrame:
                 items = pa.StructArray.from_arrays([pa.array(rare), pa.array(times.astype(np.int32)), pa.array(log_context[rare >> 16]),
                                                     pa.array(backoff[rare & 65535])], ["pair", "times", "context", "backoff"])
                 yield pa.RecordBatch.from_arrays([pa.array(range(row, row + len(sizes)), pa.int64()), part.column(0), pa.array(sizes),
-                                                  pa.array(sums), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), items)],
+                                                  pa.array(sums, pa.float64()), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), items)],
                                                  ["row", "doc_id", "tokens", "known", "rare"])
                 row += len(sizes)
 
