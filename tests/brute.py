@@ -6,8 +6,10 @@ code, so that both can be compared on the same tables.
 
 from __future__ import annotations
 
+import contextlib
 import json
 import math
+import re
 
 import pandas as pd
 
@@ -22,35 +24,26 @@ def encode(x) -> int:
 
 
 def final_channel(text) -> str:
-    if not isinstance(text, str):
-        return ""
-    i = text.find(MARKER)
-    return text[i + len(MARKER):].strip() if i != -1 else text.strip()
+    """What follows the first marker, or everything, without white space around it."""
+    reply = text if isinstance(text, str) else ""
+    return reply.partition(MARKER)[2 if MARKER in reply else 0].strip()
 
 
-def _no_constants(name):
-    raise ValueError(name)
+def _reject(constant):
+    raise ValueError(f"{constant} is not JSON")
 
 
-def _strict(s: str):
-    """(ok, value) for strict JSON: no NaN/Infinity, no trailing content."""
-    try:
-        return True, json.loads(s, parse_constant=_no_constants)
-    except ValueError:
-        return False, None
+STRICT = json.JSONDecoder(parse_constant=_reject)
 
 
 def parse_verdict(text):
-    if not isinstance(text, str):
-        return None
-    ok, v = _strict(text.strip())
-    if ok:
-        return v if isinstance(v, dict) else None
-    a, b = text.find("{"), text.rfind("}")
-    if a != -1 and b != -1 and b > a:
-        ok, v = _strict(text[a:b + 1])
-        if ok and isinstance(v, dict):
-            return v
+    """The object that the reply is or, unless the reply is some other JSON value, the one its outermost braces span."""
+    reply = text.strip() if isinstance(text, str) else ""
+    span = re.search(r"\{.*\}", reply, re.DOTALL)
+    for candidate in (reply, span and span[0]):
+        with contextlib.suppress(ValueError):
+            value = STRICT.decode(candidate or "")
+            return value if type(value) is dict else None
     return None
 
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from verdictflow.config import ModelSpec
 from verdictflow.operators.inference import StandInBackend
-from verdictflow.plans import judging, scoring
+from verdictflow.plans import judging, replies, scoring
+from verdictflow.plans import profiles as plans_profiles
 from verdictflow.plans.context import Tables
 
 
@@ -41,38 +45,58 @@ def test_results_independent_of_partition_count(spark, sf):
 
 
 class CountingBackend(StandInBackend):
-    """The stand-in model, counting every prompt it is asked about in an accumulator.
-
-    Its cache key is new on every lookup (one per task), so every task builds
-    its own generator around the accumulator copy that task reports back.
-    """
-
-    def key(self):
-        import uuid
+    """The stand-in model, adding a byte to a file of its worker for every prompt it is asked about."""
 
-        return ("counting", uuid.uuid4().hex)
-
-    def __init__(self, accumulator):
+    def __init__(self, folder):
         super().__init__(fail_every=0)
-        self.accumulator = accumulator
+        self.folder = folder
 
     def __call__(self, spec: ModelSpec):
-        inner = super().__call__(spec)
-        acc = self.accumulator
+        inner, folder = super().__call__(spec), self.folder
 
         def generate(prompts, max_new_tokens, attempt=1):
-            acc.add(len(prompts))
+            with open(f"{folder}/{os.getpid()}", "a") as f:
+                f.write("." * len(prompts))
             return inner(prompts, max_new_tokens, attempt)
 
         return generate
 
 
 def test_one_model_call_per_row_and_model_across_sinks_and_scoring(spark, sf, tmp_path):
-    acc = spark.sparkContext.accumulator(0)
-    metrics = judging.judge_and_score_profiles(spark, sf, backend=CountingBackend(acc),
-                                               out_dir=str(tmp_path / "run"))
+    calls = tmp_path / "calls"
+    calls.mkdir()
+    metrics = judging.judge_and_score_profiles(spark, sf, backend=CountingBackend(str(calls)), out_dir=str(tmp_path / "run"))
     metrics.collect()
     metrics.collect()
     t = Tables(spark, sf)
     n_profiles = t.profiles.select("profile_id").distinct().count()
-    assert acc.value == n_profiles * len(t.enabled)
+    assert sum(f.stat().st_size for f in calls.iterdir()) == n_profiles * len(t.enabled)
+
+
+TEXT_FREE = [plans_profiles.tag_truth, plans_profiles.label_quality_audit, scoring.compare_models, scoring.valid_label_pairs,
+             scoring.weekly_overall_metrics, scoring.confusion_counts_job, scoring.binary_metrics_job, scoring.alias_aware_scoring,
+             scoring.tag_predicted, scoring.metrics_by_locale, scoring.model_disagreements, scoring.hardest_profiles,
+             scoring.metrics_report, scoring.metrics_by_run, scoring.tag_confusion, scoring.stale_verdicts, scoring.review_sample]
+
+
+@pytest.mark.parametrize("job", TEXT_FREE, ids=lambda f: f.__name__)
+def test_jobs_without_need_of_profile_text_do_not_read_it(spark, sf, job):
+    assert "about_me" not in job(spark, sf)._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [replies.extract_json, replies.parse_failure_rates, replies.unknown_tag_counts, replies.canary_drift,
+                                 replies.approx_reply_length_quantiles, scoring.tag_usage_drift], ids=lambda f: f.__name__)
+def test_reply_text_is_never_shuffled(spark, sf, job):
+    plan = job(spark, sf)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert grouped and not any("raw_output" in line for line in grouped)
+
+
+def test_a_table_without_one_tag_column_is_scored_on_the_others(spark, sf, tmp_path):
+    for name in ("model_replies", "model_specs"):
+        os.symlink(os.path.join(sf, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    table = spark.read.parquet(os.path.join(sf, "profiles.parquet")).drop("poor_grammar").selectExpr("*", "1 as extra")
+    table.write.parquet(str(tmp_path / "profiles.parquet"))
+    assert plans_profiles.dataset_summary(spark, str(tmp_path)).first()["columns"] == table.columns
+    got = {tuple(r) for r in scoring.compare_models(spark, str(tmp_path)).collect()}
+    assert got == {tuple(r) for r in scoring.compare_models(spark, sf).filter("Tag <> 'poor_grammar'").collect()}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from verdictflow.config import ModelSpec
 from verdictflow.functions import prompts as P
-from verdictflow.operators.inference import StandInBackend, batch_generate, generated_text
+from verdictflow.operators.inference import StandInBackend, batch_generate
 from verdictflow.operators.profiles import current_profiles
 from verdictflow.plans import judging
 from verdictflow.plans.context import Tables
@@ -23,12 +23,6 @@ def test_prompt_shapes(spark):
     assert harmony.startswith("<|start|>developer<|message|>I<|end|>") and harmony.endswith("<|start|>assistant")
 
 
-def test_generated_text_shapes():
-    assert generated_text([{"generated_text": "x"}]) == "x"
-    assert generated_text({"generated_text": "x"}) == "x"
-    assert generated_text({}) == "" and generated_text([]) == "" and generated_text(None) == ""
-
-
 def test_batch_generate_one_reply_per_row_any_batch_size(spark):
     rows = [(i, f"About me:\ntext {i}{' !!' if i % 3 == 0 else ''}") for i in range(57)]
     df = spark.createDataFrame(rows, "profile_id BIGINT, prompt STRING")
@@ -61,7 +55,9 @@ def test_pending_pairs_and_retries(spark, sf, tmp_path):
     assert pending.select("profile_id", "model_name").distinct().count() == pending.count()
     retried = judging.retry_unparsed_replies(spark, sf, max_rounds=3, out_dir=str(tmp_path / "retry"))
     first = retried.filter("round = 1")
-    assert first.count() == pending.count()
+    # Only pairs that have a reply to the current text are asked again.
+    asked = judging.pending_pairs(t).filter("current_attempts > 0")
+    assert 0 < first.count() == asked.count() < pending.count()
     parsed_pairs = retried.filter("parsed").select("profile_id", "model_name")
     assert parsed_pairs.distinct().count() == parsed_pairs.count()
     for rnd in (2, 3):
@@ -70,6 +66,31 @@ def test_pending_pairs_and_retries(spark, sf, tmp_path):
         assert later.join(earlier_ok, ["profile_id", "model_name"]).count() == 0
 
 
+def test_resuming_twice_asks_nothing_again(spark, sf, tmp_path):
+    store = str(tmp_path / "pending")
+    got = judging.judge_pending(spark, sf, store)
+    pending = judging.resume_pending_judgements(spark, sf).count()
+    assert got.count() == pending
+    failed = got.filter("not parsed").count()
+    assert judging.judge_pending(spark, sf, store).count() == pending + failed
+
+
+class Fixed:
+    """A stand-in model that always gives the answer it was made with."""
+
+    def __init__(self, answer):
+        self.answer = answer
+
+    def __call__(self, spec):
+        return lambda prompts, max_new_tokens, attempt: [self.answer] * len(prompts)
+
+
+def test_backends_with_other_settings_are_built_anew(spark, sf):
+    for answer in ("one", "two"):
+        got = judging.batch_generate(spark, sf, backend=Fixed(answer))
+        assert {r.raw_output for r in got.select("raw_output").distinct().collect()} == {answer}
+
+
 def test_model_specs_resolution(spark, sf):
     rows = {r.name: r for r in judging.resolve_model_specs(spark, sf).collect()}
     orders = sorted(r.run_order for r in rows.values() if r.enabled)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from verdictflow.plans import scoring
 from verdictflow.plans.context import Tables
+from verdictflow.sources import tables
 from verdictflow.streaming import profiles as sp
 from verdictflow.streaming import replies as sr
 
@@ -28,6 +32,31 @@ def test_hourly_counts_equal_batch(spark, sf, tmp_path):
     assert _rows(got) == _rows(want, got.columns)
 
 
+def test_hourly_counts_with_the_newest_file_first(spark, sf, tmp_path):
+    """Old files that are read last, as after a backfill, count in full."""
+    log = Tables(spark, sf).replies.toPandas().sort_values("generated_at", ascending=False)
+    folder = tmp_path / "tables" / "model_replies.parquet"
+    folder.mkdir(parents=True)
+    size = len(log) // 3 + 1
+    for i in range(3):
+        path = folder / f"part-{i}.parquet"
+        log[i * size:(i + 1) * size].to_parquet(path, index=False, coerce_timestamps="us")
+        os.utime(path, (1_700_000_000 + i * 100,) * 2)
+    got = sr.stream_hourly_reply_counts(spark, str(tmp_path / "tables"), out_dir=str(tmp_path / "out"), max_files=1)
+    assert got.agg(F.sum("n_replies")).first()[0] == log["reply_id"].nunique()
+
+
+def test_a_failed_read_stops_the_merge(spark, sf, tmp_path, monkeypatch):
+    t, out = Tables(spark, sf), str(tmp_path / "merge")
+    sr.merge_batch(spark, t.replies.filter("reply_id % 2 = 0"), 0, out, t.harmony)
+    before = _rows(sr.verdict_table(spark, out))
+    with monkeypatch.context() as m:
+        m.setattr(tables, "read_if_written", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            sr.merge_batch(spark, t.replies.filter("reply_id % 2 = 1"), 1, out, t.harmony)
+    assert _rows(sr.verdict_table(spark, out)) == before
+
+
 def test_merge_is_order_and_redelivery_independent(spark, sf, tmp_path):
     t = Tables(spark, sf)
     replies = t.replies.withColumn("_b", F.abs(F.xxhash64("reply_id")) % 3)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
-from pyspark.sql import functions as F
+import pytest
 
 from verdictflow.sources import sinks
 from verdictflow.sources.uploads import checked_records, read_profiles, split_records
@@ -15,13 +15,18 @@ HEADER = "about_me,Human_flag,personal_information,sensitive_information,inappro
 
 def test_split_records_rfc4180():
     body = 'about_me,Human_flag\n"Hi, I said ""yes""\nline two",good\nplain,bad\n'
-    assert split_records(body) == [(["about_me", "Human_flag"], None),
+    def split(body):
+        return list(split_records(body))
+
+    assert split(body) == [(["about_me", "Human_flag"], None),
                                    (['Hi, I said "yes"\nline two', "good"], None), (["plain", "bad"], None)]
-    assert split_records("\ufeffa,b\r\nx,y\r\n\r\nz") == [(["a", "b"], None), (["x", "y"], None), (["z"], None)]
-    assert split_records('a,b\n"open,x') == [(["a", "b"], None), (["open,x"], "unterminated_quote")]
-    assert split_records('a,b\nab"c,d\n')[1] == (['ab"c', "d"], "malformed_quote")
-    assert split_records("a,b\n1,\n") == [(["a", "b"], None), (["1", ""], None)]
-    assert split_records("") == []
+    assert split("\ufeffa,b\r\nx,y\r\n\r\nz") == [(["a", "b"], None), (["x", "y"], None), (["z"], None)]
+    assert split('a,b\n"open,x') == [(["a", "b"], None), (["open,x"], "unterminated_quote")]
+    assert split('a,b\nab"c,d\n')[1] == (['ab"c', "d"], None)
+    assert split("a,b\n1,\n") == [(["a", "b"], None), (["1", ""], None)]
+    assert split("") == []
+    assert split('a\n""\n\nb\rc\r\n"x""y') == [(["a"], None), ([""], None), (["b\rc"], None), (['x"y'], "unterminated_quote")]
+    assert split('a,b\n"q" r,') == [(["a", "b"], None), (["q r", ""], None)]
 
 
 def _uploads(spark, bodies):
@@ -58,6 +63,30 @@ def test_load_quarantines_and_types(spark):
     assert lenient[(1, 7)].about_me == "never closed,good,0,0,0,0\n"
 
 
+def test_loading_the_same_uploads_again_adds_nothing(spark, sf, tmp_path):
+    from verdictflow.plans import uploads
+
+    store = str(tmp_path / "store")
+    fit = uploads.load_profile_uploads(spark, sf, store=store)
+    first = fit.count()
+    assert first > 0 and spark.read.parquet(store).count() == first
+    uploads.load_profile_uploads(spark, sf, store=store)
+    assert spark.read.parquet(store).count() == first
+
+
+def test_exports_take_the_given_path_and_replace_nothing(spark, sf, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from verdictflow.plans import scoring
+
+    when = datetime(2026, 2, 3, 4, 5, 6)
+    rows = scoring.write_metrics(spark, sf, out_dir=str(tmp_path), run_time=when, template="m/{timestamp}.csv").collect()
+    assert os.listdir(tmp_path / "m") == ["2026-02-03_040506"]
+    assert sorted(rows) == sorted(scoring.score_model_replies(spark, sf, out_dir=str(tmp_path / "s")).select(*rows[0].asDict()).collect())
+    with pytest.raises(AnalysisException):
+        scoring.write_metrics(spark, sf, out_dir=str(tmp_path), run_time=when, template="m/{timestamp}.csv")
+
+
 def test_timestamped_folder():
     t = datetime(2025, 3, 4, 5, 6, 7)
     assert sinks.timestamped_folder("/out", "out_{timestamp}.csv", t) == "/out/out_2025-03-04_050607"

@@ -1,9 +1,8 @@
 """Model inference on executors: one reply per prompt, batched, greedy, capped in new tokens.
 
 A backend is a picklable factory ``make(spec) -> generate`` where
-``generate(prompts, max_new_tokens, attempt)`` returns one raw output per
-prompt. A raw output may be a string, a dict with 'generated_text', or a
-list whose first element is such a dict; anything else counts as ''.
+``generate(prompts, max_new_tokens, attempt)`` returns one string per prompt;
+an adapter for a library unpacks that library's own output.
 
 Generation runs in mapInPandas: Arrow batches reach the Python worker, are
 re-cut to the model's batch size, and the backend is built once per worker
@@ -19,6 +18,7 @@ import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -28,26 +28,12 @@ from verdictflow.config import TAGS, ModelSpec
 _BACKENDS: dict[tuple, Callable] = {}
 
 
-def generated_text(output) -> str:
-    """The generated text of one backend output, '' for any unexpected shape."""
-    if isinstance(output, list) and output and isinstance(output[0], dict):
-        return output[0].get("generated_text", "")
-    if isinstance(output, dict):
-        return output.get("generated_text", "")
-    if isinstance(output, str):
-        return output
-    return ""
-
-
-def _cached_backend(factory, spec: ModelSpec):
-    key = (id(factory) if not hasattr(factory, "key") else factory.key(), spec.name)
-    gen = _BACKENDS.get(key)
-    if gen is None:
-        # One model held per worker: drop the previous model before loading the next.
+def _cached_backend(key: tuple, factory, spec: ModelSpec):
+    """The generator for `key`, built once per worker; a worker holds one model at a time."""
+    if key not in _BACKENDS:
         _BACKENDS.clear()
-        gen = factory(spec)
-        _BACKENDS[key] = gen
-    return gen
+        _BACKENDS[key] = factory(spec)
+    return _BACKENDS[key]
 
 
 def _payload(value):
@@ -67,29 +53,28 @@ def batch_generate(df: DataFrame, spec: ModelSpec, factory, payload_col: str = "
                    out_col: str = "raw_output", attempt: int = 1, partitions: int | None = None) -> DataFrame:
     """Append `out_col`: one generated reply per row of `df`, from the model `spec`.
 
-    The input is spread round-robin over `partitions` (at least the default
-    parallelism) so inference, not the file layout, decides task sizes.
+    The input is spread round-robin over `partitions` (by default the configured
+    shuffle width) so inference, not the file layout, decides task sizes.
     """
     spark = df.sparkSession
     from verdictflow.session import ship_package
 
     ship_package(spark)
-    if partitions is None and df.isStreaming:
-        partitions = spark.sparkContext.defaultParallelism
-    n = partitions or max(df.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    spread = df.repartition(n)
+    spread = df.repartition(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
     schema = StructType([*spread.schema.fields, StructField(out_col, StringType(), True)])
     batch_size = spec.batch_size
     max_new = spec.max_new_tokens
 
+    key = (hashlib.sha256(cloudpickle.dumps(factory)).hexdigest(), repr(spec))  # every setting of both counts
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        gen = _cached_backend(factory, spec)
+        gen = _cached_backend(key, factory, spec)
         for pdf in batches:
             replies: list[str] = []
             payloads = [_payload(v) for v in pdf[payload_col].tolist()]
             for i in range(0, len(payloads), batch_size):
                 chunk = payloads[i:i + batch_size]
-                replies.extend(generated_text(o) for o in gen(chunk, max_new, attempt))
+                replies.extend(text or "" for text in gen(chunk, max_new, attempt))
             out = pdf.copy()
             out[out_col] = replies
             yield out
@@ -107,7 +92,6 @@ class StandInBackend:
     the prompt and attempt) is cut short, so retries have work to do.
     """
 
-    key = staticmethod(lambda: "stand-in")
     wants_messages = False
 
     def __init__(self, fail_every: int = 9):
@@ -162,14 +146,13 @@ def _stand_in_reply(payload, spec: ModelSpec, max_new_tokens: int, attempt: int,
 class TransformersBackend:
     """A Hugging Face `transformers` text-generation pipeline as a backend.
 
-    Loaded lazily on the executor, once per worker. Padding is on the left,
-    with the unknown token (else end-of-sequence) as pad token when the
-    tokenizer has none. Chat models receive their messages and the
+    Loaded lazily on the executor, once per worker. Batches are padded on the left, as
+    decoder-only models need, and a tokenizer without a pad token pads with its
+    end-of-sequence token, which the attention mask hides. Chat models receive their messages and the
     tokenizer's own chat template is applied. The library is not installed
     in every environment; building the backend fails clearly if it is absent.
     """
 
-    key = staticmethod(lambda: "transformers")
     wants_messages = True
 
     def __init__(self, token_env: str = "HF_TOKEN", **pipeline_options):
@@ -180,7 +163,7 @@ class TransformersBackend:
         import os
 
         try:
-            from transformers import pipeline
+            from transformers import AutoTokenizer, pipeline
         except ImportError as e:
             raise RuntimeError("the transformers backend needs the transformers package") from e
         options = {"device_map": spec.device_map or "auto", "torch_dtype": spec.torch_dtype or "auto",
@@ -193,15 +176,15 @@ class TransformersBackend:
             options.setdefault("model_kwargs", {})["quantization_config"] = cfg
         elif quant != "none":
             raise ValueError(f"model {spec.name}: quantization {spec.quantization!r} is not supported")
-        pipe = pipeline("text-generation", model=spec.model_id, token=os.environ.get(self.token_env), **options)
-        tok = pipe.tokenizer
-        if tok.pad_token_id is None:
-            tok.pad_token = getattr(tok, "unk_token", None) or tok.eos_token
-        tok.padding_side = "left"
+        token = os.environ.get(self.token_env)
+        tokenizer = AutoTokenizer.from_pretrained(spec.model_id, padding_side="left", token=token)
+        if tokenizer.pad_token is None:
+            tokenizer.add_special_tokens({"pad_token": tokenizer.eos_token})
+        pipe = pipeline("text-generation", model=spec.model_id, tokenizer=tokenizer, token=token, **options)
 
         def generate(prompts, max_new_tokens: int, attempt: int = 1):
-            return list(pipe(prompts, batch_size=len(prompts), max_new_tokens=max_new_tokens,
-                             do_sample=False, return_full_text=False))
+            answers = pipe(prompts, batch_size=len(prompts), max_new_tokens=max_new_tokens, do_sample=False, return_full_text=False)
+            return [candidates[0]["generated_text"] for candidates in answers]
 
         return generate
 

@@ -36,6 +36,12 @@ def current_profiles(profiles: DataFrame, with_versions: bool = False) -> DataFr
     return out.select(*[F.col("_row")[c].alias(c) for c in cols], *extra)
 
 
+def current_labels(profiles: DataFrame, *more: str) -> DataFrame:
+    """`current_profiles` with the human labels and the columns `more` only, so that no text is read or shuffled."""
+    wanted = {"profile_id", "updated_at", "Human_flag", *TAGS, *more}
+    return current_profiles(profiles.select(*[c for c in profiles.columns if c in wanted]))
+
+
 def distinct_versions(profiles: DataFrame) -> DataFrame:
     """Collapse repeated rows: one row per (profile_id, updated_at).
 

@@ -87,13 +87,12 @@ def verdict_columns(replies: DataFrame, harmony_models: list[str]) -> DataFrame:
 
 def extract_json(replies: DataFrame, harmony_models: list[str]) -> DataFrame:
     """One row per distinct reply: whether a verdict object was recovered and its sorted keys."""
-    base = distinct_replies(replies, "reply_id", "model_name", "raw_output")
-    v = with_verdict(base, harmony_models)
+    v = with_verdict(replies.select("reply_id", "model_name", "raw_output"), harmony_models)
     return v.select(
         "reply_id",
         F.col("_verdict").isNotNull().alias("parsed"),
         verdict_keys("_verdict").alias("keys"),
-    )
+    ).distinct()
 
 
 def final_channel_replies(replies: DataFrame, harmony_models: list[str]) -> DataFrame:
@@ -107,24 +106,26 @@ def final_channel_replies(replies: DataFrame, harmony_models: list[str]) -> Data
 
 def parse_failure_rates(replies: DataFrame, harmony_models: list[str]) -> DataFrame:
     """Per model: replies, null or empty ones, unparsed ones, parsed ones lacking quality."""
-    v = with_verdict(distinct_replies(replies, "reply_id", "model_name", "raw_output"), harmony_models)
-    parsed = F.col("_verdict").isNotNull()
-    quality = verdict_field_text("_verdict", "quality")
+    v = with_verdict(replies.select("reply_id", "model_name", "raw_output"), harmony_models)
     raw = F.col("raw_output")
-    out = v.groupBy("model_name").agg(
+    flags = v.select(
+        "reply_id", "model_name", (raw.isNull() | (raw == "")).alias("empty"), F.col("_verdict").isNotNull().alias("parsed"),
+        verdict_field_text("_verdict", "quality").isNull().alias("no_quality")).distinct()
+    out = flags.groupBy("model_name").agg(
         F.count(F.lit(1)).alias("n_replies"),
-        F.count_if(raw.isNull() | (raw == "")).alias("n_null"),
-        F.count_if(~parsed).alias("n_unparsed"),
-        F.count_if(parsed & quality.isNull()).alias("n_no_quality"),
+        F.count_if("empty").alias("n_null"),
+        F.count_if(~F.col("parsed")).alias("n_unparsed"),
+        F.count_if(F.col("parsed") & F.col("no_quality")).alias("n_no_quality"),
     )
     return out.withColumn("unparsed_share", F.col("n_unparsed") / F.col("n_replies"))
 
 
-def unknown_tag_counts(verdicts: DataFrame, aliases: list[str]) -> DataFrame:
+def unknown_tag_counts(replies: DataFrame, harmony_models: list[str], aliases: list[str]) -> DataFrame:
     """Per model, each tag name outside the four long names, with how many replies hold it."""
+    v = with_verdict(replies.select("reply_id", "model_name", "raw_output"), harmony_models)
     names = (
-        verdicts.select("reply_id", "model_name", F.explode(F.array_distinct("tags")).alias("tag"))
-        .filter(F.col("tag").isNotNull() & ~F.col("tag").isin(*TAGS))
+        v.select("reply_id", "model_name", F.explode(verdict_field_list("_verdict", "tags")).alias("tag"))
+        .filter(F.col("tag").isNotNull() & ~F.col("tag").isin(*TAGS)).distinct()
     )
     return (
         names.groupBy("model_name", "tag")
@@ -191,7 +192,7 @@ def canary_drift(replies: DataFrame, harmony_models: list[str], share: float = 0
     Canary profiles hold more than `share` of all distinct replies. The total
     is a scalar subquery evaluated inside the plan, not a driver round trip.
     """
-    d = distinct_replies(replies, "reply_id", "run_id", "model_name", "profile_id", "raw_output")
+    d = distinct_replies(replies, "reply_id", "profile_id")
     total = d.select(F.count(F.lit(1))).scalar()
     canaries = (
         d.groupBy("profile_id").agg(F.count(F.lit(1)).alias("_n"))
@@ -199,9 +200,12 @@ def canary_drift(replies: DataFrame, harmony_models: list[str], share: float = 0
         .select("profile_id")
     )
     # At most 1/share profiles can exceed that share of the total, so this side is bounded.
-    hot = d.join(F.broadcast(canaries), "profile_id", "left_semi")
-    v = with_verdict(hot, harmony_models)
-    code = encode_label(verdict_field_text("_verdict", "quality"))
+    hot = replies.select("reply_id", "run_id", "model_name", "profile_id", "raw_output").join(
+        F.broadcast(canaries), "profile_id", "left_semi")
+    v = with_verdict(hot, harmony_models).select(
+        "reply_id", "run_id", "model_name", "profile_id",
+        encode_label(verdict_field_text("_verdict", "quality")).alias("code")).distinct()
+    code = F.col("code")
     return v.groupBy("profile_id", "model_name", "run_id").agg(
         F.count(F.lit(1)).alias("n_replies"),
         F.count_if(code == 1).alias("n_bad"),

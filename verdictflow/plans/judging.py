@@ -124,14 +124,18 @@ def judge(spark: SparkSession, profiles: DataFrame, specs: list[ModelSpec], back
     """Judge `profiles` with each model in order, storing each model's replies before the next.
 
     Returns the profiles with five verdict columns per model; the row count
-    never changes. Replies are stored under out_dir/replies/model_name=<m>.
+    never changes. Replies are stored under out_dir/replies, one folder per
+    model, numbered so that a model's name may hold any character. The profiles
+    are stored once, so they are not reduced again for every model.
     """
     folder = f"{out_dir.rstrip('/')}/replies"
-    for spec in specs:
-        generate_replies(profiles, spec, backend).write.parquet(f"{folder}/model_name={spec.name}")
     if not specs:
         return profiles
-    stored = spark.read.parquet(folder)
+    profiles.write.parquet(f"{out_dir.rstrip('/')}/profiles")
+    profiles = spark.read.parquet(f"{out_dir.rstrip('/')}/profiles")
+    for i, spec in enumerate(specs):
+        generate_replies(profiles, spec, backend).write.parquet(f"{folder}/model={i}")
+    stored = spark.read.parquet(folder).drop("model")
     judged = attach_verdicts(profiles, _as_log(stored), [replace(spec, enabled=True) for spec in specs])
     hidden = [f"_{c}{i}" for i in range(len(specs)) for c in ("generated_at", "reply_id")]
     return judged.drop(*hidden)
@@ -161,7 +165,7 @@ def judge_and_score_profiles(spark: SparkSession, base: str, backend=None, out_d
     out_dir = run_folder(spark, "judge-and-score", out_dir)
     judged = judge(spark, current_profiles(t.profiles), t.enabled, backend or default_backend(), out_dir)
     stored = f"{out_dir.rstrip('/')}/results_table"
-    judged.write.mode("overwrite").parquet(stored)
+    judged.write.parquet(stored)
     table = spark.read.parquet(stored)
     sinks.write_results_csv(table, sinks.timestamped_folder(out_dir, sinks.RESULTS_TEMPLATE, run_time))
     long = results_long(table, t.enabled_names)
@@ -183,25 +187,50 @@ def pending_pairs(t: Tables) -> DataFrame:
     per_pair = parsed.groupBy("profile_id", "model_name").agg(
         F.max(F.when(F.col("_verdict").isNotNull(), F.col("generated_at"))).alias("_ok_at"),
         F.count_distinct("reply_id").alias("prior_attempts"),
+        F.max("generated_at").alias("_asked_at"),
     )
     cur = current_profiles(t.profiles.select("profile_id", "about_me", "updated_at"))
     pairs = cur.select("profile_id", "updated_at", F.inline(_models_array(t.enabled)))
     j = pairs.join(per_pair, ["profile_id", "model_name"], "left")
     done = F.coalesce(F.col("_ok_at") >= F.col("updated_at"), F.lit(False))
     return j.filter(~done).select("profile_id", "model_name",
-                                  F.coalesce("prior_attempts", F.lit(0)).cast("bigint").alias("prior_attempts"))
+                                  F.coalesce("prior_attempts", F.lit(0)).cast("bigint").alias("prior_attempts"),
+                                  F.coalesce(F.col("_asked_at") >= F.col("updated_at"), F.lit(False)).cast("int").alias("current_attempts"))
 
 
 def resume_pending_judgements(spark: SparkSession, base: str) -> DataFrame:
     """The (profile, model) pairs still needing a judgement after a stopped run."""
-    return pending_pairs(Tables(spark, base))
+    return pending_pairs(Tables(spark, base)).drop("current_attempts")
+
+
+def judge_pending(spark: SparkSession, base: str, store: str, backend=None) -> DataFrame:
+    """Ask the models for the pending pairs only and append their replies to the folder `store`.
+
+    Pairs with a parsed reply in `store` are done, so calling this again after a
+    stop asks nothing twice. Returns the rows of `store`: (profile_id, model_name,
+    raw_output, parsed).
+    """
+    t = Tables(spark, base)
+    texts = current_profiles(t.profiles.select("profile_id", "about_me", "updated_at")).select("profile_id", "about_me")
+    todo = pending_pairs(t).select("profile_id", "model_name")
+    before = tables.read_if_written(spark, store)
+    if before is not None:
+        todo = todo.join(before.filter("parsed").select("profile_id", "model_name"), ["profile_id", "model_name"], "left_anti")
+    stored = f"{run_folder(spark, 'pending')}/pairs"
+    todo.join(texts, "profile_id").write.parquet(stored)
+    for spec in t.enabled:
+        mine = spark.read.parquet(stored).filter(F.col("model_name") == spec.name).select("profile_id", "about_me")
+        replies = with_verdict(generate_replies(mine, spec, backend or default_backend()), t.harmony)
+        replies.select("profile_id", "model_name", "raw_output", F.col("_verdict").isNotNull().alias("parsed")).write.mode("append").parquet(store)
+    return spark.read.schema("profile_id BIGINT, model_name STRING, raw_output STRING, parsed BOOLEAN").parquet(store)
 
 
 def retry_unparsed_replies(spark: SparkSession, base: str, backend=None, max_rounds: int = 3,
                            out_dir: str | None = None) -> DataFrame:
-    """Re-ask each model for its pending pairs, round after round, until all parse or the cap.
+    """Re-ask each model for pairs whose replies all failed to parse, until all parse or the cap.
 
-    Each round sends only the still-unparsed pairs to inference, appends the
+    Only pairs with a reply to the profile's current text are asked again; a pair
+    never asked is left to `judge_pending`. Each round sends only the still-unparsed pairs to inference, appends the
     new replies to a durable table and never re-judges a pair that parsed.
     Returns every reply appended, with its round and whether it parsed.
     """
@@ -211,9 +240,9 @@ def retry_unparsed_replies(spark: SparkSession, base: str, backend=None, max_rou
     store = f"{out_dir.rstrip('/')}/retries"
     pending = f"{out_dir.rstrip('/')}/pending_0"
     cur = current_profiles(t.profiles.select("profile_id", "about_me", "updated_at"))
-    pending_pairs(t).join(cur.select("profile_id", "about_me"), "profile_id").write.mode("overwrite").parquet(pending)
+    pending_pairs(t).filter("current_attempts > 0").join(cur.select("profile_id", "about_me"), "profile_id").write.parquet(pending)
     schema = "profile_id BIGINT, model_name STRING, round INT, raw_output STRING, parsed BOOLEAN"
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(store)
+    spark.createDataFrame([], schema).write.parquet(store)
     for rnd in range(1, max_rounds + 1):
         todo = spark.read.parquet(pending)
         if todo.isEmpty():
@@ -226,7 +255,7 @@ def retry_unparsed_replies(spark: SparkSession, base: str, backend=None, max_rou
                            F.col("_verdict").isNotNull().alias("parsed")).write.mode("append").parquet(store)
         done = spark.read.parquet(store).filter("parsed").select("profile_id", "model_name")
         nxt = f"{out_dir.rstrip('/')}/pending_{rnd}"
-        todo.join(done, ["profile_id", "model_name"], "left_anti").write.mode("overwrite").parquet(nxt)
+        todo.join(done, ["profile_id", "model_name"], "left_anti").write.parquet(nxt)
         pending = nxt
     return spark.read.parquet(store)
 

@@ -11,6 +11,7 @@ from verdictflow.functions.text import char_length
 from verdictflow.operators import profiles as ops
 from verdictflow.plans.context import Tables
 from verdictflow.session import run_folder
+from verdictflow.sources.tables import read_table
 
 
 def current_profiles(spark: SparkSession, base: str) -> DataFrame:
@@ -22,8 +23,7 @@ def current_profiles(spark: SparkSession, base: str) -> DataFrame:
 
 def dataset_summary(spark: SparkSession, base: str) -> DataFrame:
     """How many rows the profile export holds, how many distinct profiles, and its columns."""
-    t = Tables(spark, base)
-    p = t.profiles
+    p = read_table(spark, base, "profiles")
     return p.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("profile_id").alias("n_current"),
@@ -43,12 +43,12 @@ def normalize_text(spark: SparkSession, base: str) -> DataFrame:
 
 def tag_truth(spark: SparkSession, base: str) -> DataFrame:
     """Per current profile and tag, the human flag with null read as 0."""
-    return ops.tag_truth(ops.current_profiles(Tables(spark, base).profiles))
+    return ops.tag_truth(ops.current_labels(Tables(spark, base).profiles))
 
 
 def label_quality_audit(spark: SparkSession, base: str) -> DataFrame:
     """Counts of unusable verdicts, null or out-of-range tag flags and contradicting labels."""
-    return ops.label_quality_audit(ops.current_profiles(Tables(spark, base).profiles))
+    return ops.label_quality_audit(ops.current_labels(Tables(spark, base).profiles))
 
 
 def validate_profiles(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

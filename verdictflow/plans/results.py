@@ -76,15 +76,14 @@ def attach_verdicts(profiles: DataFrame, replies: DataFrame, specs: list[ModelSp
 
 
 def results_table(profiles: DataFrame, replies: DataFrame, specs: list[ModelSpec],
-                  keep_reply_meta: bool = False) -> DataFrame:
-    """Current profiles with the verdict columns of each enabled model's newest reply.
+                  keep_reply_meta: bool = False, current: DataFrame | None = None) -> DataFrame:
+    """Current profiles (or `current`, if the caller has reduced them) with the verdict columns of each enabled model's newest reply.
 
     With `keep_reply_meta`, hidden columns ``_generated_at<i>`` and
     ``_reply_id<i>`` (model i in enabled order) carry the picked reply's
     identity for slicing by time.
     """
-    current = current_profiles(profiles)
-    out = attach_verdicts(current, replies, specs)
+    out = attach_verdicts(current_profiles(profiles) if current is None else current, replies, specs)
     if not keep_reply_meta:
         out = out.drop(*[c for c in out.columns if c.startswith("_generated_at") or c.startswith("_reply_id")])
     return out

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from verdictflow.config import TAGS
 from verdictflow.functions.replies import verdict_field_list, verdict_field_text
 from verdictflow.functions.text import char_length
+from verdictflow.operators.profiles import current_labels
 from verdictflow.operators.scoring import (
     METRIC_COLUMNS,
     OVERALL,
@@ -45,7 +46,8 @@ def results(spark: SparkSession, base: str, keep_reply_meta: bool = False) -> Da
 
 def _long(spark: SparkSession, base: str, aliases: bool = False, keep=(), reply_meta: bool = False):
     t = Tables(spark, base)
-    res = results_table(t.profiles, t.replies, t.specs, keep_reply_meta=reply_meta)
+    res = results_table(t.profiles, t.replies, t.specs, keep_reply_meta=reply_meta,
+                        current=current_labels(t.profiles, *keep))
     extra = None
     if reply_meta:
         extra = {"generated_at": lambda i, m: F.col(f"_generated_at{i}")}
@@ -138,7 +140,8 @@ def length_band(text) -> F.Column:
 def metrics_by_length_band(spark: SparkSession, base: str) -> DataFrame:
     """compare_models computed separately per band of text length in code points."""
     t = Tables(spark, base)
-    res = results_table(t.profiles, t.replies, t.specs).withColumn("band", length_band(F.col("about_me")))
+    banded = t.profiles.withColumn("band", length_band(F.col("about_me")))
+    res = results_table(t.profiles, t.replies, t.specs, current=current_labels(banded, "band"))
     long = results_long(res, t.enabled_names, keep=["band"])
     if long is None:
         return empty_metrics(spark, [("band", "STRING")])
@@ -230,7 +233,6 @@ def metrics_by_run(spark: SparkSession, base: str) -> DataFrame:
     weights or settings.
     """
     from verdictflow.functions import sql
-    from verdictflow.operators.profiles import current_profiles
 
     t = Tables(spark, base)
     names = t.enabled_names
@@ -253,7 +255,7 @@ def metrics_by_run(spark: SparkSession, base: str) -> DataFrame:
     verdicts = parsed.select("profile_id", "model_name", "run_id",
                              verdict_field_text("_v", "quality").alias("quality"),
                              verdict_field_list("_v", "tags").alias("tags"))
-    cur = current_profiles(t.profiles)
+    cur = current_labels(t.profiles)
     joined = verdicts.join(cur, "profile_id", "inner")
     tags = [x for x in TAGS if x in cur.columns]
     long = joined.select(
@@ -281,7 +283,7 @@ def tag_confusion(spark: SparkSession, base: str) -> DataFrame:
     from verdictflow.functions import sql
 
     t = Tables(spark, base)
-    res = results_table(t.profiles, t.replies, t.specs)
+    res = results_table(t.profiles, t.replies, t.specs, current=current_labels(t.profiles))
     models = [m for m in t.enabled_names if f"{m}_tags" in res.columns]
     tags = [x for x in TAGS if x in res.columns]
     if not models or not tags:
@@ -307,7 +309,7 @@ def stale_verdicts(spark: SparkSession, base: str) -> DataFrame:
     (profile, model), with both times, for re-judging.
     """
     t = Tables(spark, base)
-    res = results_table(t.profiles, t.replies, t.specs, keep_reply_meta=True)
+    res = results_table(t.profiles, t.replies, t.specs, keep_reply_meta=True, current=current_labels(t.profiles))
     names = t.enabled_names
     if not names:
         return spark.createDataFrame([], "profile_id BIGINT, model_name STRING, updated_at TIMESTAMP, "
@@ -327,7 +329,7 @@ def tag_usage_drift(spark: SparkSession, base: str) -> DataFrame:
     between weeks shows up here before it shows up in the scores. One
     aggregate per (model, week) carries every tag's count.
     """
-    from verdictflow.operators.replies import distinct_replies, with_verdict
+    from verdictflow.operators.replies import with_verdict
 
     t = Tables(spark, base)
     names = t.enabled_names
@@ -335,11 +337,10 @@ def tag_usage_drift(spark: SparkSession, base: str) -> DataFrame:
         return spark.createDataFrame([], "week_start TIMESTAMP, model_name STRING, Tag STRING, "
                                          "n_parsed BIGINT, n_tagged BIGINT, share DOUBLE")
     log = t.replies.filter(F.col("model_name").isin(names))
-    # generated_at travels with each distinct reply, so no join back to the log is needed.
-    v = with_verdict(distinct_replies(log, "reply_id", "model_name", "raw_output", "generated_at"), t.harmony)
-    rows = v.filter(F.col("_verdict").isNotNull()).select(
-        "model_name", week_start(F.col("generated_at")).alias("week_start"),
-        verdict_field_list("_verdict", "tags").alias("tags"))
+    # Only the tags of a reply are shuffled to drop repeated rows, never its text.
+    rows = with_verdict(log, t.harmony).filter(F.col("_verdict").isNotNull()).select(
+        "reply_id", "model_name", week_start(F.col("generated_at")).alias("week_start"),
+        verdict_field_list("_verdict", "tags").alias("tags")).distinct()
     counts = rows.groupBy("week_start", "model_name").agg(
         F.count(F.lit(1)).alias("n_parsed"),
         *[F.count_if(F.array_contains("tags", tag)).alias(f"{tag}__n") for tag in TAGS],
@@ -366,55 +367,51 @@ def stringify_arrays(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_results_table(spark: SparkSession, base: str, out_dir: str | None = None,
-                        run_time: datetime | None = None) -> DataFrame:
+                        run_time: datetime | None = None, template: str = sinks.RESULTS_TEMPLATE) -> DataFrame:
     """Build the wide results table, store it durably as Parquet and export it as CSV.
 
     The Parquet copy is what later scoring reads, so verdicts are computed
     once per run. The CSV export goes to a timestamped folder with arrays as
     JSON text. Returns the stored table.
     """
-    run_time = run_time or datetime.now()
-    out_dir = run_folder(spark, "results", out_dir)
-    stored = f"{out_dir.rstrip('/')}/results_table"
-    results(spark, base).write.mode("overwrite").parquet(stored)
+    stored = f"{run_folder(spark, 'results')}/results_table"
+    results(spark, base).write.parquet(stored)
     table = spark.read.parquet(stored)
-    sinks.write_results_csv(table, sinks.timestamped_folder(out_dir, sinks.RESULTS_TEMPLATE, run_time))
+    sinks.write_results_csv(table, _export_folder(spark, out_dir, template, run_time))
     return table
 
 
+def _export_folder(spark: SparkSession, out_dir: str | None, template: str, run_time: datetime | None) -> str:
+    """The timestamped folder under `out_dir`, or under a fresh shared folder if none is given."""
+    return sinks.timestamped_folder(out_dir or run_folder(spark, "export"), template, run_time)
+
+
 def score_model_replies(spark: SparkSession, base: str, out_dir: str | None = None,
-                        run_time: datetime | None = None) -> DataFrame:
+                        run_time: datetime | None = None, template: str = sinks.METRICS_TEMPLATE) -> DataFrame:
     """Score every enabled model's newest verdicts and export the metrics as one CSV.
 
-    The results table is written durably first and scoring reads it back, so
-    the metrics and any export of the results see the same verdicts.
+    The metrics, a few rows per model, are stored first, so the export and the
+    returned rows are the same and nothing is scored twice.
     """
-    run_time = run_time or datetime.now()
-    out_dir = run_folder(spark, "scoring", out_dir)
-    table = build_results_table(spark, base, out_dir, run_time)
-    t = Tables(spark, base)
-    long = results_long(table, t.enabled_names)
-    metrics = empty_metrics(spark) if long is None else compare(long)
-    sinks.write_metrics_csv(metrics, sinks.timestamped_folder(out_dir, sinks.METRICS_TEMPLATE, run_time))
+    stored = f"{run_folder(spark, 'scoring')}/metrics"
+    compare_models(spark, base).coalesce(1).write.parquet(stored)
+    metrics = spark.read.parquet(stored)
+    sinks.write_metrics_csv(metrics, _export_folder(spark, out_dir, template, run_time))
     return metrics
 
 
 def write_metrics(spark: SparkSession, base: str, out_dir: str | None = None,
-                  run_time: datetime | None = None) -> DataFrame:
+                  run_time: datetime | None = None, template: str = sinks.METRICS_TEMPLATE) -> DataFrame:
     """Write the metrics to a timestamped folder as one headered CSV and read it back."""
-    run_time = run_time or datetime.now()
-    out_dir = run_folder(spark, "metrics", out_dir)
-    folder = sinks.timestamped_folder(out_dir, sinks.METRICS_TEMPLATE, run_time)
+    folder = _export_folder(spark, out_dir, template, run_time)
     sinks.write_metrics_csv(compare_models(spark, base), folder)
     return sinks.read_metrics_csv(spark, folder)
 
 
 def write_results(spark: SparkSession, base: str, out_dir: str | None = None,
-                  run_time: datetime | None = None) -> DataFrame:
+                  run_time: datetime | None = None, template: str = sinks.RESULTS_TEMPLATE) -> DataFrame:
     """Export the wide results as headered CSV (in parallel) and read the folder back."""
-    run_time = run_time or datetime.now()
-    out_dir = run_folder(spark, "export", out_dir)
-    folder = sinks.timestamped_folder(out_dir, sinks.RESULTS_TEMPLATE, run_time)
+    folder = _export_folder(spark, out_dir, template, run_time)
     schema = sinks.write_results_csv(results(spark, base), folder)
     return sinks.read_results_csv(spark, folder, schema)
 
@@ -422,32 +419,16 @@ def write_results(spark: SparkSession, base: str, out_dir: str | None = None,
 def review_sample(spark: SparkSession, base: str, k: int = 20, seed: int = 7) -> DataFrame:
     """A seeded random sample of up to k profiles from each (model, encoded verdict) stratum.
 
-    Each pair gets a uniform key from a seeded hash; a stratum's sample is
-    its k smallest keys. To avoid ranking a whole (possibly huge) stratum in
-    one task, only rows under a per-stratum key threshold are ranked. The
-    threshold is set from the stratum size so that, with overwhelming
-    probability, at least k rows pass; a stratum where fewer pass is
-    redone over all its rows, so the result is exact either way.
+    Each pair gets a key from a seeded hash and a stratum's sample is its k
+    smallest keys. Spark keeps only k rows per stratum and task before the
+    shuffle, so a huge stratum is never ranked in one task.
     """
     _, long = _long(spark, base, keep=["profile_id"])
     if long is None:
         return spark.createDataFrame([], "Model STRING, verdict INT, profile_id BIGINT")
-    rows = long.select("Model", F.col("p_overall").alias("verdict"), "profile_id").withColumn(
-        "_u", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "Model", "profile_id"), 11) / F.lit(float(2 ** 53)))
-    strata = rows.groupBy("Model", "verdict").agg(F.count(F.lit(1)).alias("_n"))
-    margin = k + 10.0 * (k ** 0.5) + 20.0
-    # One row per (model, verdict code): at most 3 rows per enabled model.
-    thr = strata.select("Model", "verdict", "_n", F.least(F.lit(1.0), F.lit(margin) / F.col("_n")).alias("_thr"))
-    cand = rows.join(F.broadcast(thr), ["Model", "verdict"]).filter(F.col("_u") < F.col("_thr"))
-    w = Window.partitionBy("Model", "verdict").orderBy("_u", "profile_id")
-    ranked = cand.withColumn("_rk", F.row_number().over(w)).withColumn(
-        "_got", F.count(F.lit(1)).over(Window.partitionBy("Model", "verdict")))
-    ok = ranked.filter(F.col("_got") >= F.least(F.lit(k), F.col("_n")))
-    picked = ok.filter(F.col("_rk") <= k).select("Model", "verdict", "profile_id")
-    short = ranked.filter(F.col("_got") < F.least(F.lit(k), F.col("_n"))).select("Model", "verdict").distinct()
-    redo = rows.join(F.broadcast(short), ["Model", "verdict"]).withColumn(
-        "_rk", F.row_number().over(w)).filter(F.col("_rk") <= k).select("Model", "verdict", "profile_id")
-    return picked.unionByName(redo)
+    w = Window.partitionBy("Model", "verdict").orderBy(F.xxhash64(F.lit(seed), "Model", "profile_id"), "profile_id")
+    rows = long.select("Model", F.col("p_overall").alias("verdict"), "profile_id")
+    return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k).drop("_rank")
 
 
 def _bootstrap_group(key, pdf: pd.DataFrame, resamples: int, seed: int, level: float) -> pd.DataFrame:

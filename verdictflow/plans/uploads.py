@@ -9,6 +9,7 @@ from verdictflow.config import TAGS
 from verdictflow.plans.context import Tables
 from verdictflow.session import run_folder
 from verdictflow.sources import uploads as U
+from verdictflow.sources.tables import read_if_written
 
 
 def read_profiles(spark: SparkSession, base: str) -> DataFrame:
@@ -20,17 +21,19 @@ def load_profile_uploads(spark: SparkSession, base: str, out_dir: str | None = N
                          store: str | None = None) -> DataFrame:
     """Parse uploaded files into typed profile rows, quarantining malformed records.
 
-    Quarantined records (file, record number, reason) go to their own table;
-    fit records are appended to the profiles store (partitioned by upload),
-    which may live outside this run's folder. Returns the fit records.
+    Quarantined records (file, record number, reason) go to their own table.
+    Fit records of uploads that the profiles store does not hold yet are appended
+    to it, so loading the same files again adds nothing. Returns the fit records.
     """
-    out_dir = run_folder(spark, "uploads", out_dir).rstrip("/")
-    checked = U.checked_records(Tables(spark, base).csv_uploads)
+    out_dir = run_folder(spark, "uploads", out_dir)
     stored = f"{out_dir}/checked_records"
-    checked.write.mode("overwrite").parquet(stored)
+    U.checked_records(Tables(spark, base).csv_uploads).write.parquet(stored)
     table = spark.read.parquet(stored)
     table.filter(F.col("reason").isNotNull()).select("upload_id", "file_name", "row_no", "reason") \
-        .write.mode("overwrite").parquet(f"{out_dir}/upload_quarantine")
+        .write.parquet(f"{out_dir}/upload_quarantine")
     fit = table.filter(F.col("reason").isNull()).select("upload_id", "row_no", "about_me", "Human_flag", *TAGS)
-    fit.write.mode("append").partitionBy("upload_id").parquet(store or f"{out_dir}/profiles_store")
+    store = store or f"{out_dir}/profiles_store"
+    held = read_if_written(spark, store)
+    new = fit if held is None else fit.join(held.select("upload_id").distinct(), "upload_id", "left_anti")
+    new.write.mode("append").parquet(store)
     return fit

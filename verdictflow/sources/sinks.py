@@ -2,8 +2,8 @@
 
 Both sinks name their folder from a path template: '{timestamp}' becomes
 the run time as YYYY-MM-DD_HHMMSS and every '.csv' is removed, so one run
-writes e.g. ``model_metrics_2025-03-04_050607/``. An existing folder of the
-same name is overwritten.
+writes e.g. ``model_metrics_2025-03-04_050607/``. A folder that exists already
+is never replaced: the write fails and leaves it as it is.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def timestamped_folder(out_dir: str, template: str, run_time: datetime | None =
 def write_metrics_csv(metrics: DataFrame, folder: str) -> None:
     """One headered CSV file of the metrics (a few rows per model), columns in the fixed order."""
     cols = [F.col(c if c != "F1-Score" else "F1_Score").alias(c) for c in METRICS_FILE_COLUMNS]
-    metrics.select(*cols).coalesce(1).write.mode("overwrite").options(**CSV_WRITE).csv(folder)
+    metrics.select(*cols).coalesce(1).write.options(**CSV_WRITE).csv(folder)
 
 
 def read_metrics_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +94,7 @@ def csv_schema(df: DataFrame) -> StructType:
 def write_results_csv(results: DataFrame, folder: str) -> StructType:
     """Write the results as headered CSV part files, in parallel; returns the read-back schema."""
     flat = stringify_arrays(results)
-    flat.write.mode("overwrite").options(**CSV_WRITE).csv(folder)
+    flat.write.options(**CSV_WRITE).csv(folder)
     return csv_schema(flat)
 
 

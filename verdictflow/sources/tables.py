@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 PROFILE_COLUMNS = (
@@ -32,8 +33,20 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None if nothing was written there yet; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def profiles(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "profiles").select(*PROFILE_COLUMNS)
+    """The known profile columns that the table has; exports may lack a tag column."""
+    table = read_table(spark, base, "profiles")
+    return table.select(*[c for c in PROFILE_COLUMNS if c in table.columns])
 
 
 def model_replies(spark: SparkSession, base: str) -> DataFrame:

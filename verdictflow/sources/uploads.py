@@ -10,6 +10,7 @@ expressions on the records it yields.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -22,75 +23,41 @@ from verdictflow.functions.text import strip_ws
 
 PROFILE_FIELDS = ("about_me", "Human_flag", *TAGS)
 
-_PLAIN = re.compile(r'[^,\r\n"]*')
-_JUNK = re.compile(r'[^,\r\n]*')
+# A field up to the next comma or line end; a carriage return ends a line only before a line feed.
+_PLAIN = re.compile(r"[^,\r\n]*(?:\r(?!\n)[^,\r\n]*)*")
+_QUOTED = re.compile(r'"((?:[^"]++|"")*+)"')
 
 
-def split_records(body: str) -> list[tuple[list[str], str | None]]:
-    """Records of a CSV body as (fields, problem); problem is None, 'malformed_quote'
-    (a quote inside an unquoted field or text after a closing quote) or
-    'unterminated_quote' (a quoted field still open at the end of the body,
-    whose text then runs to the end). Empty lines give no record."""
-    if body.startswith("\ufeff"):
-        body = body[1:]
-    n = len(body)
-    out: list[tuple[list[str], str | None]] = []
+def split_records(body: str) -> Iterator[tuple[list[str], str | None]]:
+    """Records of a CSV body as (fields, problem), one at a time.
+
+    The problem is None, or 'unterminated_quote' for a quoted field still open at
+    the end of the body, whose text then runs to the end. Empty lines give no
+    record, but a line that holds only an empty quoted field does. A quote inside
+    an unquoted field, and text after a closing quote, are kept as text.
+    """
+    at, end = int(body.startswith("\ufeff")), len(body)
     fields: list[str] = []
-    problem: str | None = None
-    i = 0
-    if n == 0:
-        return out
-    while True:
-        if i < n and body[i] == '"':
-            parts, j = [], i + 1
-            while True:
-                k = body.find('"', j)
-                if k == -1:
-                    parts.append(body[j:])
-                    fields.append("".join(parts))
-                    out.append((fields, "unterminated_quote"))
-                    return out
-                parts.append(body[j:k])
-                if k + 1 < n and body[k + 1] == '"':
-                    parts.append('"')
-                    j = k + 2
-                    continue
-                i = k + 1
-                break
-            junk = _JUNK.match(body, i)
-            if junk.end() > i:
-                problem = problem or "malformed_quote"
-                parts.append(body[i:junk.end()])
-                i = junk.end()
-            fields.append("".join(parts))
-        else:
-            m = _PLAIN.match(body, i)
-            i = m.end()
-            value = m.group()
-            if i < n and body[i] == '"':
-                rest = _JUNK.match(body, i)
-                value += body[i:rest.end()]
-                i = rest.end()
-                problem = problem or "malformed_quote"
-            fields.append(value)
-        if i >= n:
-            if fields != [""]:
-                out.append((fields, problem))
-            return out
-        c = body[i]
-        if c == ",":
-            i += 1
-            if i >= n:
-                fields.append("")
-                out.append((fields, problem))
-                return out
+    quoted = False
+    while at < end or fields:
+        value = ""
+        if body.startswith('"', at):
+            quoted = True
+            closed = _QUOTED.match(body, at)
+            if closed is None:
+                yield [*fields, body[at + 1:].replace('""', '"')], "unterminated_quote"
+                return
+            value, at = closed[1].replace('""', '"'), closed.end()
+        rest = _PLAIN.match(body, at)
+        fields.append(value + rest[0])
+        at = rest.end()
+        if body.startswith(",", at):
+            at += 1
             continue
-        i += 2 if (c == "\r" and i + 1 < n and body[i + 1] == "\n") else 1
-        if fields != [""]:
-            out.append((fields, problem))
-        fields, problem = [], None
-        if i >= n:
-            return out
+        at += 2 if body.startswith("\r", at) else 1
+        if quoted or fields != [""]:
+            yield fields, None
+        fields, quoted = [], False
 
 
 RECORD_SCHEMA = (
@@ -100,24 +67,25 @@ RECORD_SCHEMA = (
 )
 
 
+_CHUNK_ROWS = 10_000  # records handed back to Spark at once
+
+
+def _file_records(upload_id: int, file_name: str, body: str) -> Iterator[tuple]:
+    records = split_records(body)
+    header = next(records, ([], None))[0]
+    place = {name: k for k, name in reversed(list(enumerate(header)))}
+    absent = [c for c in PROFILE_FIELDS if c not in place]
+    for row_no, (fields, problem) in enumerate(records, start=1):
+        values = [fields[place[c]] if c in place and place[c] < len(fields) else None for c in PROFILE_FIELDS]
+        yield (upload_id, file_name, row_no, *values, len(fields), len(header), problem, absent)
+
+
 def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = [f.split(" ")[0] for f in RECORD_SCHEMA.split(", ")]
     for pdf in batches:
-        rows = []
-        for upload_id, file_name, body in zip(pdf["upload_id"], pdf["file_name"], pdf["body"]):
-            recs = split_records(body or "")
-            if not recs:
-                continue
-            header = recs[0][0]
-            pos = {name: k for k, name in reversed(list(enumerate(header)))}
-            absent = [c for c in PROFILE_FIELDS if c not in pos]
-            for row_no, (fields, problem) in enumerate(recs[1:], start=1):
-                row = {"upload_id": upload_id, "file_name": file_name, "row_no": row_no}
-                for c in PROFILE_FIELDS:
-                    k = pos.get(c)
-                    row[c] = fields[k] if k is not None and k < len(fields) else None
-                row.update(n_fields=len(fields), n_header=len(header), problem=problem, absent=absent)
-                rows.append(row)
-        yield pd.DataFrame(rows, columns=[f.split(" ")[0] for f in RECORD_SCHEMA.split(", ")])
+        rows = (r for file in zip(pdf["upload_id"], pdf["file_name"], pdf["body"]) for r in _file_records(*file))
+        while chunk := list(itertools.islice(rows, _CHUNK_ROWS)):
+            yield pd.DataFrame(chunk, columns=names)
 
 
 def upload_records(uploads: DataFrame) -> DataFrame:
@@ -125,9 +93,8 @@ def upload_records(uploads: DataFrame) -> DataFrame:
     from verdictflow.session import ship_package
 
     ship_package(uploads.sparkSession)
-    spark = uploads.sparkSession
-    n = max(uploads.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    files = uploads.select("upload_id", "file_name", "body").repartition(n)
+    files = uploads.select("upload_id", "file_name", "body").repartition(
+        int(uploads.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return files.mapInPandas(_records, RECORD_SCHEMA)
 
 
@@ -143,8 +110,7 @@ _INTEGER = r"^[+-]?[0-9]+$"
 def checked_records(uploads: DataFrame) -> DataFrame:
     """Every record with its typed tag values and the reason it is quarantined (null if fit).
 
-    Reasons, first that applies: 'unterminated_quote', 'malformed_quote',
-    'field_count' (not as many fields as the header), 'bad_tag_value' (a tag
+    Reasons, first that applies: 'unterminated_quote', 'field_count' (not as many fields as the header), 'bad_tag_value' (a tag
     field that, stripped of white space, is neither empty nor an integer that
     fits the INT column).
     """
@@ -159,7 +125,6 @@ def checked_records(uploads: DataFrame) -> DataFrame:
         typed[t] = value
     reason = (
         F.when(F.col("problem") == "unterminated_quote", F.lit("unterminated_quote"))
-        .when(F.col("problem") == "malformed_quote", F.lit("malformed_quote"))
         .when(F.col("n_fields") != F.col("n_header"), F.lit("field_count"))
         .when(bad_tag, F.lit("bad_tag_value"))
     )

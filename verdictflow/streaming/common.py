@@ -57,11 +57,8 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 def commits(spark: SparkSession, folder: str) -> DataFrame | None:
     """The last committed attempt per batch id, or None before the first commit."""
-    try:
-        c = spark.read.parquet(_commits_path(folder))
-    except Exception:
-        return None
-    return c.groupBy("batch_id").agg(F.max_by("attempt", "committed_at").alias("attempt"))
+    c = tables.read_if_written(spark, _commits_path(folder))
+    return None if c is None else c.groupBy("batch_id").agg(F.max_by("attempt", "committed_at").alias("attempt"))
 
 
 def committed(spark: SparkSession, folder: str) -> DataFrame | None:

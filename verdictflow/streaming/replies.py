@@ -16,19 +16,17 @@ from verdictflow.operators.profiles import current_profiles
 from verdictflow.session import job_dir
 from verdictflow.streaming.common import committed, last_batch, run_to_end, stream_table, write_batch
 
-# Replies reach the log up to three weeks after generation; the watermark
-# waits longer than that, so no late reply is dropped from its hour.
-LATENESS = "30 days"
-
-
 def _folder(out_dir: str, name: str) -> str:
     return os.path.join(out_dir, name) if "://" not in out_dir else f"{out_dir.rstrip('/')}/{name}"
 
 
 def hourly_reply_counts(replies: DataFrame) -> DataFrame:
-    """Streaming: distinct replies per model and UTC hour of generation (update mode)."""
-    dedup = replies.withWatermark("generated_at", LATENESS).dropDuplicatesWithinWatermark(["reply_id"])
-    return dedup.groupBy(F.window("generated_at", "1 hour").alias("w"), "model_name").agg(
+    """Streaming: distinct replies per model and UTC hour of generation (update mode).
+
+    There is no watermark, so a reply counts however late it arrives or is read.
+    The price is state that remembers every reply id.
+    """
+    return replies.select("reply_id", "model_name", "generated_at").dropDuplicates(["reply_id"]).groupBy(F.window("generated_at", "1 hour").alias("w"), "model_name").agg(
         F.count(F.lit(1)).alias("n_replies"))
 
 
