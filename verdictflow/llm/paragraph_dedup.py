@@ -2,8 +2,9 @@
 
 Every paragraph gets MinHash values over its word shingles, cut into bands. The
 number of bands follows from the recall asked for at the similarity threshold.
-Paragraphs that agree in a band are compared by the exact Jaccard similarity of
-their shingle sets, and of each group of linked paragraphs the first one stays.
+Paragraphs that agree in a band, and in one of the rare shingles that similar sets
+must share, are compared by the exact Jaccard similarity of their shingle sets. Of
+each group of linked paragraphs the first one stays.
 """
 
 from __future__ import annotations
@@ -101,10 +102,11 @@ def repeated_paragraphs(documents: DataFrame, min_words: int = MIN_WORDS, simila
     place = F.struct("doc_id", "paragraph")
     distinct = stored(found.groupBy("id").agg(F.min(place).alias("first"), F.first("keys").alias("keys"), F.count("*").alias("n")), "distinct-paragraphs")
 
-    banded = distinct.select("id", "n", F.explode("keys").alias("grp"))
-    crowded = banded.groupBy("grp").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("grp")
-    groups = stored(banded.join(crowded, "grp").select("grp", "id", "n", F.lit(0).alias("sig")), "colliding-paragraphs")
-    sets = stored(_shingle_sets(named, distinct.join(groups.select("id").distinct(), "id").select("id", "first.*")), "shingle-sets")
+    colliding = stored(_crowded(distinct.select("id", "n", F.explode("keys").alias("grp"))), "colliding-paragraphs")
+    sets = stored(_shingle_sets(named, distinct.join(colliding.select("id").distinct(), "id").select("id", "first.*")), "shingle-sets")
+    rare = _rarest(sets, similarity)
+    groups = stored(_crowded(colliding.join(rare, "id").select("id", "n", F.xxhash64("grp", "shingle").alias("grp")))
+                    .withColumn("sig", F.lit(0)), "candidate-groups")
 
     def verify(pairs: DataFrame) -> DataFrame:
         left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
@@ -123,6 +125,27 @@ def repeated_paragraphs(documents: DataFrame, min_words: int = MIN_WORDS, simila
                     F.col("component").alias("component_id")))
 
 
+def _crowded(members: DataFrame) -> DataFrame:
+    """The rows of `members` (id, n, grp) whose group has more than one id."""
+    shared = members.groupBy("grp").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("grp")
+    return members.join(shared, "grp")
+
+
+def _rarest(sets: DataFrame, similarity: float) -> DataFrame:
+    """Rows (id, shingle): of each set its rarest shingles, enough that any two similar sets share one of them.
+
+    A set of n shingles shares at least similarity * n with a similar one, so it
+    cannot miss it in all of its n - similarity * n + 1 first shingles of a common
+    order. Variants of one text that changed in different places have rare
+    shingles of their own and part here, before any two are compared.
+    """
+    each = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    often = each.groupBy("shingle").agg(F.count("*").alias("often"))
+    ordered = each.join(often, "shingle").groupBy("id", "size").agg(F.array_sort(F.collect_list(F.struct("often", "shingle"))).alias("order"))
+    first = F.slice("order", F.lit(1), F.col("size") - F.ceil(F.col("size") * similarity - 1e-9).cast("int") + 1)
+    return ordered.select("id", F.explode(first).alias("s")).select("id", "s.shingle")
+
+
 def _shingle_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """The shingle sets of chosen paragraphs: rows (id, shingles) for the rows (id, doc_id, paragraph) of `wanted`."""
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
