@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from verdictflow.session import job_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` to a fresh shared folder and read it back.
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """Write `df` to a fresh shared folder, with more Parquet options if given, and read it back.
 
     Later steps then start from files that outlive any executor, and an
     expensive plan runs once however often its rows are used.
     """
     path = job_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(compression="zstd", **options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

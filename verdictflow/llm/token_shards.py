@@ -37,9 +37,11 @@ SHARD_SEQUENCES = 8_192  # sequences in a shard: 32 MB
 KEY = 0x5DEECE66D
 ROUNDS = 6
 END = "\n"  # closes a record
-RANKS = "byte_bpe_50k.tiktoken"
+RANKS = "byte_bpe_multi_50k.tiktoken"  # for text in several languages
 # How the vocabulary's text splits into pieces before its merges apply.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Large pages and a higher level: tokens take a sixth less room on the way to the shards.
+_DENSE = {"parquet.compression.codec.zstd.level": "9", "parquet.page.size": str(8 << 20)}
 _CACHE = 400_000  # words whose tokens a worker remembers
 _SPACES = re.compile(r"\s (?:\s|$)")
 
@@ -148,7 +150,7 @@ def write_shards(documents: DataFrame, out_dir: str, ranks_file: str, length: in
     words gives an empty index and no shard.
     """
     ship_package(documents.sparkSession)
-    sequences = stored(packed(documents, ranks_file, length), "sequences")
+    sequences = stored(packed(documents, ranks_file, length), "sequences", **_DENSE)
     counts = sequences.groupBy("task").agg(F.count("*").alias("n"))
     before = counts.select("task", (F.sum("n").over(Window.orderBy("task")) - F.col("n")).alias("before"))  # a row for each input split
     total = sequences.count()
