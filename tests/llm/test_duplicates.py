@@ -104,6 +104,20 @@ def test_repeated_paragraphs_equal_brute_force(spark, docs):
     assert paragraph_dedup.repeated_paragraphs(docs([(7, None)])).count() == 0
 
 
+def test_paragraph_chains_link_as_all_pairs_do(spark, docs):
+    rng, lines = random.Random(8), []
+    for seed in range(4):
+        words = prose(20 + seed, 90)
+        for _ in range(12):  # each a small edit of one before it, so that ends of a chain are far apart
+            lines.append(" ".join(words))
+            words = list(words)
+            words[rng.randrange(90)] = "edited"
+    rng.shuffle(lines)
+    got = {r.doc_id: r.kept_doc_id for r in paragraph_dedup.repeated_paragraphs(docs(enumerate(lines)), recall=0.999999).collect()}
+    linked = [(a, b) for a, b in itertools.combinations(range(len(lines)), 2) if jaccard(lines[a], lines[b]) >= 0.8]
+    assert got == {k: v for k, v in groups_of(range(len(lines)), linked).items() if k != v}
+
+
 def test_more_bands_for_more_recall():
     assert paragraph_dedup.bands_for(0.8, 0.99) == 9
     assert 1 - (1 - 0.8 ** 4) ** 9 >= 0.99 > 1 - (1 - 0.8 ** 4) ** 8

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdictflow.session import job_dir
@@ -62,32 +62,31 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def matches(groups: DataFrame, near: str, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Verified links (a, b) between the members of colliding `groups` (grp, id, n, sig).
-
-    All pairs of a group are never made. Its members with the most copies n serve as
-    leaders, for variants are closer to what they were made from than to each other. Of
-    the pairs (a: leader, b: member) for which `near`, a condition on the
-    signatures x and y, holds, `verify` keeps the true ones, and members that
-    match a leader are settled. The rest go on with more leaders, so a group of
-    copies takes one round and no unmatched member is given up before every
-    leader of its group was tried.
+    """Verified links (a, b) that connect the members of colliding `groups` (grp, id, n, sig) just as all true pairs would.
+
+    A pair is a candidate if `near`, a condition on the signatures x and y, holds
+    within the join, and `verify` keeps the true ones of the pairs (a, b). First
+    each group's member with the most copies n is compared with the others, for
+    variants are closest to what they were made from. That connects most of a
+    group. Of the rest only members of different parts are compared, and of two
+    parts at least one is not the group's largest, so a group takes work in
+    proportion to its size times the members outside its largest part.
     """
-    found, leaders = None, 1
-    while True:
-        order = Window.partitionBy("grp").orderBy(F.desc("n"), "id")
-        lead = (groups.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= leaders)
-                .select("grp", F.col("id").alias("a"), F.col("sig").alias("x")))
-        pairs = (groups.join(lead, "grp").withColumnRenamed("sig", "y").where(f"a <> id and {near}")
-                 .select("a", F.col("id").alias("b")).distinct())
-        good = stored(verify(pairs).select("a", "b"), "matches")
-        found = good if found is None else found.union(good)
-        rest = (groups.join(good.select(F.col("b").alias("id")).distinct(), "id", "left_anti")
-                .join(lead.select("grp", F.col("a").alias("id")), ["grp", "id"], "left_anti"))
-        crowded = rest.groupBy("grp").agg(F.count("*").alias("left")).where("left > 1").select("grp")
-        groups = stored(rest.join(crowded, "grp", "left_semi").select("grp", "id", "n", "sig"), "groups")
-        if groups.isEmpty():
-            return found
-        leaders *= 4
+    def compare(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
+        pairs = (left.withColumnsRenamed({"id": "l", "sig": "x", "part": "p"})
+                 .join(right.withColumnsRenamed({"id": "r", "sig": "y", "part": "q"}), "grp").where(f"{condition} and {near}")
+                 .select(F.least("l", "r").alias("a"), F.greatest("l", "r").alias("b")).distinct())
+        return stored(verify(pairs).select("a", "b"), "matches")
+
+    lead = (groups.groupBy("grp").agg(F.max_by(F.struct("id", "sig"), F.struct("n", "id")).alias("top")).select("grp", "top.*"))
+    first = compare(lead, groups.select("grp", "id", "sig"), "l <> r")
+    parts = stored(groups.join(components(first), F.col("id") == F.col("node"), "left")
+                   .select("grp", "id", "sig", F.coalesce("component", "id").alias("part")), "group-parts")
+    largest = (parts.groupBy("grp", "part").agg(F.count("*").alias("size")).groupBy("grp")
+               .agg(F.max_by("part", F.struct("size", "part")).alias("largest"), F.count("*").alias("n")).where("n > 1"))
+    split = parts.join(largest.select("grp", "largest"), "grp")
+    members = split.drop("largest")
+    return first.union(compare(split.where("part <> largest").drop("largest"), members, "p <> q"))
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable: Column, rows: int) -> DataFrame:

@@ -105,8 +105,10 @@ def repeated_paragraphs(documents: DataFrame, min_words: int = MIN_WORDS, simila
     colliding = stored(_crowded(distinct.select("id", "n", F.explode("keys").alias("grp"))), "colliding-paragraphs")
     sets = stored(_shingle_sets(named, distinct.join(colliding.select("id").distinct(), "id").select("id", "first.*")), "shingle-sets")
     rare = _rarest(sets, similarity)
-    groups = stored(_crowded(colliding.join(rare, "id").select("id", "n", F.xxhash64("grp", "shingle").alias("grp")))
-                    .withColumn("sig", F.lit(0)), "candidate-groups")
+    groups = stored(_crowded(colliding.join(rare, "id").select("id", "n", "sig", F.xxhash64("grp", "shingle").alias("grp")), "sig.early"),
+                    "candidate-groups")
+    # All that two sets share comes at or after the first shingle they share.
+    near = f"least(x.left, y.left) >= {similarity / (1 + similarity)} * (x.size + y.size) - 1e-9"
 
     def verify(pairs: DataFrame) -> DataFrame:
         left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
@@ -115,7 +117,7 @@ def repeated_paragraphs(documents: DataFrame, min_words: int = MIN_WORDS, simila
         return (pairs.join(left, "a").join(right, "b")
                 .where(both >= similarity * (F.size("sa") + F.size("sb") - both)).select("a", "b"))
 
-    linked = components(matches(groups, "true", verify))
+    linked = components(matches(groups, near, verify))
     grouped = distinct.select("id", "first").join(linked, F.col("id") == F.col("node"), "left").select("id", "first", F.coalesce("component", "id").alias("component"))
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"))
     labels = stored(grouped.join(kept, "component").select("id", "component", "kept"), "paragraph-groups")
@@ -125,25 +127,29 @@ def repeated_paragraphs(documents: DataFrame, min_words: int = MIN_WORDS, simila
                     F.col("component").alias("component_id")))
 
 
-def _crowded(members: DataFrame) -> DataFrame:
-    """The rows of `members` (id, n, grp) whose group has more than one id."""
-    shared = members.groupBy("grp").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("grp")
+def _crowded(members: DataFrame, needed: str = "true") -> DataFrame:
+    """The rows of `members` (id, grp, ...) whose group has more than one id, and a row for which `needed` holds."""
+    shared = (members.groupBy("grp").agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.max(F.expr(needed)).alias("ok"))
+              .where("lo < hi and ok").select("grp"))
     return members.join(shared, "grp")
 
 
 def _rarest(sets: DataFrame, similarity: float) -> DataFrame:
-    """Rows (id, shingle): of each set its rarest shingles, enough that any two similar sets share one of them.
-
-    A set of n shingles shares at least similarity * n with a similar one, so it
-    cannot miss it in all of its n - similarity * n + 1 first shingles of a common
-    order. Variants of one text that changed in different places have rare
-    shingles of their own and part here, before any two are compared.
+    """Rows (id, shingle, sig): of each set its rarest shingles, enough that any two similar sets share one of them.
+
+    In a common order, rare first, the first shingle that two similar sets share
+    has at least similarity * n shingles of either set (of n) from it on. In the
+    smaller set these are even 2 * similarity / (1 + similarity) * n, which `early`
+    marks; `left` counts them. Variants of one text that changed in different
+    places begin with shingles of their own and part here, before any two are
+    compared.
     """
     each = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     often = each.groupBy("shingle").agg(F.count("*").alias("often"))
     ordered = each.join(often, "shingle").groupBy("id", "size").agg(F.array_sort(F.collect_list(F.struct("often", "shingle"))).alias("order"))
-    first = F.slice("order", F.lit(1), F.col("size") - F.ceil(F.col("size") * similarity - 1e-9).cast("int") + 1)
-    return ordered.select("id", F.explode(first).alias("s")).select("id", "s.shingle")
+    return (ordered.select("id", "size", F.posexplode("order").alias("place", "s")).withColumn("left", F.expr("size - place"))
+            .where(f"left >= {similarity} * size - 1e-9")
+            .select("id", "s.shingle", F.struct("size", "left", F.expr(f"left >= {2 * similarity / (1 + similarity)} * size - 1e-9").alias("early")).alias("sig")))
 
 
 def _shingle_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
