@@ -111,6 +111,37 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.when(den > 0, num.cast("double") / den.cast("double")).otherwise(F.lit(0.0))
 
 
+def f1_score(tp: Column, fp: Column, fn: Column) -> Column:
+    """The harmonic mean of precision and recall, 0 where they are."""
+    p, r = _ratio(tp, tp + fp), _ratio(tp, tp + fn)
+    return F.when(p + r > 0, F.lit(2.0) * (p * r) / (p + r)).otherwise(F.lit(0.0))
+
+
+def compare_screens(judged: DataFrame, group_cols: list[str], more: dict[str, Column] | None = None) -> DataFrame:
+    """Two screens scored on the same profiles, per group and tag.
+
+    `judged` has a row per profile with, besides the group columns, `y_<tag>`,
+    `old_<tag>` and `new_<tag>` for each tag and for 'overall'. A profile counts for
+    a tag if all three are 0 or 1. `more` holds further aggregates over all profiles.
+    """
+    names = [c.removeprefix("y_") for c in judged.columns if c.startswith("y_")]
+    cells = [F.struct(F.lit(t).alias("Tag"), F.col(f"y_{t}").alias("y"), F.col(f"old_{t}").alias("old"), F.col(f"new_{t}").alias("new"))
+             for t in names]
+    others = [c for c in judged.columns if not c.startswith(("y_", "old_", "new_"))]
+    rows = judged.select(*others, F.inline(F.array(*cells)))
+    usable = F.col("y").isin(0, 1) & F.col("old").isin(0, 1) & F.col("new").isin(0, 1)
+
+    def f1(screen: str) -> Column:
+        tp, fp, fn = (F.count_if(usable & (F.col("y") == y) & (F.col(screen) == p)) for y, p in ((1, 1), (0, 1), (1, 0)))
+        return f1_score(tp, fp, fn)
+
+    was_right, is_right = F.col("old") == F.col("y"), F.col("new") == F.col("y")
+    return rows.groupBy(*group_cols, "Tag").agg(
+        F.count_if(usable).alias("n_scored"), f1("old").alias("F1_old"), f1("new").alias("F1_new"),
+        F.count_if(usable & ~was_right & is_right).alias("n_fixed"), F.count_if(usable & was_right & ~is_right).alias("n_broken"),
+        *[c.alias(name) for name, c in (more or {}).items()]).where("n_scored > 0")
+
+
 def binary_metrics(counts: DataFrame) -> DataFrame:
     """Precision, recall, F1 and accuracy from confusion counts; 0 for an empty denominator.
 
