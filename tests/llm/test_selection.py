@@ -159,6 +159,14 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert vector_search.top_k(few.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+@pytest.mark.parametrize("last", [33_023, 33_535, 40_000])
+def test_top_k_of_dense_scores(spark, last):
+    """Consecutive scores, with a few just above the bin that is refined (259 wide for the first number)."""
+    rows = spark.range(last + 1).selectExpr("id as vec_id", "array(id / 1024D) as embedding")
+    got = vector_search.top_k(rows, F.col("vec_id").isin(1, 2, 3)).collect()
+    assert {tuple(r) for r in got} == {(q, k + 1, last - k, q * (last - k)) for q in (1, 2, 3) for k in range(10)}
+
+
 @pytest.mark.parametrize("bits", [20, 3])
 def test_backoff_scores_equal_brute_force(spark, docs, monkeypatch, bits):
     monkeypatch.setattr(lm_scoring, "FREQUENT_BITS", bits)

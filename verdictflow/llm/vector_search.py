@@ -60,13 +60,13 @@ def _scored(batches: Iterator[pa.RecordBatch], ids: np.ndarray, queries: np.ndar
             yield own, _scores(vectors, queries), own[:, None] != ids[None, :]
 
 
-def _histogram(vectors: DataFrame, ids, queries, low, width) -> DataFrame:
-    """Scores counted by query and bin; scores outside a query's range are left out."""
+def _histogram(vectors: DataFrame, ids, queries, low, high, width) -> DataFrame:
+    """Scores counted by query and bin; scores outside a query's range, from `low` to below `high`, are left out."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(ids) * BINS, np.int64)
         for _, scores, other in _scored(batches, ids, queries):
             bins = (scores - low) // width
-            kept = other & (bins >= 0) & (bins < BINS)
+            kept = other & (scores >= low) & (scores < high)
             total += np.bincount((bins + np.arange(len(ids)) * BINS)[kept], minlength=len(total))
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at // BINS, pa.int32()), pa.array(at % BINS, pa.int32()), pa.array(total[at])], ["q", "bin", "n"])
@@ -75,17 +75,18 @@ def _histogram(vectors: DataFrame, ids, queries, low, width) -> DataFrame:
 
 def _search(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, largest: float, k: int) -> DataFrame:
     reach = np.abs(queries).sum(1).astype(np.int64) * int(largest) + 1
-    low, width = -reach, np.maximum(1, -(-2 * reach // BINS))
+    low, high, width = -reach, reach.copy(), np.maximum(1, -(-2 * reach // BINS))
     above, open_ = np.zeros(len(ids), np.int64), np.ones(len(ids), bool)
     down = Window.partitionBy("q").orderBy(F.desc("bin"))
     while open_.any():
         q = np.flatnonzero(open_)
         left = F.element_at(F.array(*[F.lit(int(k - a)) for a in above[q]]), F.col("q") + 1)
-        edge = (_histogram(vectors, ids[q], queries[q], low[q], width[q]).withColumn("upto", F.sum("n").over(down))
+        edge = (_histogram(vectors, ids[q], queries[q], low[q], high[q], width[q]).withColumn("upto", F.sum("n").over(down))
                 .where((F.col("upto") >= left) & (F.col("upto") - F.col("n") < left)).select("q", "bin", "n", "upto").toPandas())
         open_[:] = False  # a query with fewer than k candidates keeps them all
         at = q[edge["q"].to_numpy(np.int64)]
         low[at] += edge["bin"].to_numpy(np.int64) * width[at]
+        high[at] = np.minimum(high[at], low[at] + width[at])  # finer bins may reach further, to scores that `above` has
         above[at] += (edge["upto"] - edge["n"]).to_numpy(np.int64)
         open_[at] = (width[at] > 1) & (above[at] + edge["n"].to_numpy(np.int64) > 4 * k)
         width[at] = np.where(open_[at], np.maximum(1, -(-width[at] // BINS)), width[at])
