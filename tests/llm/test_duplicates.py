@@ -132,6 +132,12 @@ def test_repeated_lines_and_small_edits(spark, docs):
     assert line_dedup.repeated_lines(docs([(6, None)])).count() == 0
 
 
+def test_lines_with_other_numbers_stay(spark, docs):
+    texts = ["Revenue in 2019: 45 million", "Revenue in 2020: 61 million", "Section 1", "Section 2", "section 2.", "2019", "2020"]
+    got = {(r.doc_id, r.kept_doc_id) for r in line_dedup.repeated_lines(docs(enumerate(texts))).collect()}
+    assert got == {(4, 3)}
+
+
 def test_line_dedup_runs_no_python(spark, docs):
     plan = line_dedup.simhash_of(docs([(1, "a b")]).selectExpr("doc_id", "0 as line", "text"))._jdf.queryExecution().toString()
     assert "Python" not in plan.replace("PythonRDD", "") and "Arrow" not in plan
