@@ -138,6 +138,18 @@ def test_lines_with_other_numbers_stay(spark, docs):
     assert got == {(4, 3)}
 
 
+def test_lines_with_replaced_words_are_all_found(spark, docs):
+    rng, lines, want = random.Random(4), [], set()
+    for seed, n in enumerate([5, 6, 9, 10, 12, 15, 20, 27, 40, 60] * 4):
+        words = prose(100 + seed, n)
+        edited = list(words)
+        for at in rng.sample(range(n), 1 if n < 10 else 2):
+            edited[at] = "changed"
+        want.add((len(lines) + 1, len(lines)))
+        lines += [" ".join(words), " ".join(edited)]
+    assert {(r.doc_id, r.kept_doc_id) for r in line_dedup.repeated_lines(docs(enumerate(lines))).collect()} == want
+
+
 def test_line_dedup_runs_no_python(spark, docs):
-    plan = line_dedup.simhash_of(docs([(1, "a b")]).selectExpr("doc_id", "0 as line", "text"))._jdf.queryExecution().toString()
+    plan = line_dedup.normalised(docs([(1, "a b")]).selectExpr("doc_id", "0 as line", "text"))._jdf.queryExecution().toString()
     assert "Python" not in plan.replace("PythonRDD", "") and "Arrow" not in plan
