@@ -78,9 +78,12 @@ def test_items_in_several_blocks_give_the_same(spark, docs, monkeypatch):
     assert sorted(r.doc_id for r in decontamination.decontaminate(table, items).collect()) == [6, 7, 8]
 
 
-@pytest.mark.parametrize("quotas", [[1], [3, 1], [500, 300, 150, 50], [7, 5, 3, 1, 1, 1]])
+@pytest.mark.parametrize("quotas", [[1], [3, 1], [500, 300, 150, 50], [7, 5, 3, 1, 1, 1], [500] + [1] * 1_000])
 def test_every_source_stays_within_one_block_of_its_share(quotas):
-    n, slots = sum(quotas), mixing.fair_cycle(quotas)
+    n, slots = sum(quotas), [[] for _ in quotas]
+    for t, (s, b) in enumerate(mixing.fair_order(quotas, quotas)):
+        assert b == len(slots[s])
+        slots[s].append(t)
     assert sorted(t for s in slots for t in s) == list(range(n))
     for q, own in zip(quotas, slots):
         assert all(abs(sum(t < end for t in own) - end * q / n) < 1 for end in range(n + 1))
@@ -101,6 +104,15 @@ def test_mixing_keeps_all_documents_and_meets_the_weights(spark, docs, monkeypat
     assert mixing.in_mixed_order(docs(rows)).columns == ["doc_id", "text", "source", "position"]
 
 
+def test_mixing_meets_very_small_weights(spark, docs, monkeypatch):
+    monkeypatch.setattr(mixing, "PART", 1_000)
+    rows = [(i, "t", "big" if i else "small") for i in range(9_001)]
+    order = mixing.mix(docs(rows), {"big": 4_000, "small": 1}, block=1).orderBy("position_").collect()
+    assert [r.position_ for r in order] == list(range(len(order))) and len({r.doc_id for r in order}) == 9_001
+    places = [r.position_ for r in order if r.source == "small"]
+    assert all(abs(k - p / 4_001) < 1 and abs(k + 1 - (p + 1) / 4_001) < 1 for k, p in enumerate(places))
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 5, 64, 1_000, 4_097])
 def test_slots_are_a_permutation(n):
     slots = token_shards.permute(np.arange(n), n)

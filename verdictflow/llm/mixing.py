@@ -6,58 +6,69 @@ floor(j / w) on and must have it by slot ceil((j + 1) / w); of the blocks that m
 go, the one with the earliest deadline does. Every source is then less than one
 block away from its share at every slot.
 
-Shares are whole numbers of slots in a cycle, so one cycle is scheduled and all
-later ones repeat it: a document's place is arithmetic on its number within its
-source. Sources that run out start over, so no document is left out.
+Shares are exact: weights are taken as the fractions that their floating-point
+numbers stand for. The schedule holds one row per block, is written in parts and
+joined to the documents by their number within their source. Sources that run out
+start over, so no document is left out.
 """
 
 from __future__ import annotations
 
 import heapq
+import itertools
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from verdictflow.llm.common import free_name
+from verdictflow.llm.common import free_name, stored
 from verdictflow.sources.tables import read_table
 
-CYCLE = 1_000  # slots over which the weights are rounded
 BLOCK = 4  # documents in a block
 TEMPERATURE = 0.7  # default weights: a source's number of documents to this power
 GROUP_ROWS = 50_000  # documents numbered by one task at a time
-_PLAN = "array<struct<src:string,size:bigint,cycle:bigint,slots:array<int>,draws:bigint>>"
-
-
-def fair_cycle(quotas: list[int]) -> list[list[int]]:
-    """For each source, the slots of its blocks in a cycle of sum(quotas) slots, earliest deadline first."""
-    n = sum(quotas)
-    released = [[] for _ in range(n)]
-    for s, q in enumerate(quotas):
-        for j in range(q):
-            released[j * n // q].append((-(-(j + 1) * n // q), s))
-    slots, ready = [[] for _ in quotas], []
-    for t in range(n):
-        for block in released[t]:
-            heapq.heappush(ready, block)
-        slots[heapq.heappop(ready)[1]].append(t)
-    return slots
-
-
-def _plan(sizes: dict[str, int], weights: dict[str, float], block: int) -> list[dict]:
-    """Per source: its slots in the cycle and its draws until every document of every source has come."""
-    total = sum(weights[s] for s in sizes)
-    quotas = {s: max(1, round(CYCLE * weights[s] / total)) for s in sizes}
-    cycle = sum(quotas.values())
-    slots = dict(zip(quotas, fair_cycle(list(quotas.values()))))
-
-    def slot(s, b):
-        return b // quotas[s] * cycle + slots[s][b % quotas[s]]
-
-    end = max((slot(s, (n - 1) // block) + 1 for s, n in sizes.items()), default=0)
-    return [{"src": s, "size": n, "cycle": cycle, "slots": slots[s],
-             "draws": block * (end // cycle * quotas[s] + sum(t < end % cycle for t in slots[s]))} for s, n in sizes.items()]
+PART = 1_000_000  # slots scheduled before they are written
+_PLAN = "array<struct<src:string,s:int,size:bigint,draws:bigint>>"
+
+
+def fair_order(weights: list[int], needed: list[int]) -> Iterator[tuple[int, int]]:
+    """Slot by slot the source and the number of its block, until every source has had its `needed` blocks."""
+    total, given, left = sum(weights), [0] * len(weights), len(weights)
+    waiting, ready = [(0, s) for s in range(len(weights))], []  # by first slot, by deadline
+    for t in itertools.count():
+        if not left:
+            return
+        while waiting and waiting[0][0] <= t:
+            s = heapq.heappop(waiting)[1]
+            heapq.heappush(ready, (-(-(given[s] + 1) * total // weights[s]), s))
+        s = heapq.heappop(ready)[1]
+        yield s, given[s]
+        given[s] += 1
+        left -= given[s] == needed[s]
+        heapq.heappush(waiting, (given[s] * total // weights[s], s))
+
+
+def whole(weights: list[float]) -> list[int]:
+    """Whole numbers in exactly the proportions of `weights`."""
+    ratios = [float(w).as_integer_ratio() for w in weights]
+    common = max((d for _, d in ratios), default=1)  # all are powers of two
+    return [n * (common // d) for n, d in ratios]
+
+
+def _schedule(spark: SparkSession, weights: list[float], needed: list[int]) -> tuple[DataFrame, np.ndarray]:
+    """The slot of every block, as rows (s, b, slot), and each source's number of blocks."""
+    order, at, blocks, found = fair_order(whole(weights), needed), 0, np.zeros(len(weights), np.int64), None
+    while found is None or len(part) == PART:
+        part = np.array(list(itertools.islice(order, PART)), np.int64).reshape(-1, 2)
+        table = pa.table({"s": pa.array(part[:, 0], pa.int32()), "b": part[:, 1], "slot": np.arange(at, at + len(part))})
+        rows = stored(spark.createDataFrame(table), "slots")
+        found = rows if found is None else found.union(rows)
+        blocks += np.bincount(part[:, 0], minlength=len(weights))
+        at += len(part)
+    return found, blocks
 
 
 def mix(documents: DataFrame, weights: Mapping[str | None, float] | None = None, block: int = BLOCK, seed: int = 0) -> DataFrame:
@@ -82,7 +93,9 @@ def mix(documents: DataFrame, weights: Mapping[str | None, float] | None = None,
         if min(named.values(), default=0) <= 0:
             raise ValueError("weights must be positive")
         share = {s: named.get(s, min(named.values())) for s in sizes}
-    plan = documents.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(_plan(sizes, share, block))), _PLAN)))
+    slots, blocks = _schedule(documents.sparkSession, [share[s] for s in sizes], [-(-n // block) for n in sizes.values()])
+    plan = [{"src": s, "s": i, "size": n, "draws": block * int(blocks[i])} for i, (s, n) in enumerate(sizes.items())]
+    plan = documents.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(plan)), _PLAN)))
 
     # Number each source's documents from 0. A source is numbered in groups, each
     # shifted by the groups before it, so that no task gets a whole large source.
@@ -96,8 +109,8 @@ def mix(documents: DataFrame, weights: Mapping[str | None, float] | None = None,
                 .withColumn("i", F.col("i") + F.col("before")))
     drawn = numbered.withColumn("epoch", F.explode(F.expr("sequence(0L, (draws - 1 - i) div size)")))
     draw = drawn.withColumn("draw", F.expr("i + epoch * size")).withColumn("b", F.expr(f"draw div {block}"))
-    slot = "b div size(slots) * cycle + slots[int(b % size(slots))]"
-    return draw.select("doc.*", F.col("epoch").alias(names[0]), F.expr(f"({slot}) * {block} + draw % {block}").alias(names[1]))
+    return (draw.join(slots, ["s", "b"])
+            .select("doc.*", F.col("epoch").alias(names[0]), F.expr(f"slot * {block} + draw % {block}").alias(names[1])))
 
 
 def in_mixed_order(documents: DataFrame, weights: Mapping[str | None, float] | None = None) -> DataFrame:
