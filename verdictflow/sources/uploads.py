@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from verdictflow.config import TAGS
 from verdictflow.functions.text import strip_ws
+from verdictflow.operators.partitioning import spread_for_cpu
+from verdictflow.session import ship_package
 
 PROFILE_FIELDS = ("about_me", "Human_flag", *TAGS)
 
@@ -89,13 +91,13 @@ def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def upload_records(uploads: DataFrame) -> DataFrame:
-    """One row per data record of every upload, fields mapped by the file's own header."""
-    from verdictflow.session import ship_package
+    """One row per data record of every upload, fields mapped by the file's own header.
 
+    Files are read where the scan puts them; their bodies are shuffled only if that
+    would leave cores idle.
+    """
     ship_package(uploads.sparkSession)
-    files = uploads.select("upload_id", "file_name", "body").repartition(
-        int(uploads.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return files.mapInPandas(_records, RECORD_SCHEMA)
+    return spread_for_cpu(uploads.select("upload_id", "file_name", "body")).mapInPandas(_records, RECORD_SCHEMA)
 
 
 def read_profiles(uploads: DataFrame) -> DataFrame:

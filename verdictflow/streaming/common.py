@@ -10,6 +10,9 @@ the checkpoint this gives exactly-once results with plain Parquet folders.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,21 +41,32 @@ def run_to_end(writer, checkpoint: str) -> None:
         raise err
 
 
+COMMIT_SCHEMA = "batch_id BIGINT, attempt STRING, committed_at TIMESTAMP"
+
+
+def new_attempt() -> str:
+    return "a" + uuid.uuid4().hex
+
+
 def _commits_path(folder: str) -> str:
     return f"{folder.rstrip('/')}__commits"
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one micro-batch's rows to a new attempt folder, then record the commit."""
-    import uuid
-    from datetime import datetime, timezone
-
-    attempt = "a" + uuid.uuid4().hex
+    attempt = new_attempt()
     df.write.parquet(f"{folder.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
-    spark = df.sparkSession
-    record = spark.createDataFrame([(batch_id, attempt, datetime.now(timezone.utc))],
-                                   "batch_id BIGINT, attempt STRING, committed_at TIMESTAMP")
-    record.write.mode("append").parquet(_commits_path(folder))
+    commit_attempt(df.sparkSession, folder, batch_id, attempt)
+
+
+def attempt_folder(out_dir: str, output: str, batch_id: int, attempt: str) -> str:
+    return f"{out_dir.rstrip('/')}/{output}/batch_id={batch_id}/attempt={attempt}"
+
+
+def commit_attempt(spark: SparkSession, out_dir: str, batch_id: int, attempt: str) -> None:
+    """Make what an attempt wrote to all outputs of `out_dir` count, at once."""
+    record = spark.createDataFrame([(batch_id, attempt, datetime.now(timezone.utc))], COMMIT_SCHEMA)
+    record.write.mode("append").parquet(_commits_path(out_dir))
 
 
 def commits(spark: SparkSession, folder: str) -> DataFrame | None:
@@ -61,9 +75,12 @@ def commits(spark: SparkSession, folder: str) -> DataFrame | None:
     return None if c is None else c.groupBy("batch_id").agg(F.max_by("attempt", "committed_at").alias("attempt"))
 
 
-def committed(spark: SparkSession, folder: str) -> DataFrame | None:
-    """Rows of the committed attempts of every batch, with their batch_id; None if none."""
-    c = commits(spark, folder)
+def committed(spark: SparkSession, folder: str, log: str | None = None) -> DataFrame | None:
+    """Rows of the committed attempts of every batch, with their batch_id; None if none.
+
+    `log` names the folder whose commit records count, if `folder` is one of several outputs.
+    """
+    c = commits(spark, log or folder)
     if c is None:
         return None
     data = spark.read.option("basePath", folder).parquet(folder)
