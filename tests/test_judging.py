@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import uuid
+from datetime import datetime
+
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from verdictflow.config import ModelSpec
+from verdictflow.config import ModelSpec, RunSettings
 from verdictflow.functions import prompts as P
 from verdictflow.operators.inference import StandInBackend, batch_generate
 from verdictflow.operators.profiles import current_profiles
@@ -75,6 +81,80 @@ def test_resuming_twice_asks_nothing_again(spark, sf, tmp_path):
     assert judging.judge_pending(spark, sf, store).count() == pending + failed
 
 
+def test_resuming_asks_for_the_pending_pairs_and_for_texts_that_changed(spark, sf, tmp_path):
+    base, store = tmp_path / "tables", str(tmp_path / "store")
+    base.mkdir()
+    for name in ("profiles", "model_replies", "model_specs"):
+        shutil.copy(f"{sf}/{name}.parquet", base)
+    pending = judging.resume_pending_judgements(spark, str(base), store, Fixed('{"quality": "good"}')).collect()
+    assert spark.read.parquet(store).count() == len(pending)
+    changed = pd.read_parquet(f"{sf}/profiles.parquet")
+    profile = pending[0]["profile_id"]
+    changed.loc[changed.profile_id == profile, "updated_at"] += pd.Timedelta(days=400)
+    os.remove(base / "profiles.parquet")
+    changed.to_parquet(base / "profiles.parquet", index=False, coerce_timestamps="us")
+    judging.resume_pending_judgements(spark, str(base), store, Fixed('{"quality": "bad"}'))
+    again = spark.read.parquet(store).where('raw_output like "%bad%"').collect()
+    assert {r.profile_id for r in again} == {profile} and len(again) == len(Tables(spark, sf).enabled)
+
+
+def test_generated_replies_are_stored(spark, sf):
+    def never_twice_the_same(spec):
+        return lambda prompts, max_new_tokens, attempt: [uuid.uuid4().hex for _ in prompts]
+
+    replies = judging.batch_generate(spark, sf, never_twice_the_same)
+    assert sorted(replies.collect()) == sorted(replies.collect())
+
+
+class Strict:
+    """A stand-in model that refuses other batches and caps than it was made for, and calls texts with 'x' rude."""
+
+    def __init__(self, sizes, cap):
+        self.sizes, self.cap = sizes, cap
+
+    def __call__(self, spec):
+        def generate(prompts, max_new_tokens, attempt):
+            assert len(prompts) <= self.sizes[spec.name] and max_new_tokens == self.cap
+            return ['{"quality": "%s", "tags": ["rude"]}' % ("bad" if "x" in p.rsplit("About me:")[-1] else "good") for p in prompts]
+        return generate
+
+
+def test_a_run_with_own_columns_sizes_and_paths(spark, tmp_path):
+    rows = [(i, "x" if i % 3 else "ok", "bad" if i % 2 else "good", i % 2) for i in range(40)]
+    profiles = spark.createDataFrame(rows, "profile_id long, `my text` string, final string, rude int")
+    specs = [ModelSpec("a", True, "x", "plain", 10, 2000), ModelSpec("h", True, "x", "harmony", 1, 2000)]
+    settings = RunSettings("my text", "final", ("rude", "absent"), 4, 99, str(tmp_path / "wide_{timestamp}.csv"), str(tmp_path / "deep" / "metrics"))
+    got = judging.judge_and_score(spark, profiles, specs, Strict({"a": 4, "h": 1}, 99), settings, str(tmp_path / "run"), datetime(2026, 3, 4, 5, 6, 7))
+    tp, fp = sum(1 for i in range(40) if i % 3 and i % 2), sum(1 for i in range(40) if i % 3 and not i % 2)
+    assert {(r.Model, r.Tag): (r.Support, r.TP, r.FP) for r in got.collect()} == {
+        (m, t): v for m in "ah" for t, v in (("rude", (20, 20, 20)), ("overall", (40, tp, fp)))}
+    assert spark.read.csv(str(tmp_path / "wide_2026-03-04_050607"), header=True).count() == 40
+    assert (tmp_path / "deep" / "metrics").is_dir()
+    with pytest.raises(ValueError):
+        RunSettings(tags=("overall",))
+
+
+def test_one_model_judges_every_profile(spark, sf):
+    t = Tables(spark, sf)
+    name = t.enabled_names[-1]
+    judged = judging.judge_one_model(spark, sf, name, Fixed('Sure: {"quality": "bad", "tags": ["tone"], "improvement_points": "none"}')).toPandas()
+    assert len(judged) == current_profiles(t.profiles).count()
+    assert set(judged[f"{name}_quality"]) == {"bad"} and judged[f"{name}_reasoning"].isna().all()
+    assert {tuple(x) for x in judged[f"{name}_tags"]} == {("tone",)} and {tuple(x) for x in judged[f"{name}_improvement_points"]} == {()}
+
+
+def test_chat_prompts_hold_the_text_in_each_familys_format(spark, sf):
+    texts = {r.profile_id: r.about_me or "" for r in current_profiles(Tables(spark, sf).profiles).collect()}
+    rows = judging.chat_prompts(spark, sf).collect()
+    families = {s.name: s.family for s in Tables(spark, sf).enabled if s.is_chat}
+    assert {(r.profile_id, r.model_name, r.family) for r in rows} == {(p, *m) for p in texts for m in families.items()}
+    for r in rows:
+        user = f"About me:\n{texts[r.profile_id]}"
+        assert r.prompt == {
+            "instruct": f"<|im_start|>system\n{P.INSTRUCTIONS}<|im_end|>\n<|im_start|>user\n{user}<|im_end|>\n<|im_start|>assistant\n",
+            "harmony": f"<|start|>developer<|message|>{P.INSTRUCTIONS}<|end|><|start|>user<|message|>{user}<|end|><|start|>assistant"}[r.family]
+
+
 class Fixed:
     """A stand-in model that always gives the answer it was made with."""
 

@@ -8,7 +8,7 @@ which verdict columns a results table has, so it is read once on the driver
 from __future__ import annotations
 
 import sys
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +61,36 @@ class ModelSpec:
         return self.family in ("instruct", "harmony")
 
 
+@dataclass(frozen=True)
+class RunSettings:
+    """What a caller may set for one judging run. Zero, None and '' leave a setting as it is.
+
+    `text` and `label` name the columns with the text to judge and the human verdict,
+    `tags` the issues to score, each against the column of its name; tags without one
+    are not scored. `batch_size` and `max_new_tokens` replace those of the models, but
+    harmony models keep getting one prompt at a time. The paths say where the wide
+    results and the metrics go; '{timestamp}' in them becomes the time of the run.
+    """
+
+    text: str = "about_me"
+    label: str = "Human_flag"
+    tags: tuple[str, ...] = TAGS
+    batch_size: int | None = None
+    max_new_tokens: int | None = None
+    results_path: str | None = None
+    metrics_path: str | None = None
+    instructions: str | None = None
+
+    def __post_init__(self) -> None:
+        if "overall" in self.tags:
+            raise ValueError("a tag cannot be named 'overall', which stands for the whole verdict")
+
+    def applied(self, spec: ModelSpec) -> ModelSpec:
+        """`spec` with the run's own batch size and token cap."""
+        batch_size = spec.batch_size if spec.is_harmony or not self.batch_size else self.batch_size
+        return replace(spec, batch_size=batch_size, max_new_tokens=self.max_new_tokens or spec.max_new_tokens)
+
+
 def family_column(is_instruct, is_harmony):
     """'harmony' if is_harmony is true, else 'instruct' if is_instruct is true, else 'plain'."""
     return (

@@ -189,16 +189,17 @@ class TransformersBackend:
         return generate
 
 
-def prompt_payload(df: DataFrame, spec: ModelSpec, text_col: str = "about_me", rendered: bool = True) -> DataFrame:
+def prompt_payload(df: DataFrame, spec: ModelSpec, text_col: str = "about_me", rendered: bool = True,
+                   instructions: str | None = None) -> DataFrame:
     """Add the `prompt` column for `spec`: plain prompt, rendered chat prompt, or messages.
 
     With `rendered` false, chat models get their messages (for backends that
     apply their own chat template); otherwise the declared template is used.
     """
-    from verdictflow.functions.prompts import chat_messages, plain_prompt, render_chat
+    from verdictflow.functions.prompts import INSTRUCTIONS, chat_messages, plain_prompt, render_chat
 
-    text = F.col(text_col)
+    text, instructions = F.col(f"`{text_col}`"), instructions or INSTRUCTIONS
     if not spec.is_chat:
-        return df.withColumn("prompt", plain_prompt(text))
-    msgs = chat_messages(text)
+        return df.withColumn("prompt", plain_prompt(text, instructions))
+    msgs = chat_messages(text, instructions)
     return df.withColumn("prompt", render_chat(msgs, spec.family) if rendered else msgs)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdictflow.config import TAGS
+from verdictflow.functions import sql
 
 OVERALL = "overall"
 METRIC_COLUMNS = ("Precision", "Recall", "F1_Score", "Support", "TP", "FP", "FN", "Accuracy")
@@ -50,7 +51,7 @@ def long_frame(df: DataFrame, model: Column, y_overall: Column, p_overall: Colum
 
 def results_long(results: DataFrame, models: list[str], tags: list[str] | None = None,
                  aliases: dict[str, str] | None = None, keep: list[str] = (),
-                 extra: dict | None = None) -> DataFrame:
+                 extra: dict | None = None, label: str = "Human_flag") -> DataFrame:
     """Reshape a wide results table into one scoring row per (profile, model).
 
     A model lacking its quality or tags column is skipped, as is a tag whose
@@ -58,21 +59,19 @@ def results_long(results: DataFrame, models: list[str], tags: list[str] | None =
     a generator on the existing rows, no join and no shuffle. `extra` maps an
     output name to a function of (model index, model name) giving a column.
     """
-    from verdictflow.functions import sql
-
     cols = set(results.columns)
     tags = [t for t in (tags or TAGS) if t in cols]
     indexed = [(i, m) for i, m in enumerate(models) if f"{m}_quality" in cols and f"{m}_tags" in cols]
     if not indexed:
         return None
-    y_overall = sql.encode(sql.ident("Human_flag"))
+    y_overall = sql.encode(sql.ident(label))
     structs = []
     for i, m in indexed:
         fields = [f"'Model', {sql.lit(m)}", f"'y_overall', {y_overall}",
                   f"'p_overall', {sql.encode(sql.ident(m + '_quality'))}"]
         for t in tags:
-            fields += [f"'y_{t}', CAST(coalesce({sql.ident(t)}, 0) AS INT)",
-                       f"'p_{t}', {sql.predicted(sql.ident(m + '_tags'), t, aliases)}"]
+            fields += [f"{sql.lit('y_' + t)}, CAST(coalesce({sql.ident(t)}, 0) AS INT)",
+                       f"{sql.lit('p_' + t)}, {sql.predicted(sql.ident(m + '_tags'), t, aliases)}"]
         struct = F.expr(f"named_struct({', '.join(fields)})")
         for name, fn in (extra or {}).items():
             struct = struct.withField(name, fn(i, m))
@@ -81,7 +80,8 @@ def results_long(results: DataFrame, models: list[str], tags: list[str] | None =
 
 
 def tags_of(long: DataFrame) -> list[str]:
-    return [t for t in TAGS if f"y_{t}" in long.columns]
+    """The tags that `long` has columns for, in their order."""
+    return [c.removeprefix("y_") for c in long.columns if c.startswith("y_") and c != f"y_{OVERALL}"]
 
 
 def confusion_counts(long: DataFrame, group_cols: list[str] = ("Model",)) -> DataFrame:
@@ -92,13 +92,13 @@ def confusion_counts(long: DataFrame, group_cols: list[str] = ("Model",)) -> Dat
     names = list(tags) + [OVERALL]
     cells = {"TP": (1, 1), "FP": (0, 1), "FN": (1, 0), "TN": (0, 0)}
     for t in names:
-        y, p = f"`y_{t}`", f"`p_{t}`"
+        y, p = sql.ident(f"y_{t}"), sql.ident(f"p_{t}")
         for k, (yv, pv) in cells.items():
             aggs.append(F.expr(f"count_if({y} = {yv} AND {p} = {pv})").alias(f"{t}__{k}"))
     wide = long.groupBy(*group_cols).agg(*aggs)
     parts = ", ".join(
-        "named_struct('Tag', '{t}', {cells})".format(
-            t=t, cells=", ".join(f"'{k}', `{t}__{k}`" for k in cells))
+        "named_struct('Tag', {t}, {cells})".format(
+            t=sql.lit(t), cells=", ".join(f"'{k}', {sql.ident(f'{t}__{k}')}" for k in cells))
         for t in names
     )
     rows = F.expr(f"array({parts})")

@@ -14,8 +14,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from verdictflow.config import ModelSpec, family_column, load_model_specs
+from verdictflow.config import ModelSpec, RunSettings, family_column, load_model_specs
 from verdictflow.functions import prompts as P
+from verdictflow.functions.replies import enable_verdict_parsing
 from verdictflow.functions.sql import DUCKDB_CURRENT
 from verdictflow.operators.inference import StandInBackend, batch_generate as generate, prompt_payload
 from verdictflow.operators.profiles import current_profiles
@@ -88,27 +89,30 @@ def resolve_model_specs(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def generate_replies(current: DataFrame, spec: ModelSpec, backend, attempt: int = 1,
-                     keep: list[str] = ()) -> DataFrame:
+def generate_replies(current: DataFrame, spec: ModelSpec, backend, attempt: int = 1, keep: list[str] = (),
+                     settings: RunSettings = RunSettings()) -> DataFrame:
     """(profile_id, *keep, model_name, raw_output) for every row of `current`, from one model."""
-    payload = prompt_payload(current.select("profile_id", *keep, "about_me"), spec,
-                             rendered=not getattr(backend, "wants_messages", False))
-    out = generate(payload.select("profile_id", *keep, "prompt"), spec, backend, attempt=attempt)
+    payload = prompt_payload(current.select("profile_id", *keep, f"`{settings.text}`"), spec, settings.text,
+                             not getattr(backend, "wants_messages", False), settings.instructions)
+    out = generate(payload.select("profile_id", *keep, "prompt"), settings.applied(spec), backend, attempt=attempt)
     return out.select("profile_id", *keep, F.lit(spec.name).alias("model_name"), "raw_output")
 
 
+REPLIES_SCHEMA = "profile_id BIGINT, model_name STRING, raw_output STRING"
+
+
 def batch_generate(spark: SparkSession, base: str, backend=None) -> DataFrame:
-    """One reply per current profile from each enabled model, with the model's batch size and cap."""
+    """One reply per current profile from each enabled model, with the model's batch size and cap.
+
+    The replies are stored before they are returned, so reading them asks no model again.
+    """
     t = Tables(spark, base)
-    backend = backend or default_backend()
-    cur = current_profiles(t.profiles)
-    outs = [generate_replies(cur, s, backend) for s in t.enabled]
-    if not outs:
-        return spark.createDataFrame([], "profile_id BIGINT, model_name STRING, raw_output STRING")
-    out = outs[0]
-    for o in outs[1:]:
-        out = out.unionByName(o)
-    return out
+    cur = current_profiles(t.profiles.select("profile_id", "about_me", "updated_at"))
+    folder = job_dir(spark, "replies")
+    spark.createDataFrame([], REPLIES_SCHEMA).write.parquet(folder)
+    for spec in t.enabled:
+        generate_replies(cur, spec, backend or default_backend()).write.mode("append").parquet(folder)
+    return spark.read.schema(REPLIES_SCHEMA).parquet(folder)
 
 
 def _as_log(replies: DataFrame) -> DataFrame:
@@ -120,7 +124,8 @@ def _as_log(replies: DataFrame) -> DataFrame:
     )
 
 
-def judge(spark: SparkSession, profiles: DataFrame, specs: list[ModelSpec], backend, out_dir: str) -> DataFrame:
+def judge(spark: SparkSession, profiles: DataFrame, specs: list[ModelSpec], backend, out_dir: str,
+          settings: RunSettings = RunSettings()) -> DataFrame:
     """Judge `profiles` with each model in order, storing each model's replies before the next.
 
     Returns the profiles with five verdict columns per model; the row count
@@ -134,7 +139,7 @@ def judge(spark: SparkSession, profiles: DataFrame, specs: list[ModelSpec], back
     profiles.write.parquet(f"{out_dir.rstrip('/')}/profiles")
     profiles = spark.read.parquet(f"{out_dir.rstrip('/')}/profiles")
     for i, spec in enumerate(specs):
-        generate_replies(profiles, spec, backend).write.parquet(f"{folder}/model={i}")
+        generate_replies(profiles, spec, backend, settings=settings).write.parquet(f"{folder}/model={i}")
     stored = spark.read.parquet(folder).drop("model")
     judged = attach_verdicts(profiles, _as_log(stored), [replace(spec, enabled=True) for spec in specs])
     hidden = [f"_{c}{i}" for i in range(len(specs)) for c in ("generated_at", "reply_id")]
@@ -156,22 +161,33 @@ def judge_all_models(spark: SparkSession, base: str, backend=None) -> DataFrame:
                  job_dir(spark, "judge-all"))
 
 
+def judge_and_score(spark: SparkSession, profiles: DataFrame, specs: list[ModelSpec], backend=None,
+                    settings: RunSettings = RunSettings(), out_dir: str | None = None, run_time: datetime | None = None) -> DataFrame:
+    """Judge `profiles` with `specs` under `settings`, export the wide results and the metrics, and return the metrics.
+
+    `profiles` has one row per profile_id and the columns that the settings name. Without
+    paths in the settings, both exports go to timestamped folders in the run's own folder.
+    """
+    run_time = run_time or datetime.now()
+    out_dir = run_folder(spark, "judge-and-score", out_dir)
+    results_to, metrics_to = (sinks.run_path(path or f"{out_dir}/{template}", run_time) for path, template in (
+        (settings.results_path, sinks.RESULTS_TEMPLATE), (settings.metrics_path, sinks.METRICS_TEMPLATE)))
+    enable_verdict_parsing(spark)
+    judge(spark, profiles, specs, backend or default_backend(), out_dir, settings).write.parquet(f"{out_dir}/results_table")
+    table = spark.read.parquet(f"{out_dir}/results_table")
+    sinks.write_results_csv(table, results_to)
+    long = results_long(table, [s.name for s in specs], settings.tags, label=settings.label)
+    sinks.write_metrics_csv(empty_metrics(spark) if long is None else compare(long), metrics_to)
+    return sinks.read_metrics_csv(spark, metrics_to)
+
+
 def judge_and_score_profiles(spark: SparkSession, base: str, backend=None, out_dir: str | None = None,
-                             run_time: datetime | None = None) -> DataFrame:
+                             run_time: datetime | None = None, settings: RunSettings = RunSettings()) -> DataFrame:
     """The whole job: judge current profiles with every enabled model, store and export the
     wide results, score them against the human labels and export the metrics."""
-    run_time = run_time or datetime.now()
     t = Tables(spark, base)
-    out_dir = run_folder(spark, "judge-and-score", out_dir)
-    judged = judge(spark, current_profiles(t.profiles), t.enabled, backend or default_backend(), out_dir)
-    stored = f"{out_dir.rstrip('/')}/results_table"
-    judged.write.parquet(stored)
-    table = spark.read.parquet(stored)
-    sinks.write_results_csv(table, sinks.timestamped_folder(out_dir, sinks.RESULTS_TEMPLATE, run_time))
-    long = results_long(table, t.enabled_names)
-    metrics = empty_metrics(spark) if long is None else compare(long)
-    sinks.write_metrics_csv(metrics, sinks.timestamped_folder(out_dir, sinks.METRICS_TEMPLATE, run_time))
-    return sinks.read_metrics_csv(spark, sinks.timestamped_folder(out_dir, sinks.METRICS_TEMPLATE, run_time))
+    profiles = tables.profiles(spark, base, settings.text, settings.label, *settings.tags)
+    return judge_and_score(spark, current_profiles(profiles), t.enabled, backend, settings, out_dir, run_time)
 
 
 def pending_pairs(t: Tables) -> DataFrame:
@@ -198,31 +214,43 @@ def pending_pairs(t: Tables) -> DataFrame:
                                   F.coalesce(F.col("_asked_at") >= F.col("updated_at"), F.lit(False)).cast("int").alias("current_attempts"))
 
 
-def resume_pending_judgements(spark: SparkSession, base: str) -> DataFrame:
-    """The (profile, model) pairs still needing a judgement after a stopped run."""
-    return pending_pairs(Tables(spark, base)).drop("current_attempts")
+def resume_pending_judgements(spark: SparkSession, base: str, store: str | None = None, backend=None) -> DataFrame:
+    """After a stopped run, send the (profile, model) pairs still needing a judgement to the models, and return them.
+
+    The replies are appended to the folder `store`, by default a fresh one; see `judge_pending`.
+    """
+    pending = f"{run_folder(spark, 'pending')}/pairs"
+    pending_pairs(Tables(spark, base)).write.parquet(pending)
+    pairs = spark.read.parquet(pending)
+    judge_pending(spark, base, store or job_dir(spark, "resumed"), backend, pairs)
+    return pairs.drop("current_attempts")
+
+
+PENDING_SCHEMA = "profile_id BIGINT, model_name STRING, updated_at TIMESTAMP, raw_output STRING, parsed BOOLEAN"
 
 
-def judge_pending(spark: SparkSession, base: str, store: str, backend=None) -> DataFrame:
+def judge_pending(spark: SparkSession, base: str, store: str, backend=None, pairs: DataFrame | None = None) -> DataFrame:
     """Ask the models for the pending pairs only and append their replies to the folder `store`.
 
-    Pairs with a parsed reply in `store` are done, so calling this again after a
-    stop asks nothing twice. Returns the rows of `store`: (profile_id, model_name,
-    raw_output, parsed).
+    Pairs with a parsed reply in `store` to the profile's current text are done, so calling
+    this again after a stop asks nothing twice, and a text that changed since is judged again.
+    Returns the rows of `store`: (profile_id, model_name, updated_at, raw_output, parsed).
     """
     t = Tables(spark, base)
-    texts = current_profiles(t.profiles.select("profile_id", "about_me", "updated_at")).select("profile_id", "about_me")
-    todo = pending_pairs(t).select("profile_id", "model_name")
+    texts = current_profiles(t.profiles.select("profile_id", "about_me", "updated_at"))
+    todo = (pending_pairs(t) if pairs is None else pairs).select("profile_id", "model_name").join(texts, "profile_id")
     before = tables.read_if_written(spark, store)
     if before is not None:
-        todo = todo.join(before.filter("parsed").select("profile_id", "model_name"), ["profile_id", "model_name"], "left_anti")
-    stored = f"{run_folder(spark, 'pending')}/pairs"
-    todo.join(texts, "profile_id").write.parquet(stored)
+        judged = ["profile_id", "model_name", "updated_at"]
+        todo = todo.join(before.filter("parsed").select(*judged), judged, "left_anti")
+    stored = f"{run_folder(spark, 'pending')}/texts"
+    todo.write.parquet(stored)
     for spec in t.enabled:
-        mine = spark.read.parquet(stored).filter(F.col("model_name") == spec.name).select("profile_id", "about_me")
-        replies = with_verdict(generate_replies(mine, spec, backend or default_backend()), t.harmony)
-        replies.select("profile_id", "model_name", "raw_output", F.col("_verdict").isNotNull().alias("parsed")).write.mode("append").parquet(store)
-    return spark.read.schema("profile_id BIGINT, model_name STRING, raw_output STRING, parsed BOOLEAN").parquet(store)
+        mine = spark.read.parquet(stored).filter(F.col("model_name") == spec.name).drop("model_name")
+        replies = with_verdict(generate_replies(mine, spec, backend or default_backend(), keep=["updated_at"]), t.harmony)
+        (replies.select("profile_id", "model_name", "updated_at", "raw_output", F.col("_verdict").isNotNull().alias("parsed"))
+         .write.mode("append").parquet(store))
+    return spark.read.schema(PENDING_SCHEMA).parquet(store)
 
 
 def retry_unparsed_replies(spark: SparkSession, base: str, backend=None, max_rounds: int = 3,

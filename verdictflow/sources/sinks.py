@@ -49,10 +49,15 @@ def run_stamp(run_time: datetime | None = None) -> str:
 
 def timestamped_folder(out_dir: str, template: str, run_time: datetime | None = None) -> str:
     """out_dir joined with the template, '{timestamp}' filled in and '.csv' removed."""
-    name = template.replace("{timestamp}", run_stamp(run_time)).replace(".csv", "")
+    name = run_path(template, run_time)
     return os.path.join(out_dir, name) if "://" not in out_dir else f"{out_dir.rstrip('/')}/{name}"
 
 
+def run_path(template: str, run_time: datetime | None = None) -> str:
+    """The folder that a path template names for a run, '{timestamp}' filled in and '.csv' removed."""
+    return template.replace("{timestamp}", run_stamp(run_time)).replace(".csv", "")
+
+
 def write_metrics_csv(metrics: DataFrame, folder: str) -> None:
     """One headered CSV file of the metrics (a few rows per model), columns in the fixed order."""
     cols = [F.col(c if c != "F1-Score" else "F1_Score").alias(c) for c in METRICS_FILE_COLUMNS]

@@ -43,10 +43,10 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def profiles(spark: SparkSession, base: str) -> DataFrame:
-    """The known profile columns that the table has; exports may lack a tag column."""
+def profiles(spark: SparkSession, base: str, *more: str) -> DataFrame:
+    """The known profile columns, and those named in `more`, that the table has; exports may lack a tag column."""
     table = read_table(spark, base, "profiles")
-    return table.select(*[c for c in PROFILE_COLUMNS if c in table.columns])
+    return table.select(*[f"`{c}`" for c in dict.fromkeys((*PROFILE_COLUMNS, *more)) if c in table.columns])
 
 
 def model_replies(spark: SparkSession, base: str) -> DataFrame:

@@ -69,15 +69,15 @@ def stream_judge_profiles(spark: SparkSession, base: str, backend=None, out_dir:
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            for spec in specs:
+            for i, spec in enumerate(specs):  # numbered folders, as a name may hold any character
                 replies = generate_replies(batch.select("profile_id", "about_me", "updated_at"), spec, backend,
                                            keep=["updated_at"])
-                write_batch(_verdict_rows(replies, harmony), _folder(judged_dir, spec.name), batch_id)
+                write_batch(_verdict_rows(replies, harmony), _folder(judged_dir, f"model-{i}"), batch_id)
         finally:
             batch.unpersist()
 
     run_to_end(versions.writeStream.foreachBatch(sink), _folder(out_dir, "checkpoint"))
-    parts = [committed(spark, _folder(judged_dir, spec.name)) for spec in specs]
+    parts = [committed(spark, _folder(judged_dir, f"model-{i}")) for i in range(len(specs))]
     parts = [p.drop("batch_id") for p in parts if p is not None]
     if not parts:
         return spark.createDataFrame([], JUDGED_SCHEMA)
