@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdictflow.session import job_dir
@@ -21,6 +21,26 @@ def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(rows: DataFrame, group: str, order: list[str], place: str = "place", size: str = "size") -> DataFrame:
+    """`rows` with their `place`, from 0 without gaps within each `group` by `order`, and the `size` of their group.
+
+    Tasks get ranges of the whole order, so that a group with most of the rows is split
+    like any other; only the number of rows of each group and range is added up. Rows
+    equal in `order` are taken as they come. `group` must not be null.
+    """
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The row number, fixed once stored, also parts the ranges of rows that are equal otherwise.
+    fixed = stored(rows.withColumn("row_", F.monotonically_increasing_id()), "unordered")
+    keys = [group, *order, "row_"]
+    ranged = stored(fixed.repartitionByRange(width, *keys).sortWithinPartitions(*keys).drop("row_")
+                    .withColumn("at_", F.monotonically_increasing_id()), "ordered").withColumn("range_", F.shiftright("at_", 33))
+    counts = ranged.groupBy(group, "range_").agg(F.count("*").alias("n_"), F.min("at_").alias("first_"))
+    whole = Window.partitionBy(group)
+    offsets = counts.select(group, "range_", (F.sum("n_").over(whole.orderBy("range_")) - F.col("n_") - F.col("first_")).alias("shift_"),
+                            F.sum("n_").over(whole).alias(size))
+    return ranged.join(offsets, [group, "range_"]).withColumn(place, F.col("at_") + F.col("shift_")).drop("at_", "range_", "shift_")
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """`wanted`, lengthened until no column of `df` has that name (in any case)."""
     taken = {c.lower() for c in df.columns}
