@@ -102,10 +102,10 @@ def repeated_paragraphs(documents: DataFrame, min_words: int = MIN_WORDS, simila
     place = F.struct("doc_id", "paragraph")
     distinct = stored(found.groupBy("id").agg(F.min(place).alias("first"), F.first("keys").alias("keys"), F.count("*").alias("n")), "distinct-paragraphs")
 
-    colliding = stored(_crowded(distinct.select("id", "n", F.explode("keys").alias("grp"))), "colliding-paragraphs")
+    colliding = stored(crowded(distinct.select("id", "n", F.explode("keys").alias("grp"))), "colliding-paragraphs")
     sets = stored(_shingle_sets(named, distinct.join(colliding.select("id").distinct(), "id").select("id", "first.*")), "shingle-sets")
-    rare = _rarest(sets, similarity)
-    groups = stored(_crowded(colliding.join(rare, "id").select("id", "n", "sig", F.xxhash64("grp", "shingle").alias("grp")), "sig.early"),
+    rare = rarest(sets, similarity)
+    groups = stored(crowded(colliding.join(rare, "id").select("id", "n", "sig", F.xxhash64("grp", "shingle").alias("grp")), "sig.early"),
                     "candidate-groups")
     # All that two sets share comes at or after the first shingle they share.
     near = f"least(x.left, y.left) >= {similarity / (1 + similarity)} * (x.size + y.size) - 1e-9"
@@ -127,14 +127,14 @@ def repeated_paragraphs(documents: DataFrame, min_words: int = MIN_WORDS, simila
                     F.col("component").alias("component_id")))
 
 
-def _crowded(members: DataFrame, needed: str = "true") -> DataFrame:
+def crowded(members: DataFrame, needed: str = "true") -> DataFrame:
     """The rows of `members` (id, grp, ...) whose group has more than one id, and a row for which `needed` holds."""
     shared = (members.groupBy("grp").agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.max(F.expr(needed)).alias("ok"))
               .where("lo < hi and ok").select("grp"))
     return members.join(shared, "grp")
 
 
-def _rarest(sets: DataFrame, similarity: float) -> DataFrame:
+def rarest(sets: DataFrame, similarity: float) -> DataFrame:
     """Rows (id, shingle, sig): of each set its rarest shingles, enough that any two similar sets share one of them.
 
     In a common order, rare first, the first shingle that two similar sets share
