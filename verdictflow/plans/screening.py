@@ -140,41 +140,22 @@ DOCUMENT_PATTERNS = {
 }
 
 
-def documents_as_profiles(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents in the profile layout.
+def score_rule_screen_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Screen labelled documents with three fixed patterns and score them as model 'rules'.
 
-    Human verdict 'bad' when quality = 0 or toxic = 1; inappropriate = toxic;
-    poor_grammar = 1 - quality; no truth for the other tags. Inner join, so
-    unlabelled documents are not scored as negatives.
+    A document is bad if its quality is 0 or it is toxic; toxicity stands for inappropriate
+    information and poor quality for poor grammar, and the other tags have no truth here.
+    Documents without labels are not scored. Texts are matched where they are read, so that
+    only the flags meet the labels.
     """
-    d = documents.select("doc_id", "text")
-    lab = labels.select("doc_id", "quality", "toxic")
-    j = d.join(lab, "doc_id", "inner")
-    return j.select(
-        F.col("doc_id").alias("profile_id"), F.col("text").alias("about_me"),
-        F.when((F.col("quality") == 0) | (F.col("toxic") == 1), F.lit("bad")).otherwise(F.lit("good")).alias("Human_flag"),
-        F.col("toxic").cast("int").alias("inappropriate_information"),
-        (F.lit(1) - F.col("quality")).cast("int").alias("poor_grammar"),
-    )
-
-
-def score_rule_screen_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Screen labelled documents with three fixed patterns and score them as model 'rules'."""
     docs = spread_for_cpu(tables.read_table(spark, base, "documents").select("doc_id", "text"))
-    labels = tables.read_table(spark, base, "labels")
-    prof = documents_as_profiles(docs, labels)
-    text = F.coalesce(F.col("about_me"), F.lit(""))
-    hits = {t: text.rlike(p) for t, p in DOCUMENT_PATTERNS.items()}
-    any_hit = F.lit(False)
-    for h in hits.values():
-        any_hit = any_hit | h
-    scored_tags = ["inappropriate_information", "poor_grammar"]
-    long = long_frame(
-        prof, F.lit(RULES_MODEL), encode_label(F.col("Human_flag")),
-        F.when(any_hit, F.lit(1)).otherwise(F.lit(0)),
-        {t: truth(F.col(t)) for t in scored_tags}, {t: hits[t].cast("int") for t in scored_tags},
-    )
-    return compare(long)
+    text = F.coalesce("text", F.lit(""))
+    flags = docs.select("doc_id", *[text.rlike(p).cast("int").alias(f"hit_{t}") for t, p in DOCUMENT_PATTERNS.items()])
+    judged = flags.join(tables.read_table(spark, base, "labels").select("doc_id", "quality", "toxic"), "doc_id")
+    truths = {"inappropriate_information": truth(F.col("toxic")), "poor_grammar": truth(1 - F.col("quality"))}
+    bad = F.when((F.col("quality") == 0) | (F.col("toxic") == 1), 1).otherwise(0)
+    return compare(long_frame(judged, F.lit(RULES_MODEL), bad, F.greatest(*[f"hit_{t}" for t in DOCUMENT_PATTERNS]),
+                              truths, {t: F.col(f"hit_{t}") for t in truths}))
 
 
 # Reference SQL (DuckDB, tables as views) for the jobs above, used by the tests.
