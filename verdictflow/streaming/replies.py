@@ -7,13 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdictflow.functions.replies import enable_verdict_parsing
+from verdictflow.functions.replies import enable_verdict_parsing, verdict_field_list, verdict_field_text
+from verdictflow.functions.text import encode_label
+from verdictflow.operators.profiles import current_labels, tag_present
 from verdictflow.operators.replies import with_verdict
-from verdictflow.operators.scoring import compare, empty_metrics, results_long
+from verdictflow.operators.scoring import compare, empty_metrics, long_frame, predicted, truth
 from verdictflow.plans.context import Tables
-from verdictflow.plans.results import attach_verdicts
-from verdictflow.operators.profiles import current_profiles
-from verdictflow.session import job_dir
+from verdictflow.session import job_dir, run_folder
 from verdictflow.streaming.common import committed, last_batch, run_to_end, stream_table, write_batch
 
 def _folder(out_dir: str, name: str) -> str:
@@ -66,45 +66,48 @@ def stream_score_replies(spark: SparkSession, base: str, out_dir: str | None = N
     """Keep per-model metrics current while replies stream in.
 
     A streaming aggregate keeps the newest reply per (profile, model) in
-    checkpointed state; each micro-batch writes the pairs it changed, then a
-    metrics snapshot is recomputed from all current pairs and the current
-    profiles. A later reply for a pair replaces the earlier one because the
-    kept value is a max over (generated_at, reply_id), which also makes
-    arrival order, batch sizes and re-delivery irrelevant.
+    checkpointed state. Each micro-batch parses only the pairs it changed and
+    stores what their verdicts say; the metrics are then counted from these small
+    rows and the human labels, which are reduced once per run. A later reply for a pair
+    replaces the earlier one because the kept value is a max over (generated_at,
+    reply_id), which also makes arrival order, batch sizes and re-delivery irrelevant.
     """
     enable_verdict_parsing(spark)
     out_dir = out_dir or job_dir(spark, "live-scores")
-    latest_dir, metrics_dir = _folder(out_dir, "latest"), _folder(out_dir, "metrics")
+    verdicts_dir, metrics_dir = _folder(out_dir, "verdicts"), _folder(out_dir, "metrics")
     t = Tables(spark, base)
-    enabled = t.enabled_names
+    labels_dir = run_folder(spark, "labels", out_dir)
+    current_labels(t.profiles).write.parquet(labels_dir)
+    labels = spark.read.parquet(labels_dir)
     src = stream_table(spark, base, "model_replies", max_files=max_files).filter(
-        F.col("model_name").isin(enabled))
+        F.col("model_name").isin(t.enabled_names))
     state = src.groupBy("profile_id", "model_name").agg(F.max(_latest_struct()).alias("r"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, latest_dir, batch_id)
-        write_batch(live_metrics(spark, t, latest_dir), metrics_dir, batch_id)
+        parsed = with_verdict(batch.select("profile_id", "model_name", "r.*"), t.harmony)
+        write_batch(parsed.select("profile_id", "model_name", "generated_at", "reply_id", verdict_field_text("_verdict", "quality").alias("quality"),
+                                  verdict_field_list("_verdict", "tags").alias("tags")), verdicts_dir, batch_id)
+        write_batch(live_metrics(spark, labels, t.enabled_names, verdicts_dir), metrics_dir, batch_id)
 
     run_to_end(state.writeStream.outputMode("update").foreachBatch(sink), _folder(out_dir, "checkpoint"))
     last = last_batch(spark, metrics_dir)
     if last is None:
-        return live_metrics(spark, t, latest_dir)
+        return live_metrics(spark, labels, t.enabled_names, verdicts_dir)
     return committed(spark, metrics_dir).filter(F.col("batch_id") == last).drop("batch_id")
 
 
-def live_metrics(spark: SparkSession, t: Tables, latest_dir: str) -> DataFrame:
-    """Metrics of the newest stored reply per pair against the current profiles."""
-    stored = committed(spark, latest_dir)
-    cur = current_profiles(t.profiles)
+def live_metrics(spark: SparkSession, labels: DataFrame, models: list[str], verdicts_dir: str) -> DataFrame:
+    """Metrics of the newest stored verdict per pair against the human labels; a profile without one has no tag predicted."""
+    if not models:
+        return empty_metrics(spark)
+    stored = committed(spark, verdicts_dir)
     if stored is None:
-        replies = spark.createDataFrame([], "profile_id BIGINT, model_name STRING, raw_output STRING, "
-                                            "generated_at TIMESTAMP, reply_id BIGINT")
-    else:
-        newest = stored.groupBy("profile_id", "model_name").agg(F.max("r").alias("r"))
-        replies = newest.select("profile_id", "model_name", "r.raw_output", "r.generated_at", "r.reply_id")
-    table = attach_verdicts(cur, replies, t.specs)
-    long = results_long(table, t.enabled_names)
-    return empty_metrics(spark) if long is None else compare(long)
+        stored = spark.createDataFrame([], "profile_id BIGINT, model_name STRING, generated_at TIMESTAMP, reply_id BIGINT, quality STRING, tags ARRAY<STRING>")
+    newest = stored.groupBy("profile_id", "model_name").agg(F.max(F.struct("generated_at", "reply_id", "quality", "tags")).alias("v"))
+    pairs = labels.select("*", F.explode(F.lit(models)).alias("model_name")).join(newest, ["profile_id", "model_name"], "left")
+    tags = tag_present(labels)
+    return compare(long_frame(pairs, F.col("model_name"), encode_label("Human_flag"), encode_label("v.quality"),
+                              {x: truth(F.col(x)) for x in tags}, {x: predicted(F.col("v.tags"), x) for x in tags}))
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str, harmony: list[str]) -> None:
@@ -151,8 +154,6 @@ def _cut(col: str):
 
 def verdict_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest committed version of the verdict table, with parsed verdict fields."""
-    from verdictflow.functions.replies import verdict_field_list, verdict_field_text
-
     enable_verdict_parsing(spark)
     table_dir = _folder(out_dir, "verdicts")
     last = last_batch(spark, table_dir)
