@@ -30,8 +30,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def write_token_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write the token shards and return the index of their sequences."""
-    return token_shards.shard_documents(spark, docs)
+    """Write the token shards and return the index of their sequences; each shard keeps the mix of its part of the order."""
+    return token_shards.shard_documents(spark, docs, window=token_shards.SHARD_SEQUENCES)
 
 
 STAGES = [
@@ -44,7 +44,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to `documents`; each starts from its predecessor's stored rows."""
+    """Apply all stages to `documents`; each starts from its predecessor's stored rows.
+
+    Null and empty texts count as any other to the filters and add no tokens. Repeated
+    rows are copies, of which one stays; rows with a null doc_id all stay. Without
+    documents the index is empty.
+    """
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))

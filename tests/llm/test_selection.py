@@ -81,16 +81,21 @@ def test_items_in_several_blocks_give_the_same(spark, docs, monkeypatch):
 @pytest.mark.parametrize("quotas", [[1], [3, 1], [500, 300, 150, 50], [7, 5, 3, 1, 1, 1], [500] + [1] * 1_000])
 def test_every_source_stays_within_one_block_of_its_share(quotas):
     n, slots = sum(quotas), [[] for _ in quotas]
-    for t, (s, b) in enumerate(mixing.fair_order(quotas, quotas)):
-        assert b == len(slots[s])
+    for t, s in enumerate(mixing.fair_order(quotas, quotas)):
         slots[s].append(t)
     assert sorted(t for s in slots for t in s) == list(range(n))
     for q, own in zip(quotas, slots):
         assert all(abs(sum(t < end for t in own) - end * q / n) < 1 for end in range(n + 1))
 
 
-def test_mixing_keeps_all_documents_and_meets_the_weights(spark, docs, monkeypatch):
-    monkeypatch.setattr(mixing, "GROUP_ROWS", 20)
+def test_weights_are_read_as_written():
+    assert mixing.quotas([0.3, 0.6, 0.1]) == [3, 6, 1]
+    assert mixing.quotas([2, 4]) == [1, 2]
+    assert mixing.quotas([1e12, 1]) == [1_000_000, 1]
+    assert mixing.quotas([]) == []
+
+
+def test_mixing_keeps_all_documents_and_meets_the_weights(spark, docs):
     rows = [(i, "t", "big" if i < 90 else None if i < 100 else "small") for i in range(130)] + [(5, "t", "big")]
     got = mixing.mix(docs(rows), {"big": 2, None: 1, "small": 1}, block=1)
     assert got.columns == ["doc_id", "text", "source", "position", "epoch", "position_"]
@@ -104,8 +109,7 @@ def test_mixing_keeps_all_documents_and_meets_the_weights(spark, docs, monkeypat
     assert mixing.in_mixed_order(docs(rows)).columns == ["doc_id", "text", "source", "position"]
 
 
-def test_mixing_meets_very_small_weights(spark, docs, monkeypatch):
-    monkeypatch.setattr(mixing, "PART", 1_000)
+def test_mixing_meets_very_small_weights(spark, docs):
     rows = [(i, "t", "big" if i else "small") for i in range(9_001)]
     order = mixing.mix(docs(rows), {"big": 4_000, "small": 1}, block=1).orderBy("position_").collect()
     assert [r.position_ for r in order] == list(range(len(order))) and len({r.doc_id for r in order}) == 9_001
@@ -120,23 +124,29 @@ def test_slots_are_a_permutation(n):
     assert n < 10 or slots.tolist() != list(range(n))
 
 
+def test_windows_keep_sequences_near_their_place():
+    got = token_shards.slots(np.arange(1_000), 1_000, 64)
+    assert sorted(got.tolist()) == list(range(1_000)) and got.tolist() != list(range(1_000))
+    assert (got // 64 == np.arange(1_000) // 64).all()
+
+
 def test_shards_hold_every_token_at_its_slot(spark, docs, tmp_path):
     texts = [" ".join(prose(i, 60)) + " \n\n x" for i in range(50)] + ["a  b", "tail ", "\n \n \n", "日本 語", "", None]
     out = str(tmp_path / "shards")
     index = token_shards.write_shards(docs(list(enumerate(texts))).coalesce(2), out, RANKS, length=64, shard_sequences=16).collect()
     kind = token_shards.record_type(64)
-    shards = {k: np.fromfile(glob.glob(f"{out}/shard={k}/part-*")[0], kind) for k in {r.shard for r in index}}
+    shards = {k: np.fromfile(glob.glob(f"{path}/part-*")[0], kind) for k, path in {(r.shard, r.path) for r in index}}
     assert sum(map(len, shards.values())) == len(index) and all(len(s) == 16 for k, s in shards.items() if k < max(shards))
     tokens = {}
     for r in sorted(index, key=lambda r: (r.task, r.number)):
         tokens.setdefault(r.task, []).extend(shards[r.shard][r.offset // kind.itemsize]["tokens"].tolist())
     words = token_shards.encoder(RANKS)
-    decoded = [words.encoding.decode([t for t in part]) for own in tokens.values() for part in _split(own, words.end_of_text)]
+    decoded = [words.encoding.decode([t for t in part]) for own in tokens.values() for part in split_at(own, words.end_of_text)]
     assert sorted(decoded) == sorted(t for t in texts if t)
     assert token_shards.write_shards(docs([(1, None)]), str(tmp_path / "none"), RANKS).count() == 0
 
 
-def _split(tokens, end):
+def split_at(tokens, end):
     part = []
     for t in tokens:
         if t == end:

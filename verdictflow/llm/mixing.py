@@ -6,10 +6,11 @@ floor(j / w) on and must have it by slot ceil((j + 1) / w); of the blocks that m
 go, the one with the earliest deadline does. Every source is then less than one
 block away from its share at every slot.
 
-Shares are exact: weights are taken as the fractions that their floating-point
-numbers stand for. The schedule holds one row per block, is written in parts and
-joined to the documents by their number within their source. Sources that run out
-start over, so no document is left out.
+Weights are read as the fractions that they are written as: 0.3 is 3/10. The
+schedule then repeats after a period in which every source gets a whole number of
+blocks, so one period is worked out and every later block follows from it. A source
+that runs out starts over, so no document is left out. Only ids are numbered and
+dealt to slots; texts join their places at the end.
 """
 
 from __future__ import annotations
@@ -17,25 +18,26 @@ from __future__ import annotations
 import heapq
 import itertools
 import json
+import math
 from collections.abc import Iterator, Mapping
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdictflow.llm.common import free_name, stored
+from verdictflow.llm.common import free_name, numbered, stored
 from verdictflow.sources.tables import read_table
 
 BLOCK = 4  # documents in a block
 TEMPERATURE = 0.7  # default weights: a source's number of documents to this power
-GROUP_ROWS = 50_000  # documents numbered by one task at a time
-PART = 1_000_000  # slots scheduled before they are written
-_PLAN = "array<struct<src:string,s:int,size:bigint,draws:bigint>>"
+PERIOD = 1_000_000  # slots in the longest period; weights that need a longer one are rounded
+_PLAN = "array<struct<src:string,s:int,quota:bigint,draws:bigint>>"
 
 
-def fair_order(weights: list[int], needed: list[int]) -> Iterator[tuple[int, int]]:
-    """Slot by slot the source and the number of its block, until every source has had its `needed` blocks."""
+def fair_order(weights: list[int], needed: list[int]) -> Iterator[int]:
+    """Slot by slot the source whose next block comes, until every source has had its `needed` blocks."""
     total, given, left = sum(weights), [0] * len(weights), len(weights)
     waiting, ready = [(0, s) for s in range(len(weights))], []  # by first slot, by deadline
     for t in itertools.count():
@@ -45,30 +47,43 @@ def fair_order(weights: list[int], needed: list[int]) -> Iterator[tuple[int, int
             s = heapq.heappop(waiting)[1]
             heapq.heappush(ready, (-(-(given[s] + 1) * total // weights[s]), s))
         s = heapq.heappop(ready)[1]
-        yield s, given[s]
+        yield s
         given[s] += 1
         left -= given[s] == needed[s]
         heapq.heappush(waiting, (given[s] * total // weights[s], s))
 
 
-def whole(weights: list[float]) -> list[int]:
-    """Whole numbers in exactly the proportions of `weights`."""
-    ratios = [float(w).as_integer_ratio() for w in weights]
-    common = max((d for _, d in ratios), default=1)  # all are powers of two
-    return [n * (common // d) for n, d in ratios]
+def quotas(weights: list[float]) -> list[int]:
+    """Each source's blocks in a period, in the proportions of `weights`.
+
+    They are exact if the period has at most PERIOD slots. Otherwise shares are
+    rounded to parts of PERIOD, and no source gets less than one.
+    """
+    shares = [Fraction(str(w)) for w in weights]
+    common = math.lcm(*(w.denominator for w in shares))
+    whole = [int(w * common) for w in shares]
+    whole = [n // math.gcd(*whole) for n in whole]
+    total = sum(whole)
+    return whole if total <= PERIOD else [max(1, round(Fraction(n * PERIOD, total))) for n in whole]
 
 
-def _schedule(spark: SparkSession, weights: list[float], needed: list[int]) -> tuple[DataFrame, np.ndarray]:
-    """The slot of every block, as rows (s, b, slot), and each source's number of blocks."""
-    order, at, blocks, found = fair_order(whole(weights), needed), 0, np.zeros(len(weights), np.int64), None
-    while found is None or len(part) == PART:
-        part = np.array(list(itertools.islice(order, PART)), np.int64).reshape(-1, 2)
-        table = pa.table({"s": pa.array(part[:, 0], pa.int32()), "b": part[:, 1], "slot": np.arange(at, at + len(part))})
-        rows = stored(spark.createDataFrame(table), "slots")
-        found = rows if found is None else found.union(rows)
-        blocks += np.bincount(part[:, 0], minlength=len(weights))
-        at += len(part)
-    return found, blocks
+def _schedule(spark: SparkSession, quota: list[int], needed: list[int]) -> tuple[DataFrame, np.ndarray]:
+    """The slot `at` of block j of source s in a period, as rows (s, j, at), and how many blocks each source gets in all.
+
+    Blocks are dealt until every source has had its `needed` ones. Less than a
+    period is worked out if that is enough.
+    """
+    period, counts = sum(quota), np.array(quota, np.int64)
+    repeats = any(n > q for n, q in zip(needed, quota))
+    order = np.fromiter(fair_order(quota, quota if repeats else needed), np.int64)
+    had = np.bincount(order, minlength=len(quota))
+    first, at = np.cumsum(had) - had, np.argsort(order, kind="stable")
+    last = np.array(needed, np.int64) - 1
+    end = int((last // counts * period + at[first + last % counts]).max(initial=-1)) + 1 if len(quota) else 0
+    s = order[at]
+    table = pa.table({"s": pa.array(s, pa.int32()), "j": np.arange(len(s)) - first[s], "at": at})
+    blocks = end // max(1, period) * counts + np.bincount(order[:end % max(1, period)], minlength=len(quota))
+    return stored(spark.createDataFrame(table), "slots"), blocks
 
 
 def mix(documents: DataFrame, weights: Mapping[str | None, float] | None = None, block: int = BLOCK, seed: int = 0) -> DataFrame:
@@ -81,36 +96,30 @@ def mix(documents: DataFrame, weights: Mapping[str | None, float] | None = None,
     the same order, with epoch 1, 2 and so on; the order ends once every document
     has come once. A null source is a source of its own, and texts play no part.
     Repeated rows are documents of their own. New columns with a taken name get
-    underscores added.
+    underscores added. Sources are counted on the driver, a row for each.
     """
-    names = free_name(documents, "epoch"), free_name(documents, "position")
-    source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("null"))
-    sizes = dict(documents.groupBy(source.alias("src")).count().collect())
+    spark, names = documents.sparkSession, (free_name(documents, "epoch"), free_name(documents, "position"))
+    # The row number, fixed once stored, leads from a place back to its document.
+    rows = stored(documents.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "unmixed")
+    source = F.coalesce(F.concat(F.lit("="), F.col("doc.source").cast("string")), F.lit("null")).alias("src")
+    sizes = dict(rows.groupBy(source).count().collect())
     if weights is None:
         share = {s: n ** TEMPERATURE for s, n in sizes.items()}
     else:
-        named = {"null" if s is None else f"={s}": float(w) for s, w in weights.items()}
+        named = {"null" if s is None else f"={s}": w for s, w in weights.items()}
         if min(named.values(), default=0) <= 0:
             raise ValueError("weights must be positive")
         share = {s: named.get(s, min(named.values())) for s in sizes}
-    slots, blocks = _schedule(documents.sparkSession, [share[s] for s in sizes], [-(-n // block) for n in sizes.values()])
-    plan = [{"src": s, "s": i, "size": n, "draws": block * int(blocks[i])} for i, (s, n) in enumerate(sizes.items())]
-    plan = documents.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(plan)), _PLAN)))
-
-    # Number each source's documents from 0. A source is numbered in groups, each
-    # shifted by the groups before it, so that no task gets a whole large source.
-    groups = max(1, -(-sum(sizes.values()) // GROUP_ROWS))
-    order = F.xxhash64("doc_id", F.lit(seed))
-    rows = documents.select(F.struct("*").alias("doc"), source.alias("src"), order.alias("h"), F.pmod(order, F.lit(groups)).alias("grp"))
-    before = (rows.groupBy("src", "grp").agg(F.count("*").alias("n"))
-              .select("src", "grp", (F.sum("n").over(Window.partitionBy("src").orderBy("grp")) - F.col("n")).alias("before")))
-    inside = F.row_number().over(Window.partitionBy("src", "grp").orderBy("h", "doc.doc_id")) - 1
-    numbered = (rows.withColumn("i", inside).join(before, ["src", "grp"]).join(F.broadcast(plan), "src")
-                .withColumn("i", F.col("i") + F.col("before")))
-    drawn = numbered.withColumn("epoch", F.explode(F.expr("sequence(0L, (draws - 1 - i) div size)")))
-    draw = drawn.withColumn("draw", F.expr("i + epoch * size")).withColumn("b", F.expr(f"draw div {block}"))
-    return (draw.join(slots, ["s", "b"])
-            .select("doc.*", F.col("epoch").alias(names[0]), F.expr(f"slot * {block} + draw % {block}").alias(names[1])))
+    quota = quotas([share[s] for s in sizes])
+    slots, blocks = _schedule(spark, quota, [-(-n // block) for n in sizes.values()])
+    plan = [{"src": s, "s": i, "quota": quota[i], "draws": block * int(blocks[i])} for i, s in enumerate(sizes)]
+    plan = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(plan)), _PLAN)))
+
+    ids = numbered(rows.select("row", source, F.xxhash64("doc.doc_id", F.lit(seed)).alias("h")), "src", ["h", "row"])
+    drawn = (ids.join(F.broadcast(plan), "src").withColumn("epoch", F.explode(F.expr("sequence(0L, (draws - 1 - place) div size)")))
+             .withColumn("draw", F.expr("place + epoch * size")).withColumn("b", F.expr(f"draw div {block}")).withColumn("j", F.expr("b % quota")))
+    placed = drawn.join(slots, ["s", "j"]).selectExpr("row", "epoch", f"(b div quota * {sum(quota)} + at) * {block} + draw % {block} as position")
+    return rows.join(placed, "row").select("doc.*", F.col("epoch").alias(names[0]), F.col("position").alias(names[1]))
 
 
 def in_mixed_order(documents: DataFrame, weights: Mapping[str | None, float] | None = None) -> DataFrame:

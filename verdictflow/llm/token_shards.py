@@ -5,6 +5,8 @@ Feistel network permutes the sequence numbers: it maps a power of four onto
 itself, and numbers that fall beyond the last sequence are mapped again until
 they do not (cycle walking), which leaves a permutation of exactly the sequences.
 No table of the order is stored, and any slot can be computed from its number.
+Documents that come in a wanted order, such as a mix of sources, are permuted within
+windows of slots instead, so that every window keeps the mix.
 
 Shard k holds the slots from k * shard_sequences on, in order. Each record is the
 sequence's little-endian tokens and one end byte, so slot s starts at byte
@@ -140,12 +142,23 @@ def permute(numbers: np.ndarray, n: int, key: int = KEY) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def slots(numbers: np.ndarray, total: int, window: int, key: int = KEY) -> np.ndarray:
+    """The slots of sequence numbers below `total`, permuted within each `window` of them by a key of its own."""
+    out = np.empty(len(numbers), np.int64)
+    for w in np.unique(numbers // window).tolist():
+        own, start = numbers // window == w, w * window
+        out[own] = start + permute(numbers[own] - start, min(window, total - start), key + w)
+    return out
+
+
 def write_shards(documents: DataFrame, out_dir: str, ranks_file: str, length: int = SEQUENCE,
-                 shard_sequences: int = SHARD_SEQUENCES, key: int = KEY) -> DataFrame:
+                 shard_sequences: int = SHARD_SEQUENCES, key: int = KEY, window: int | None = None) -> DataFrame:
     """Write the shards to the new folder `out_dir` (shard=0, shard=1, ...), one file each, and return their index.
 
-    The index has a row for each sequence: (slot, shard, offset, task, number), where
-    `offset` is the byte in the shard at which its record starts. Spark commits a
+    The index has a row for each sequence: (slot, shard, path, offset, task, number), where
+    `path` is the shard's folder and `offset` the byte in its file at which the record
+    starts. With a `window`, sequences stay within that many slots of their place in
+    the order of `documents`; otherwise they are permuted as a whole. Spark commits a
     shard's file whole, so a lost executor leaves no torn shard. A table without
     words gives an empty index and no shard.
     """
@@ -157,7 +170,7 @@ def write_shards(documents: DataFrame, out_dir: str, ranks_file: str, length: in
 
     @arrow_udf("long")
     def slot(numbers: pa.Array) -> pa.Array:
-        return pa.array(permute(numbers.to_numpy(zero_copy_only=False), total, key))
+        return pa.array(slots(numbers.to_numpy(zero_copy_only=False), total, window or max(1, total), key))
 
     placed = (sequences.join(F.broadcast(before), "task").withColumn("slot", slot(F.col("before") + F.col("number")))
               .withColumn("shard", F.expr(f"int(slot div {shard_sequences})")))
@@ -165,7 +178,7 @@ def write_shards(documents: DataFrame, out_dir: str, ranks_file: str, length: in
     (placed.select("shard", "slot", F.col("tokens").cast("string").alias("value"))
      .repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "slot")
      .select("shard", "value").write.partitionBy("shard").option("lineSep", END).text(out_dir))
-    return placed.select("slot", "shard", F.expr(f"slot % {shard_sequences} * {record_type(length).itemsize}").alias("offset"), "task", "number")
+    return placed.select("slot", "shard", F.concat(F.lit(f"{out_dir}/shard="), "shard").alias("path"), F.expr(f"slot % {shard_sequences} * {record_type(length).itemsize}").alias("offset"), "task", "number")
 
 
 def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,6 +186,6 @@ def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shard_documents(spark, read_table(spark, tables_dir, "documents"))
 
 
-def shard_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
+def shard_documents(spark: SparkSession, documents: DataFrame, window: int | None = None) -> DataFrame:
     """`write_shards` to a fresh shared folder, with the vocabulary in the folder that TOKENIZER_DIR names."""
-    return write_shards(documents, job_dir(spark, "token-shards"), os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
+    return write_shards(documents, job_dir(spark, "token-shards"), os.path.join(os.environ["TOKENIZER_DIR"], RANKS), window=window)
