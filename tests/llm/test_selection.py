@@ -192,14 +192,30 @@ def test_top_k_of_dense_scores(spark, last):
 @pytest.mark.parametrize("bits", [20, 3])
 def test_backoff_scores_equal_brute_force(spark, docs, monkeypatch, bits):
     monkeypatch.setattr(lm_scoring, "FREQUENT_BITS", bits)
-    texts = [" ".join(prose(i % 7, 30 + i)) for i in range(20)] + ["only once: quixotic", "", None]
+    texts = [" ".join(prose(i % 7, 30 + i)) for i in range(20)] + ["only once: quixotic", "twice the same text", "twice the same text", "", None]
     words = token_shards.encoder(RANKS)
     seqs = [words.encoding.encode_ordinary(t or "") for t in texts]
-    pairs = [list(zip([words.end_of_text, *s], s)) for s in seqs]
-    pair, context, single = Counter(p for s in pairs for p in s), Counter(p[0] for s in pairs for p in s), Counter(p[1] for s in pairs for p in s)
-    total = sum(single.values())
-    want = [sum(math.log(pair[p] / context[p[0]]) if pair[p] >= 2 else math.log(0.4 * single[p[1]] / total) for p in s) for s in pairs]
-    got = {r.doc_id: r for r in lm_scoring.backoff_scores(docs(list(enumerate(texts))), RANKS).collect()}
+
+    def grams(seq, n):
+        """Each token with the n - 1 before it."""
+        padded = [words.end_of_text] * 2 + seq
+        return [tuple(padded[i - n + 1:i + 1]) for i in range(2, len(padded))]
+
+    got = lm_scoring.backoff_scores(docs([*enumerate(texts)]), RANKS).collect()
     assert len(got) == len(texts)
-    for i, w in enumerate(want):
-        assert got[i].tokens == len(seqs[i]) and got[i].log_score == pytest.approx(w, rel=1e-4, abs=1e-4)
+    for r in got:
+        others = [s for i, s in enumerate(seqs) if i != r.doc_id]
+        seen = Counter(g for s in others for n in (1, 2, 3) for g in grams(s, n))
+        after = Counter(g[:-1] for s in others for n in (2, 3) for g in grams(s, n))
+        want = 0.0
+        for uvw in grams(seqs[r.doc_id], 3):
+            if seen[uvw]:
+                want += math.log(seen[uvw] / after[uvw[:2]])
+            elif seen[uvw[1:]]:
+                want += math.log(0.4 * seen[uvw[1:]] / after[uvw[1:2]])
+            else:
+                want += math.log(0.16 * (seen[uvw[2:]] + 1) / (sum(map(len, others)) + 65_536))
+        assert r.tokens == len(seqs[r.doc_id]) and r.log_score == pytest.approx(want, rel=1e-4, abs=1e-4)
+    score = {r.doc_id: r.score for r in got}
+    assert score[20] < score[21] == score[22]
+    assert lm_scoring.backoff_scores(docs([]), RANKS).count() == 0

@@ -1,13 +1,15 @@
 """Language-model scores of documents by stupid backoff over the corpus's own n-grams.
 
-A token w after v scores c(vw) / c(v) if the pair occurs at least MIN_COUNT times,
-and else BACKOFF * c(w) / N. Tokens come from a public byte-pair vocabulary, so the
-single-token table is bounded by it, and a pair is one 32-bit number.
-
-Counts cover all documents. The table of pairs is partitioned by hash and joined to
-each document's pairs. Very frequent pairs, those with over N / 2**20 of all
-occurrences, are at most 2**20, so they go to every task instead: most pairs of
-a document are looked up in place, and no key of the join is hot.
+A token w after u v scores c(uvw) / c(uv) if that triple occurs, else BACKOFF * c(vw) / c(v)
+if the pair does, else BACKOFF^2 * (c(w) + 1) / (N + VOCABULARY). All counts leave out
+the scored document itself. Otherwise every triple of a document would be known, and
+text that nothing else resembles would score best.
+
+Tokens come from a public byte-pair vocabulary of 16-bit numbers, so a triple is one
+48-bit number. Counts cover all documents, from 1 on. The table of triples is partitioned
+by hash and joined to each document's triples. Very frequent triples, those with over
+N / 2**20 of all occurrences, are at most 2**20, so they go to every task instead: no key
+of the join is hot.
 """
 
 from __future__ import annotations
@@ -28,10 +30,11 @@ from verdictflow.session import ship_package
 from verdictflow.sources.tables import read_table
 
 BACKOFF = 0.4
-MIN_COUNT = 2
 FREQUENT_BITS = 20
 VOCABULARY = 1 << 16
+_PAIR = (1 << 32) - 1  # the last two tokens of a triple
 _CHUNK = 2_000_000  # tokens counted at once
+_TEXTS = 256  # texts handled at once; their number fits above a triple
 
 
 def token_column(ranks_file: str):
@@ -44,94 +47,124 @@ def token_column(ranks_file: str):
     return tokens
 
 
-def token_pairs(texts: list[bytes], start: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of neighbouring tokens of all texts, as 32-bit numbers, and each text's number of them.
+def token_triples(texts: list[bytes], start: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each token of all texts with the two before it, as 48-bit numbers, and each text's number of tokens.
 
-    A text's first token follows the token `start`.
+    A text's first token follows the token `start` twice.
     """
     sizes = np.array([len(t) // 2 for t in texts], np.int64)
-    tokens = np.frombuffer(b"".join(texts), "<u2").astype(np.uint32)
-    before = np.roll(tokens, 1)
+    tokens = np.frombuffer(b"".join(texts), "<u2").astype(np.int64)
     first = (np.cumsum(sizes) - sizes)[sizes > 0]
+    before = np.roll(tokens, 1)
     before[first] = start
-    return before << np.uint32(16) | tokens, sizes
+    earlier = np.roll(before, 1)
+    earlier[first] = start
+    return earlier << 32 | before << 16 | tokens, sizes
 
 
-def pair_counts(tokens: DataFrame, start: int) -> DataFrame:
-    """How often each pair of tokens occurs in all texts of `tokens`: rows (pair, n)."""
+def triple_counts(tokens: DataFrame, start: int) -> DataFrame:
+    """How often each triple of tokens occurs in all texts of `tokens`: rows (triple, n)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def rows():
-            pairs, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int64)), pa.array(n.astype(np.int64))], ["pair", "n"])
+            triples, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(triples), pa.array(n.astype(np.int64))], ["triple", "n"])
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                held.append(token_pairs(batch.column(0).slice(at, 256).to_pylist(), start)[0])
+            for at in range(0, batch.num_rows, _TEXTS):
+                held.append(token_triples(batch.column(0).slice(at, _TEXTS).to_pylist(), start)[0])
                 size += len(held[-1])
                 if size > _CHUNK:
                     yield rows()
                     held, size = [], 0
         if held:
             yield rows()
-    return tokens.select("tokens").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return tokens.select("tokens").mapInArrow(count, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n"))
 
 
 def _by_token(counts: DataFrame, token: str) -> np.ndarray:
-    """Occurrences summed by one token of the pair, as an array over the vocabulary."""
+    """Occurrences summed by one token of the triple, as an array over the vocabulary."""
     table = counts.groupBy(F.expr(token).alias("t")).agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros(VOCABULARY)
     out[table["t"].to_numpy(np.int64)] = table["n"]
     return out
 
 
+def _with_pairs(counts: DataFrame) -> DataFrame:
+    """`counts` with how often the triple's first pair is followed by a token, and its last pair occurs: (triple, n, context, pair)."""
+    def summed(key: str, name: str) -> DataFrame:
+        return counts.groupBy(F.expr(key).alias(f"{name}_key")).agg(F.sum("n").alias(name))
+
+    first, last = "triple >> 16", f"triple & {_PAIR}L"
+    return (counts.withColumn("context_key", F.expr(first)).withColumn("pair_key", F.expr(last))
+            .join(summed(first, "context"), "context_key").join(summed(last, "pair"), "pair_key").select("triple", "n", "context", "pair"))
+
+
+def _own(keys: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """For each key the `times` of all equal keys together."""
+    _, place = np.unique(keys, return_inverse=True)
+    return np.bincount(place, times)[place]
+
+
 def backoff_scores(documents: DataFrame, ranks_file: str) -> DataFrame:
     """Each document's score: rows (doc_id, tokens, log_score, score), with natural logarithms.
 
     `log_score` sums over the tokens and `score` is the mean per token; null and
     empty texts have no tokens and zero scores. Repeated rows and null ids give a
-    row each. Other columns are not used.
+    row each, and a repeated row counts as another document, so its copy knows all
+    of its triples. Other columns are not used.
     """
     ship_package(documents.sparkSession)
     start = encoder(ranks_file).end_of_text
     tokens = stored(documents.select(F.col("doc_id").cast("long"), token_column(ranks_file)("text").alias("tokens")), "tokens")
-    counts = stored(pair_counts(tokens, start), "pair-counts")
-    context, single = _by_token(counts, "pair >> 16"), _by_token(counts, "pair & 65535")
+    counts = stored(triple_counts(tokens, start), "triple-counts")
+    before, single = _by_token(counts, "triple >> 16 & 65535"), _by_token(counts, "triple & 65535")
     total = int(single.sum())
-    known = counts.where(F.col("n") >= MIN_COUNT)
+    known = stored(_with_pairs(counts), "known-triples")
     often = F.col("n") > total >> FREQUENT_BITS
-    table = known.where(often).toPandas().sort_values("pair")
-    frequent, n = table["pair"].to_numpy(np.uint32), table["n"].to_numpy(np.float64)
-    with np.errstate(divide="ignore"):
-        log_context = np.log(context).astype(np.float32)
-        backoff = np.log(BACKOFF * single / max(1, total)).astype(np.float32)
-    value = (np.log(n) - np.log(context[frequent >> np.uint32(16)])).astype(np.float32)
+    table = known.where(often).toPandas().sort_values("triple")
+    frequent = table["triple"].to_numpy(np.int64)
+    frequent_counts = table[["n", "context", "pair"]].to_numpy(np.float64)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                pairs, sizes = token_pairs(part.column(1).to_pylist(), start)
-                doc = np.repeat(np.arange(len(sizes)), sizes)
-                place = np.minimum(np.searchsorted(frequent, pairs), max(0, len(frequent) - 1))
-                hit = frequent[place] == pairs if len(frequent) else np.zeros(len(pairs), bool)
-                sums = np.bincount(doc[hit], value[place[hit]], len(sizes))
-                rare, times = np.unique(doc[~hit].astype(np.uint64) << np.uint64(32) | pairs[~hit], return_counts=True)
-                ends = np.searchsorted(rare >> np.uint64(32), np.arange(len(sizes) + 1))
-                rare = (rare & np.uint64(0xFFFFFFFF)).astype(np.int64)
-                items = pa.StructArray.from_arrays([pa.array(rare), pa.array(times.astype(np.int32)), pa.array(log_context[rare >> 16]),
-                                                    pa.array(backoff[rare & 65535])], ["pair", "times", "context", "backoff"])
+            for at in range(0, batch.num_rows, _TEXTS):
+                part = batch.slice(at, _TEXTS)
+                triples, sizes = token_triples(part.column(1).to_pylist(), start)
+                found, times = np.unique(np.repeat(np.arange(len(sizes)), sizes) << 48 | triples, return_counts=True)
+                doc, triple = found >> 48, found & (1 << 48) - 1
+                middle, last = triple >> 16 & 65535, triple & 65535
+                own_context, own_pair = _own(found >> 16, times), _own(doc << 32 | triple & _PAIR, times)
+                own_before, own_single = _own(doc << 16 | middle, times), _own(doc << 16 | last, times)
+                # What the pair's score is divided by, and the single token's whole score.
+                log_before = np.log(np.maximum(before[middle] - own_before, 1) / BACKOFF)
+                log_single = np.log(BACKOFF ** 2 * (single[last] - own_single + 1) / (total - sizes[doc] + VOCABULARY))
+
+                place = np.minimum(np.searchsorted(frequent, triple), max(0, len(frequent) - 1))
+                hit = frequent[place] == triple if len(frequent) else np.zeros(len(triple), bool)
+                n, context, pair = (frequent_counts[place[hit]] - np.stack([times, own_context, own_pair], 1)[hit]).T
+                value = np.where(n > 0, np.log(np.maximum(n, 1) / np.maximum(context, 1)),
+                                 np.where(pair > 0, np.log(np.maximum(pair, 1)) - log_before[hit], log_single[hit]))
+                sums = np.bincount(doc[hit], value * times[hit], len(sizes))
+
+                rare = ~hit
+                ends = np.searchsorted(doc[rare], np.arange(len(sizes) + 1))
+                items = pa.StructArray.from_arrays(
+                    [pa.array(triple[rare]), *[pa.array(x[rare].astype(np.int32)) for x in (times, own_context, own_pair)],
+                     *[pa.array(x[rare].astype(np.float32)) for x in (log_before, log_single)]],
+                    ["triple", "times", "own_context", "own_pair", "log_before", "log_single"])
                 yield pa.RecordBatch.from_arrays([pa.array(range(row, row + len(sizes)), pa.int64()), part.column(0), pa.array(sizes),
                                                   pa.array(sums, pa.float64()), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), items)],
                                                  ["row", "doc_id", "tokens", "known", "rare"])
                 row += len(sizes)
 
-    kind = "row long, doc_id long, tokens long, known double, rare array<struct<pair:long,times:int,context:float,backoff:float>>"
-    scored = stored(tokens.mapInArrow(score, kind), "partial-scores")
-    joined = scored.select("row", F.inline("rare")).join(known.where(~often), "pair", "left")
-    rare = joined.groupBy("row").agg(F.sum(F.col("times") * F.coalesce(F.ln("n") - F.col("context"), F.col("backoff"))).alias("more"))
+    item = "triple:long,times:int,own_context:int,own_pair:int,log_before:float,log_single:float"
+    scored = stored(tokens.mapInArrow(score, f"row long, doc_id long, tokens long, known double, rare array<struct<{item}>>"), "partial-scores")
+    value = F.expr("""times * case when n > times then ln((n - times) / (context - own_context))
+                                   when pair > own_pair then ln(pair - own_pair) - log_before else log_single end""")
+    rare = scored.select("row", F.inline("rare")).join(known.where(~often), "triple").groupBy("row").agg(F.sum(value).alias("more"))
     log_score = F.col("known") + F.coalesce("more", F.lit(0.0))
     return (scored.drop("rare").join(rare, "row", "left")
             .select("doc_id", "tokens", log_score.alias("log_score"), (log_score / F.greatest("tokens", F.lit(1))).alias("score")))
