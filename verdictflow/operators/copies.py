@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from verdictflow.config import WHITESPACE
-from verdictflow.session import ship_package
+from verdictflow.session import run_folder, ship_package
 
 ROWS = 8  # MinHash values in a band
 RECALL = 0.999
@@ -22,6 +22,11 @@ def words_of(text: str | Column) -> Column:
     return F.array_distinct(F.filter(F.split(text, f"[{WHITESPACE}]+"), lambda w: w != ""))
 
 
+def hashed_words(text: str) -> Column:
+    """The distinct words of a text as hashes, in ascending order."""
+    return F.array_sort(F.transform(words_of(text), lambda w: F.xxhash64(w)))
+
+
 def bands_for(similarity: float, recall: float = RECALL, rows: int = ROWS) -> int:
     """The fewest bands in which two sets of this similarity meet with at least this probability."""
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** rows))
@@ -35,18 +40,24 @@ def band_keys(hashes: np.ndarray, bands: int, rows: int = ROWS) -> np.ndarray:
     return (least * factors[:rows]).sum(1, dtype=np.uint64).view(np.int64)
 
 
-def banded(texts: DataFrame, name: str, bands: int) -> DataFrame:
-    """The distinct word sets of `texts` (id, text): rows (<name> = least id, words, keys), and which ids have them.
+def word_sets(texts: DataFrame, bands: int) -> DataFrame:
+    """The distinct word sets of `texts` (id, text): rows (set, id, words, sig, keys), `id` being the least with that set.
 
-    Texts of the same words are compared once, however many copies there are.
+    Texts of the same words are compared once, however many copies there are. The rows are
+    stored, as candidates are found by `keys` and `sig` alone and `words` are looked up for these
+    only. `sig` has the number of words and, for each of 128 bits, whether an odd number of words
+    falls on it, so a word that only one of two sets has changes one bit.
     """
     @arrow_udf("array<bigint>")
     def keys(sets: pa.Array) -> pa.Array:
         return pa.array([band_keys(np.asarray(s.values), bands) for s in sets], pa.list_(pa.int64()))
 
-    hashed = F.array_sort(F.transform(words_of("text"), lambda w: F.xxhash64(w)))
-    sets = texts.select("id", hashed.alias("words")).where("size(words) > 0").groupBy("words").agg(F.min("id").alias(name))
-    return sets.withColumn("keys", keys("words"))
+    spark, folder = texts.sparkSession, run_folder(texts.sparkSession, "word-sets")
+    sets = texts.select("id", hashed_words("text").alias("words")).where("size(words) > 0").groupBy("words").agg(F.min("id").alias("id"))
+    bits = [f"aggregate(words, 0L, (b, w) -> if(w & 64 = {half}, b ^ shiftleft(1L, int(w & 63)), b))" for half in (0, 64)]
+    sig = F.expr(f"struct(size(words) as size, {bits[0]} as low, {bits[1]} as high)")
+    sets.select(F.xxhash64("words").alias("set"), "id", "words", sig.alias("sig"), keys("words").alias("keys")).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def most_similar(texts: DataFrame, known: DataFrame, similarity: float, recall: float = RECALL) -> DataFrame:
@@ -58,12 +69,19 @@ def most_similar(texts: DataFrame, known: DataFrame, similarity: float, recall:
     """
     ship_package(texts.sparkSession)
     bands = bands_for(similarity, recall)
-    left, right = (banded(df, name, bands).select(name, F.col("words").alias(f"{name}_words"), F.posexplode("keys").alias("band", "key"))
-                   for df, name in ((texts, "id"), (known, "source_id")))
-    common = F.size(F.array_intersect("id_words", "source_id_words"))
-    share = common / (F.size("id_words") + F.size("source_id_words") - common)
-    sizes = F.expr(f"least(size(id_words), size(source_id_words)) >= {similarity} * greatest(size(id_words), size(source_id_words))")
-    pairs = left.join(right, ["band", "key"]).where(sizes).select("id_words", "source_id", share.alias("similarity")).where(F.col("similarity") >= similarity)
-    best = pairs.groupBy("id_words").agg(F.max(F.struct("similarity", (-F.col("source_id")).alias("less"))).alias("best"))
-    own = texts.select("id", F.array_sort(F.transform(words_of("text"), lambda w: F.xxhash64(w))).alias("id_words"))
-    return own.join(best, "id_words").select("id", (-F.col("best.less")).alias("source_id"), "best.similarity")
+    new, old = word_sets(texts, bands), word_sets(known, bands)
+    left, right = (sets.select(F.col("set").alias(name), F.col("sig").alias(f"{name}_sig"), F.posexplode("keys").alias("band", "key"))
+                   for sets, name in ((new, "x"), (old, "y")))
+    # Sets this similar differ by no more words than `apart`, so no such pair is lost here.
+    apart = f"(x_sig.size + y_sig.size) * {(1 - similarity) / (1 + similarity)} + 1e-9"
+    near = (f"least(x_sig.size, y_sig.size) >= {similarity} * greatest(x_sig.size, y_sig.size) and "
+            f"bit_count(x_sig.low ^ y_sig.low) + bit_count(x_sig.high ^ y_sig.high) <= {apart}")
+    pairs = left.join(right, ["band", "key"]).where(near).select("x", "y").distinct()
+    common = F.size(F.array_intersect("x_words", "y_words"))
+    share = common / (F.size("x_words") + F.size("y_words") - common)
+    compared = (pairs.join(new.select(F.col("set").alias("x"), F.col("words").alias("x_words")), "x")
+                .join(old.select(F.col("set").alias("y"), F.col("words").alias("y_words"), F.col("id").alias("source_id")), "y")
+                .select("x", "source_id", share.alias("similarity")).where(F.col("similarity") >= similarity))
+    best = compared.groupBy("x").agg(F.max(F.struct("similarity", (-F.col("source_id")).alias("less"))).alias("best"))
+    own = texts.select("id", hashed_words("text").alias("words")).where("size(words) > 0").select("id", F.xxhash64("words").alias("x"))
+    return own.join(best, "x").select("id", (-F.col("best.less")).alias("source_id"), "best.similarity")
