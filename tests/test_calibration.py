@@ -9,6 +9,7 @@ import pytest
 
 from verdictflow.config import TAGS
 from verdictflow.operators import calibration
+from verdictflow.operators.text_screener import TextScreener
 from verdictflow.plans import screener
 
 
@@ -53,3 +54,15 @@ def test_calibrated_screener(spark, one_sided):
     flagged = got[got.Tag == TAGS[0]].set_index("profile_id")["probability"]
     assert all((flagged[i] > 0.8) == (i // 2 % 2 == 0) for i in range(120))
     assert got[got.Tag == TAGS[1]]["probability"].max() < 0.1 and got[got.Tag == TAGS[2]]["probability"].min() > 0.9
+
+
+def test_fitting_takes_no_more_tasks_than_cores(spark):
+    """Each step of a fit shuffles coefficients from every task, so small partitions must not add tasks."""
+    rows = spark.createDataFrame([(i, ["call me at home", "i has skill"][i % 2] + f" {i}", float(i % 2)) for i in range(200)],
+                                 "profile_id long, about_me string, label double").repartition(40, "profile_id")
+    tracker, cores = spark.sparkContext.statusTracker(), spark.sparkContext.defaultParallelism
+    before = max(tracker.getJobIdsForGroup(None), default=-1)
+    fitted = TextScreener.fit({TAGS[0]: rows}, rows.select("about_me"))
+    stages = {s for job in tracker.getJobIdsForGroup(None) if job > before for s in tracker.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert fitted.tags == [TAGS[0]] and len(tasks) > 5 and max(tasks) <= cores
