@@ -124,3 +124,17 @@ def test_themes_along_chains_of_similar_advice(spark, tmp_path):
     assert got == grouped(advice) and len(set(got.values())) not in (1, len(got))
     alone = language.advice_themes(table.where("example in ('00', '20')"), str(tmp_path / "b")).collect()
     assert sorted(map(tuple, alone)) == [("00", "00"), ("20", "20")]
+
+
+def test_profiles_per_theme_are_counted_without_texts(spark):
+    """The rows that are sorted and counted, one for each piece of advice given, hold neither words nor themes."""
+    said = spark.createDataFrame([(1, "a", ["add", "skills"]), (1, "a", ["add", "more", "skills"]), (2, "a", ["add", "skills"]), (2, "b", ["less", "slang"])],
+                                 "profile_id long, Model string, words array<string>")
+    themes = spark.createDataFrame([(["add", "skills"], "Add skills"), (["add", "more", "skills"], "Add skills"), (["less", "slang"], "Less slang")],
+                                   "words array<string>, theme string").selectExpr("xxhash64(words) as advice", "xxhash64(theme) as theme_id", "theme")
+    found = language.profiles_per_theme(said, themes)
+    assert {tuple(r) for r in found.collect()} == {("Add skills", "a", 2), ("Less slang", "b", 1)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    counts = [line for line in plan if "Aggregate" in line and "profile_id" in line]
+    joins = [line for line in plan if "Join" in line]
+    assert counts and len(joins) == 2 and not any("words" in line or " theme#" in line for line in counts + joins)

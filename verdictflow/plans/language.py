@@ -138,6 +138,21 @@ def advice_themes(advice: DataFrame, folder: str, shared: float = SHARED) -> Dat
     return member.union(advice.select("example", F.col("example").alias("theme")).join(followers, "example", "left_anti"))
 
 
+def _advice_words(point: str | Column) -> Column:
+    return F.array_sort(F.array_distinct(ascii_words(point)))
+
+
+def profiles_per_theme(said: DataFrame, themes: DataFrame) -> DataFrame:
+    """Rows (theme, Model, n_profiles) from the advice given (profile_id, Model, words) and the themes (advice, theme_id, theme).
+
+    `advice` is the hash of a piece of advice's words. Verdicts meet their themes by these
+    hashes, as words and themes would fill the memory of the tasks that sort and count.
+    """
+    counted = (said.select("profile_id", "Model", F.xxhash64("words").alias("advice")).join(themes.select("advice", "theme_id"), "advice")
+               .groupBy("theme_id", "Model").agg(F.count_distinct("profile_id").alias("n_profiles")))
+    return counted.join(themes.select("theme_id", "theme").distinct(), "theme_id").select("theme", "Model", "n_profiles")
+
+
 def group_advice_themes(spark: SparkSession, base: str) -> DataFrame:
     """What job seekers are told, grouped into themes: how many profiles each model gives advice of a theme.
 
@@ -148,15 +163,18 @@ def group_advice_themes(spark: SparkSession, base: str) -> DataFrame:
     if not t.enabled:
         return spark.createDataFrame([], "theme STRING, Model STRING, n_profiles BIGINT")
     folder = run_folder(spark, "advice")
-    verdicts = F.array(*[F.struct(F.lit(m).alias("Model"), F.col(sql.ident(f"{m}_improvement_points")).alias("points")) for m in t.enabled_names])
-    results.select("profile_id", F.inline(verdicts)).write.parquet(f"{folder}/verdicts")
-    given = (spark.read.parquet(f"{folder}/verdicts").select("profile_id", "Model", F.explode(F.array_distinct("points")).alias("point"))
-             .withColumn("words", F.array_sort(F.array_distinct(ascii_words("point")))).where("size(words) > 0"))
+    by_model = F.array(*[F.struct(F.lit(m).alias("Model"), F.col(sql.ident(f"{m}_improvement_points")).alias("points")) for m in t.enabled_names])
+    results.select("profile_id", F.inline(by_model)).write.parquet(f"{folder}/verdicts")
+    verdicts = spark.read.parquet(f"{folder}/verdicts")
+    given = verdicts.select(F.explode(F.array_distinct("points")).alias("point")).withColumn("words", _advice_words("point")).where("size(words) > 0")
     wordings = given.groupBy("words", "point").agg(F.count("*").alias("n"))
     example = wordings.groupBy("words").agg(F.min_by("point", F.struct(-F.col("n"), "point")).alias("example"))
     # A verdict counts once for each piece of advice, in however many wordings it gives it.
-    often = given.select("profile_id", "Model", "words").distinct().groupBy("words").agg(F.count("*").alias("n"))
+    said = verdicts.select("profile_id", "Model", F.explode(F.array_distinct(F.transform("points", _advice_words))).alias("words")).where("size(words) > 0")
+    often = said.groupBy("words").agg(F.count("*").alias("n"))
     (often.join(example, "words").select(F.struct((-F.col("n")).alias("less"), "example").alias("order"), "example", "words").write.parquet(f"{folder}/advice"))
     advice = spark.read.parquet(f"{folder}/advice")
-    themes = advice.select("example", "words").join(advice_themes(advice, folder), "example").select("words", "theme")
-    return given.join(themes, "words").groupBy("theme", "Model").agg(F.count_distinct("profile_id").alias("n_profiles"))
+    (advice.select("example", "words").join(advice_themes(advice, folder), "example")
+     .select(F.xxhash64("words").alias("advice"), F.xxhash64("theme").alias("theme_id"), "theme").write.parquet(f"{folder}/themes"))
+    themes = spark.read.parquet(f"{folder}/themes")
+    return profiles_per_theme(said, themes)
