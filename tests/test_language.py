@@ -86,6 +86,17 @@ def test_rule_proposals(spark, sf, min_gain):
     assert {tuple(r) for r in language.propose_lexicon_rules(spark, sf, min_gain).collect()} == want
 
 
+def test_proposals_read_profiles_without_texts(spark, tmp_path):
+    """What each proposal reads again has the numbers of the phrases that can still be proposed, and no texts."""
+    rows = [(1, ["a", "a b", "b", None], 1), (2, ["b", "a"], 1), (3, ["b", "c"], 0), (4, ["c"], 1), (5, ["a"], None)]
+    profiles = spark.createDataFrame(rows, "profile_id long, phrases array<string>, poor_grammar int")
+    useful, held = language.useful_phrases(profiles, ["poor_grammar"], 2, str(tmp_path / "phrases"))
+    ids = {r.phrase: r.id for r in useful.collect()}
+    assert set(ids) == {"a", "b"} and "string" not in held._jdf.schema().simpleString()
+    assert sorted((sorted(r.ids), r.poor_grammar) for r in held.where("poor_grammar is not null").collect()) == sorted(
+        [(sorted(ids.values()), 1), (sorted(ids.values()), 1), ([ids["b"]], 0)])
+
+
 def grouped(advice: list[tuple[str, set]]) -> dict:
     """The theme of each piece of advice, taken in order."""
     starts, theme = [], {}

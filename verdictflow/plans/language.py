@@ -49,12 +49,41 @@ def find_misspelt_words(spark: SparkSession, base: str) -> DataFrame:
             .select("word", "correction", F.col("n").alias("n_profiles"), "n_correction", F.col("flagged").alias("n_flagged")))
 
 
+def _phrases(words: str) -> str:
+    """SQL for the distinct runs of up to PHRASE_WORDS neighbouring words; runs that would pass the end are null."""
+    longer = ["".join(f", ' ', get({words}, i + {j})" for j in range(1, k)) for k in range(2, PHRASE_WORDS + 1)]
+    return f"array_distinct(concat({', '.join([words, *(f'transform({words}, (w, i) -> concat(w{more}))' for more in longer)])}))"
+
+
+def _tag_counts(held: DataFrame, tags: list[str]) -> DataFrame:
+    """For each phrase that profiles hold, how many of these it would fix and break by tag: rows (id, one struct per tag)."""
+    return held.select(F.explode("ids").alias("id"), *tags).groupBy("id").agg(
+        *[F.struct(F.count_if(F.col(tag) == 1).alias("fixed"), F.count_if(F.col(tag) == 0).alias("broken")).alias(tag) for tag in tags])
+
+
+def useful_phrases(profiles: DataFrame, tags: list[str], min_gain: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The phrases that at least `min_gain` missed profiles of a tag hold, as (id, phrase), and the profiles with the ids of theirs.
+
+    `profiles` has rows (profile_id, phrases, one column per tag). Profiles are read again
+    for each proposal, so they keep numbers instead of texts.
+    """
+    spark = profiles.sparkSession
+    missed = profiles.where(" or ".join(f"{tag} = 1" for tag in tags) or "false").select(F.explode("phrases").alias("phrase"), *tags)
+    (missed.where("phrase is not null").groupBy("phrase").agg(F.greatest(*[F.count_if(F.col(tag) == 1) for tag in tags], F.lit(0)).alias("n"))
+     .where(F.col("n") >= min_gain).select(F.monotonically_increasing_id().alias("id"), "phrase").write.parquet(f"{folder}/useful"))
+    useful = spark.read.parquet(f"{folder}/useful")
+    (profiles.select("profile_id", *tags, F.explode("phrases").alias("phrase")).join(useful, "phrase")
+     .groupBy("profile_id", *tags).agg(F.collect_list("id").alias("ids")).drop("profile_id").write.parquet(f"{folder}/held"))
+    return useful, spark.read.parquet(f"{folder}/held")
+
+
 def propose_lexicon_rules(spark: SparkSession, base: str, min_gain: int = MIN_GAIN) -> DataFrame:
     """Phrases to add to the rule lexicon, best first: what humans flag and the rules miss, less what each would break.
 
     Phrases have up to three words. Each is counted over the profiles that hold none of
-    those proposed before it for the tag. A phrase must fix `min_gain` profiles to be
-    proposed at all, so only such phrases are kept with the profiles.
+    those proposed before it for the tag. All are counted once; a proposal then takes the
+    profiles that it covers out of the counts. A phrase must fix `min_gain` profiles to be
+    proposed at all, and it never fixes more later, so only such phrases are kept.
     """
     t = Tables(spark, base)
     wanted = [c for c in t.profiles.columns if c in ("profile_id", "updated_at", "about_me", *TAGS)]
@@ -63,31 +92,31 @@ def propose_lexicon_rules(spark: SparkSession, base: str, min_gain: int = MIN_GA
     screened = S.with_rule_hits(current, rules)
     # 1 where the rules miss what a human flagged, 0 where both are silent, null where the tag does not count.
     states = [F.when(~S.tag_flag(rules, tag) & F.coalesce(F.col(tag), F.lit(0)).isin(0, 1), F.coalesce(F.col(tag), F.lit(0))).alias(tag) for tag in tags]
-    runs = (f"flatten(transform(sequence(1, {PHRASE_WORDS}), k -> if(size(words) < k, cast(array() as array<string>), "
-            "transform(sequence(1, size(words) - k + 1), i -> array_join(slice(words, i, k), ' ')))))")
     folder = run_folder(spark, "phrases")
     (screened.select("profile_id", ascii_words("about_me").alias("words"), *states)
-     .select("profile_id", F.expr(f"array_distinct({runs})").alias("phrases"), *tags).write.parquet(f"{folder}/profiles"))
-    profiles = spark.read.parquet(f"{folder}/profiles")
-    missed = profiles.where(" or ".join(f"{tag} = 1" for tag in tags) or "false").select(F.explode("phrases").alias("phrase"), *tags)
-    useful = (missed.groupBy("phrase").agg(F.greatest(*[F.count_if(F.col(tag) == 1) for tag in tags], F.lit(0)).alias("n"))
-              .where(F.col("n") >= min_gain).select("phrase"))
-    (profiles.select("profile_id", *tags, F.explode("phrases").alias("phrase")).join(useful, "phrase")
-     .groupBy("profile_id", *tags).agg(F.collect_list("phrase").alias("phrases")).write.parquet(f"{folder}/useful"))
-    held, chosen, rows = spark.read.parquet(f"{folder}/useful"), {tag: [] for tag in tags}, []
+     .select("profile_id", F.expr(_phrases("words")).alias("phrases"), *tags).write.parquet(f"{folder}/profiles"))
+    useful, held = useful_phrases(spark.read.parquet(f"{folder}/profiles"), tags, min_gain, folder)
+    counts, chosen, rows, step = useful.join(_tag_counts(held, tags), "id"), {tag: [] for tag in tags}, [], 0
     waiting = list(tags)
     while waiting:
-        left = [F.when(~F.arrays_overlap("phrases", F.lit(chosen[tag]).cast("array<string>")), F.col(tag)).alias(tag) for tag in waiting]
-        counts = held.select("phrases", *left).select(F.explode("phrases").alias("phrase"), *waiting).groupBy("phrase").agg(
-            *[F.struct(F.count_if(F.col(tag) == 1).alias("fixed"), F.count_if(F.col(tag) == 0).alias("broken")).alias(tag) for tag in waiting])
-        best = counts.agg(*[F.min(F.struct(F.expr(f"{tag}.broken - {tag}.fixed"), F.expr(f"-{tag}.fixed"), F.col("phrase"))).alias(tag) for tag in waiting]).first()
+        counts.write.parquet(f"{folder}/counts/step={step}")
+        counts, step = spark.read.parquet(f"{folder}/counts/step={step}"), step + 1
+        best = counts.agg(*[F.min(F.struct(F.expr(f"{tag}.broken - {tag}.fixed"), F.expr(f"-{tag}.fixed"), "phrase", "id")).alias(tag) for tag in waiting]).first()
+        covered = []
         for tag in list(waiting):
-            loss, fixed, phrase = best[tag] or (0, 0, None)
-            if phrase is None or -loss < min_gain:
+            loss, fixed, phrase, key = best[tag] or (0, 0, None, None)
+            if not fixed or -loss < min_gain:
                 waiting.remove(tag)
                 continue
-            chosen[tag].append(phrase)
+            before = F.arrays_overlap("ids", F.lit(chosen[tag]).cast("array<bigint>"))
+            covered.append(F.when(F.array_contains("ids", F.lit(key).cast("bigint")) & ~before, F.col(tag)).alias(tag))
+            chosen[tag].append(key)
             rows.append((tag, len(chosen[tag]), phrase, -fixed, loss - fixed))
+        if waiting:
+            gone = _tag_counts(held.select("ids", *covered).where(F.coalesce(*waiting).isNotNull()), waiting)
+            left = [F.struct(*[(F.col(f"c.{tag}.{n}") - F.coalesce(f"g.{tag}.{n}", F.lit(0))).alias(n) for n in ("fixed", "broken")]).alias(tag) for tag in waiting]
+            counts = (counts.alias("c").join(gone.alias("g"), "id", "left").select("id", "c.phrase", *left)
+                      .where(" or ".join(f"{tag}.fixed >= {min_gain}" for tag in waiting)))
     return spark.createDataFrame(rows, "Tag STRING, rank INT, phrase STRING, n_fixed BIGINT, n_broken BIGINT")
 
 
