@@ -150,6 +150,16 @@ def test_lines_with_replaced_words_are_all_found(spark, docs):
     assert {(r.doc_id, r.kept_doc_id) for r in line_dedup.repeated_lines(docs(enumerate(lines))).collect()} == want
 
 
+def test_pairs_of_words_are_single_numbers_with_rare_words_first(spark, docs):
+    lines = [(1, "a b c d e f"), (2, "a b c d e g"), (3, "a b a b a b")]
+    found = line_dedup.normalised(docs(lines).selectExpr("doc_id", "0 as line", "text")).selectExpr("doc_id as id", "words", "1 as n")
+    pairs = line_dedup._first_pairs(found, 0.8)
+    assert [t for _, t in pairs.dtypes] == ["bigint", "bigint"]
+    held = {i: {r.grp for r in pairs.where(f"id = {i}").collect()} for i in (1, 2, 3)}
+    assert [len(held[i]) for i in (1, 2, 3)] == [3, 3, 2]
+    assert len(held[1] & held[2]) == 2 and min(held[1]) not in held[2] and not held[3] & held[1]
+
+
 def test_line_dedup_runs_no_python(spark, docs):
     plan = line_dedup.normalised(docs([(1, "a b")]).selectExpr("doc_id", "0 as line", "text"))._jdf.queryExecution().toString()
     assert "Python" not in plan.replace("PythonRDD", "") and "Arrow" not in plan
