@@ -219,3 +219,17 @@ def test_backoff_scores_equal_brute_force(spark, docs, monkeypatch, bits):
     score = {r.doc_id: r.score for r in got}
     assert score[20] < score[21] == score[22]
     assert lm_scoring.backoff_scores(docs([]), RANKS).count() == 0
+
+
+def test_blocks_send_each_triple_once_however_many_texts_have_it(spark, docs):
+    texts = [" ".join(prose(i % 3, 60)) for i in range(90)]
+    blocks = lm_scoring.text_blocks(docs([*enumerate(texts), (None, None)]).coalesce(1), RANKS, 3_000).cache()
+    words = token_shards.encoder(RANKS)
+    want = {}
+    for b in blocks.collect():
+        seqs = [[words.end_of_text] * 2 + words.encoding.encode_ordinary(texts[i] if i is not None else "") for i in b.doc_ids]
+        assert b.sizes == [len(s) - 2 for s in seqs] and b.size == sum(b.sizes)
+        triples = {tuple(s[i - 2:i + 1]) for s in seqs for i in range(2, len(s))}
+        want[b.block] = len(triples) + sum(len({g(t) for t in triples}) for g in (lambda t: t[:2], lambda t: t[1:], lambda t: t[1], lambda t: t[2]))
+    sent = lm_scoring.gram_totals(blocks, words.end_of_text, 7).groupBy("block").agg(F.sum("size").alias("n")).collect()
+    assert len(want) > 2 and {r.block: r.n for r in sent} == want
