@@ -160,6 +160,34 @@ def test_pairs_of_words_are_single_numbers_with_rare_words_first(spark, docs):
     assert len(held[1] & held[2]) == 2 and min(held[1]) not in held[2] and not held[3] & held[1]
 
 
+def test_pairs_of_words_in_one_line_only_are_not_written(spark, docs, monkeypatch):
+    key, written = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", {}
+    before, store = spark.conf.get(key), line_dedup.stored
+
+    def noted(df, name):
+        table = store(df, name)
+        written[name] = table.count(), spark.conf.get(key)
+        return table
+
+    monkeypatch.setattr(line_dedup, "stored", noted)
+    texts = [" ".join(f"w{line}x{i}" for i in range(30)) for line in range(20)]
+    assert line_dedup.repeated_lines(docs(enumerate(texts))).count() == 0
+    assert max(rows for rows, _ in written.values()) == len(texts)
+    assert {removed for _, removed in written.values()} == {"true"} and spark.conf.get(key) == before
+
+
+def test_long_lines_with_a_fifth_of_their_words_replaced_are_found(spark, docs):
+    rng, lines = random.Random(5), []
+    for seed, n in enumerate([70, 79, 80, 90, 150, 400]):
+        words = prose(300 + seed, n)
+        edited = list(words)
+        for at in rng.sample(range(n), n // 5):
+            edited[at] = f"changed{at}"
+        lines += [" ".join(words), " ".join(edited)]
+    got = {(r.doc_id, r.kept_doc_id) for r in line_dedup.repeated_lines(docs(enumerate(lines))).collect()}
+    assert got == {(i + 1, i) for i in range(0, len(lines), 2)}
+
+
 def test_line_dedup_runs_no_python(spark, docs):
     plan = line_dedup.normalised(docs([(1, "a b")]).selectExpr("doc_id", "0 as line", "text"))._jdf.queryExecution().toString()
     assert "Python" not in plan.replace("PythonRDD", "") and "Arrow" not in plan
