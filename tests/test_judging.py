@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 import uuid
+from collections import Counter
 from datetime import datetime
 
 import pandas as pd
@@ -134,6 +135,24 @@ def test_a_run_with_own_columns_sizes_and_paths(spark, tmp_path):
         RunSettings(tags=("overall",))
 
 
+def test_all_models_share_one_reading_of_the_texts(spark, tmp_path, monkeypatch):
+    asked, generate = [], judging.generate
+
+    def watched(prompts, *args, **kwargs):
+        asked.append(prompts._jdf.queryExecution().executedPlan().toString())
+        return generate(prompts, *args, **kwargs)
+
+    monkeypatch.setattr(judging, "generate", watched)
+    kept = len(spark.sparkContext._jsc.getPersistentRDDs())
+    rows = [(1, "x"), (1, "x"), (2, None), (3, ""), (None, "x")]
+    specs = [ModelSpec("a", True, "x", "plain", 2, 9), ModelSpec("h", True, "x", "harmony", 1, 9)]
+    judged = judging.judge(spark, spark.createDataFrame(rows, "profile_id long, about_me string"), specs, Strict({"a": 2, "h": 1}, 9), str(tmp_path))
+    assert Counter(map(tuple, judged.select("profile_id", "a_quality", "h_quality").collect())) == {
+        (1, "bad", "bad"): 2, (2, "good", "good"): 1, (3, "good", "good"): 1, (None, None, None): 1}
+    assert len(asked) == 2 and all("InMemoryTableScan" in plan for plan in asked)
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == kept
+
+
 def test_one_model_judges_every_profile(spark, sf):
     t = Tables(spark, sf)
     name = t.enabled_names[-1]

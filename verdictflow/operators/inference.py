@@ -49,19 +49,25 @@ def _payload(value):
     return out
 
 
-def batch_generate(df: DataFrame, spec: ModelSpec, factory, payload_col: str = "prompt",
-                   out_col: str = "raw_output", attempt: int = 1, partitions: int | None = None) -> DataFrame:
+def spread_for_inference(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """`df` dealt round-robin over `partitions` (by default the configured shuffle width),
+    so inference, not the file layout, decides task sizes."""
+    return df.repartition(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def batch_generate(df: DataFrame, spec: ModelSpec, factory, payload_col: str = "prompt", out_col: str = "raw_output",
+                   attempt: int = 1, partitions: int | None = None, spread: bool = True) -> DataFrame:
     """Append `out_col`: one generated reply per row of `df`, from the model `spec`.
 
-    The input is spread round-robin over `partitions` (by default the configured
-    shuffle width) so inference, not the file layout, decides task sizes.
+    The input is spread over `partitions` first, unless `spread` is false because
+    the caller has done so.
     """
     spark = df.sparkSession
     from verdictflow.session import ship_package
 
     ship_package(spark)
-    spread = df.repartition(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
-    schema = StructType([*spread.schema.fields, StructField(out_col, StringType(), True)])
+    rows = spread_for_inference(df, partitions) if spread else df
+    schema = StructType([*rows.schema.fields, StructField(out_col, StringType(), True)])
     batch_size = spec.batch_size
     max_new = spec.max_new_tokens
 
@@ -79,7 +85,7 @@ def batch_generate(df: DataFrame, spec: ModelSpec, factory, payload_col: str = "
             out[out_col] = replies
             yield out
 
-    return spread.mapInPandas(run, schema)
+    return rows.mapInPandas(run, schema)
 
 
 class StandInBackend:
