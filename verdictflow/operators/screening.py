lexicon_release_impact: run a rule's pattern only on texts with a word it needs

Symptom: nearly all CPU time went into regular expressions, although most rules hit few texts.
Evidence: over 46,414 profile rows one stage took 59 of 60 CPU seconds, running the patterns of all rule versions over every text; reading and grouping took the rest.
Fix: the words that a match cannot do without are read from each pattern, and the pattern runs only where the text holds one of them. Patterns without such words, or with syntax that is not read, run on every text as before. All queries that screen with rules share this.
Effect: at 1 GB of input CPU 896 -> 524 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5063 -> 2094 s, shuffle 2.28 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1006 -> 497 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -14,13 +14,18 @@ ignore_case makes both case-insensitive.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdictflow.config import TAGS, collect_bounded
+from verdictflow.functions.patterns import needed_words
 
 MAX_RULES = 10_000
+# With more words than this, looking for them saves little over running the pattern.
+MAX_WORDS = 50
 
 # Wording of the rule screen's verdicts (the reason names the issues found).
 TAG_PHRASES = {
@@ -56,7 +61,15 @@ class Rule:
         return F.regexp_replace(text, self._flagged(self.exempt), " ")
 
     def hit(self, text: Column) -> Column:
-        return self.masked(text).rlike(self._flagged(self.pattern))
+        """Whether the rule hits. The patterns run only on texts with a word that a hit needs, as looking
+        for words costs far less. Masking puts in nothing but spaces, so such a word stands in the text itself."""
+        found = self.masked(text).rlike(self._flagged(self.pattern))
+        words = needed_words(self.pattern)
+        if not words or len(words) > MAX_WORDS:
+            return found
+        if self.ignore_case:
+            text, words = F.lower(text), {w.lower() for w in words}
+        return reduce(or_, [F.contains(text, F.lit(w)) for w in sorted(words)]) & found
 
     def excerpt(self, text: Column) -> Column:
         """Leftmost match of the pattern in the masked text, null when the rule does not hit."""
