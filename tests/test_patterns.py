@@ -8,6 +8,7 @@ import pytest
 
 from verdictflow.functions.patterns import needed_words
 from verdictflow.operators.screening import Rule, with_rule_hits
+from verdictflow.plans.screening import score_rule_screen
 
 
 @pytest.mark.parametrize(("pattern", "words"), [
@@ -56,3 +57,20 @@ def test_patterns_run_only_on_texts_with_a_word_they_need(spark):
     plan = df._jdf.queryExecution().analyzed().toString().lower()
     # Two words of the first rule and one each of the next three; the last needs none.
     assert plan.count("contains(") == 2 + 1 + 1 + 1
+
+
+def test_scoring_the_rule_screen_on_odd_rows(spark, tmp_path):
+    rows = [
+        (1, "My dog", "bad", 1, 1), (1, "My dog", "bad", 1, 1),
+        (2, None, "good", None, 1), (3, "", "bad", 0, 1), (4, "a dogma", None, 1, 1),
+        (5, "dog", "bad", 1, 1), (5, "cat", "good", 0, 2), (6, "DOG 555", "bad", 1, 1),
+    ]
+    spark.createDataFrame(rows, "profile_id long, about_me string, Human_flag string, personal_information int, day int").selectExpr(
+        "* except (day)", "timestamp_seconds(day * 86400) as updated_at").write.parquet(str(tmp_path / "profiles.parquet"))
+    spark.createDataFrame([(1, "personal_information", "pet", r"\bdogs?\b", None, True)],
+                          "rule_id int, tag string, item string, pattern string, exempt string, ignore_case boolean").write.parquet(
+        str(tmp_path / "screen_rules.parquet"))
+    scored = score_rule_screen(spark, str(tmp_path))
+    assert "Contains(lower(" in scored._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.Tag: (r.Support, r.TP, r.FP, r.FN) for r in scored.collect()} == {
+        "personal_information": (3, 2, 0, 1), "overall": (5, 2, 0, 1)}
