@@ -151,6 +151,8 @@ def test_all_models_share_one_reading_of_the_texts(spark, tmp_path, monkeypatch)
         (1, "bad", "bad"): 2, (2, "good", "good"): 1, (3, "good", "good"): 1, (None, None, None): 1}
     assert len(asked) == 2 and all("InMemoryTableScan" in plan for plan in asked)
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) == kept
+    # Replies are parsed by a set number of tasks, however small they are when compressed.
+    assert "REPARTITION_BY_NUM" in judged._jdf.queryExecution().executedPlan().toString()
 
 
 def test_one_model_judges_every_profile(spark, sf):

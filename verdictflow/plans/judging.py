@@ -152,7 +152,8 @@ def judge(spark: SparkSession, profiles: DataFrame, specs: list[ModelSpec], back
             generate_replies(texts, spec, backend, settings=settings, spread=False).write.parquet(f"{folder}/model={i}")
     finally:
         texts.unpersist()
-    stored = spark.read.parquet(folder).drop("model")
+    # A fixed number of tasks, since merging them by their compressed size would gather far more text in each.
+    stored = spark.read.parquet(folder).drop("model").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "profile_id")
     judged = attach_verdicts(profiles, _as_log(stored), [replace(spec, enabled=True) for spec in specs])
     hidden = [f"_{c}{i}" for i in range(len(specs)) for c in ("generated_at", "reply_id")]
     return judged.drop(*hidden)
